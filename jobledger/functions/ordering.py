@@ -18,25 +18,34 @@ def number_in_order(
     order: list[Column],
     buckets: list[tuple[str, Column, Column]],
     name: str = "position",
+    partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
 
+    With ``partition_by``, numbering restarts in each partition (like
+    ``row_number()`` over a partitioned window), and buckets split a large
+    partition so that a hot key is numbered by many tasks.
+
     ``order`` must be a total order (end it with a unique key). ``buckets`` is a
     list of ``(column name, value expression, sort expression)`` whose sort
     expressions form a prefix of ``order``: rows in an earlier bucket must sort
     before rows in a later one. Finer buckets spread the numbering over more
     tasks; the bucket count table stays small as long as buckets are coarse.
     """
-    names = [b[0] for b in buckets]
+    parts = list(partition_by or [])
+    names = parts + [b[0] for b in buckets]
     bucketed = df.withColumns({b[0]: b[1] for b in buckets})
     counts = bucketed.groupBy(*names).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     bucket_order = [b[2] for b in buckets]
-    earlier = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*names, F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset"))
+    earlier = (
+        Window.partitionBy(*parts) if parts else Window
+    ).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(n).alias(f"_o{i}") for i, n in enumerate(names)],
+        F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_offset"),
+    )
     within = Window.partitionBy(*names).orderBy(*order)
     numbered = bucketed.withColumn("_within", F.row_number().over(within))
-    joined = numbered.join(offsets, on=[numbered[n].eqNullSafe(offsets[n]) for n in names], how="inner")
-    return joined.select(
-        *[numbered[c] for c in df.columns],
-        (offsets["_offset"] + numbered["_within"]).cast("long").alias(name),
-    )
+    on = [F.col(n).eqNullSafe(F.col(f"_o{i}")) for i, n in enumerate(names)]
+    joined = numbered.join(offsets, on=on, how="inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_within")).cast("long").alias(name))
