@@ -139,3 +139,10 @@ SELECT CAST(r.rank AS INTEGER) AS rank, r.job_id, r.total_us, r.total_us / 3.6e9
 FROM ranked r LEFT JOIN jobs j ON j.id = r.job_id
 WHERE r.rank <= 20
 """
+
+
+def job_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast hours for Active and Pending jobs from completed jobs' recorded hours."""
+    from jobledger.operators.forecast import job_hours_forecast as forecast
+
+    return forecast(*read_tables(spark, data_dir, "jobs", "time_entries"))
