@@ -171,7 +171,7 @@ def _changes(posts: DataFrame, key: Column, op: Column, values: dict[str, Column
     cols += [sets[f].alias(f"{f}__set") for f in values]
     if guard is not None:
         cols.append(guard.alias("_guard"))
-    return posts.select(*cols)
+    return posts.where(key.isNotNull()).select(*cols)
 
 
 # ---------------------------------------------------------------- accounts
@@ -319,7 +319,7 @@ def apply_notes(notes: DataFrame, posts: DataFrame) -> DataFrame:
     p = (
         valid_posts(posts, ["note_append", "note_replace"])
         .withColumn("note", trim_ws(field("note")))
-        .where(F.col("note").isNotNull() & (F.col("note") != ""))
+        .where(F.col("note").isNotNull() & (F.col("note") != "") & F.col("target_id").isNotNull())
     )
     last_replace = p.where(F.col("kind") == "note_replace").groupBy("job_id").agg(F.max("_pos").alias("_replace_pos"))
     kept_posted = (
