@@ -172,11 +172,13 @@ def worker_weekly_utilization(entries: DataFrame, as_of: datetime | str) -> Data
     )
 
 
-def approx_distinct_per_week(entries: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct jobs and workers per ISO week of valid starts.
+def approx_distinct_per_week(entries: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimates of distinct jobs and workers per ISO week of valid starts.
 
-    The sketch keeps a fixed-size state per week, so the partial aggregation
-    stays small however many entries a week holds.
+    Each week keeps a fixed-size sketch (2^14 buckets: about 0.8% standard
+    error), merged across partitions, so the partial aggregation stays small
+    however many entries a week holds. While a sketch holds few values it keeps
+    them as a list, so small counts come out exact.
     """
     weeks = (
         T.with_entry_times(entries)
@@ -184,8 +186,8 @@ def approx_distinct_per_week(entries: DataFrame, relative_error: float = 0.01) -
         .withColumn("week_key", T.week_key(T.utc_date(F.col("start_utc"))))
     )
     return weeks.groupBy("week_key").agg(
-        F.approx_count_distinct("job_id", relative_error).alias("jobs"),
-        F.approx_count_distinct("worker_id", relative_error).alias("workers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("job_id", lg_config_k)).alias("jobs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("worker_id", lg_config_k)).alias("workers"),
     )
 
 
