@@ -24,6 +24,7 @@ ISO_INSTANT_PATTERN = (
     r"^\s*(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?\s*$"
 )
 BLANK_PATTERN = r"^\s*$"
+WHITESPACE = " \t\n\r\x0b\x0c"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -55,28 +56,39 @@ def instant_literal(moment: datetime | str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for NULL or all-white-space text."""
-    return text.isNull() | text.rlike(BLANK_PATTERN)
+    return text.isNull() | (F.btrim(text, F.lit(WHITESPACE)) == "")
+
+
+# Parse format for canonical text: date 'T' time, optional seconds and fraction, zone.
+ZONED_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"
+
+
+def _canonical(text: Column) -> Column:
+    """Trimmed text with a space between date and time turned into 'T'."""
+    t = F.btrim(text, F.lit(WHITESPACE))
+    spaced = F.substring(t, 11, 1) == " "
+    return F.when(spaced, F.concat(F.substring(t, 1, 10), F.lit("T"), F.substring(t, 12, 64))).otherwise(t)
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """ISO-8601 text to a UTC timestamp, NULL when blank or invalid."""
-    day = F.regexp_extract(text, ISO_INSTANT_PATTERN, 1)
-    hhmm = F.regexp_extract(text, ISO_INSTANT_PATTERN, 2)
-    seconds = F.regexp_extract(text, ISO_INSTANT_PATTERN, 3)
-    zone = F.regexp_extract(text, ISO_INSTANT_PATTERN, 4)
-    canonical = F.concat(
-        day,
-        F.lit("T"),
-        F.when(hhmm == "", F.lit("00:00")).otherwise(hhmm),
-        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+    """ISO-8601 text to a UTC timestamp, NULL when blank or invalid.
+
+    Three strict parses, cheapest first: the text as zoned, the text as
+    zoneless UTC (``Z`` appended), and a bare date at 00:00 UTC. The
+    formatter rejects impossible dates and any trailing text, and an explicit
+    zone makes the result independent of the session time zone.
+    """
+    t = _canonical(text)
+    return F.coalesce(
+        F.try_to_timestamp(t, F.lit(ZONED_FORMAT)),
+        F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit(ZONED_FORMAT)),
+        F.when(F.length(t) == 10, F.try_to_timestamp(F.concat(t, F.lit("T00:00:00Z")), F.lit(ZONED_FORMAT))),
     )
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), canonical.try_cast("timestamp"))
 
 
 def has_zone(text: Column) -> Column:
-    """True when ISO text carries a ``Z`` or ``±hh:mm`` suffix."""
-    return F.regexp_extract(text, ISO_INSTANT_PATTERN, 4) != ""
+    """True when ISO text carries a ``Z`` or ``±hh:mm`` suffix (and parses with it)."""
+    return F.try_to_timestamp(_canonical(text), F.lit(ZONED_FORMAT)).isNotNull()
 
 
 def time_status(text: Column, parsed: Column) -> Column:

@@ -181,7 +181,7 @@ APPLY_NOTES_SQL = """
 WITH p AS (SELECT DISTINCT post_id, received_at, kind, job_id, target_id, payload FROM form_posts
            WHERE kind IN ('note_append', 'note_replace') AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
 n AS (SELECT *, regexp_replace(payload ->> 'note', '^\\s+|\\s+$', '', 'g') AS note FROM p),
-k AS (SELECT * FROM n WHERE note IS NOT NULL AND note <> ''),
+k AS (SELECT * FROM n WHERE note IS NOT NULL AND note <> '' AND target_id IS NOT NULL),
 r AS (SELECT job_id, max((received_at, post_id)) AS rp FROM k WHERE kind = 'note_replace' GROUP BY job_id)
 SELECT id, job_id, note, timestamp FROM job_notes WHERE job_id NOT IN (SELECT job_id FROM r WHERE job_id IS NOT NULL)
 UNION ALL
