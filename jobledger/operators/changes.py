@@ -12,7 +12,9 @@ at a time:
   that set it, else the generation's starting value.
 
 Each generation step is a few joins and group-bys over the posts; rows are
-edited a handful of times, so the loop ends after one or two steps.
+edited a handful of times, so the loop ends after one or two steps. Step
+results are cached, and every few steps checkpointed into the shared
+checkpoint folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -33,28 +35,30 @@ LOCAL_TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?\s*$"
 
 
 def valid_posts(posts: DataFrame, kinds: list[str]) -> DataFrame:
-    """Posts of the given kinds: repeats removed, JSON payload checked, position added.
+    """Posts of the given kinds: repeats removed, JSON payload parsed once, position added.
 
-    ``_keys`` holds the payload's top-level keys; it is NULL when the payload
-    is not a valid JSON object, and such posts are dropped. ``_pos`` is the
-    comparable application order (received_at, post_id).
+    ``_m`` is the payload as a map of text values (nested objects and lists
+    stay JSON text); it is NULL when the payload is not a valid JSON object,
+    and such posts are dropped. ``_pos`` is the comparable application order
+    (received_at, post_id).
     """
     return (
         posts.where(F.col("kind").isin(kinds))
         .dropDuplicates(["post_id"])
-        .withColumn("_keys", F.json_object_keys(F.col("payload")))
-        .where(F.col("_keys").isNotNull())
+        .withColumn("_m", F.from_json(F.col("payload"), "map<string,string>"))
+        .where(F.col("_m").isNotNull())
         .withColumn("_pos", F.struct(F.col("received_at").alias("at"), F.col("post_id").alias("id")))
     )
 
 
-def field(name: str, payload: str = "payload") -> Column:
+def field(name: str, payload: str = "_m") -> Column:
     """A payload value as text; NULL when absent or JSON null."""
-    return F.get_json_object(F.col(payload), f"$.{name}")
+    return F.try_element_at(F.col(payload), F.lit(name))
 
 
 def has(name: str) -> Column:
-    return F.array_contains(F.col("_keys"), name)
+    """Whether the payload has the key (a JSON null value counts as present)."""
+    return F.map_contains_key(F.col("_m"), name)
 
 
 def trim_ws(text: Column) -> Column:
@@ -96,6 +100,7 @@ def apply_row_changes(
     fields: list[str],
     guard: str | None = None,
     max_steps: int = 20,
+    checkpoint_every: int = 4,
 ) -> DataFrame:
     """Next version of a keyed table from ordered inserts, updates and deletes.
 
@@ -108,13 +113,17 @@ def apply_row_changes(
     work_root(base.sparkSession)
     cols = [key] + ([guard] if guard and guard not in fields else []) + fields
     start_pos = F.struct(F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("long").alias("id"))
+    changes = changes.cache()
     inserts = changes.where(F.col("_op") == "insert")
     first_insert = _first_after(inserts, key, None)
     stored = base.select(*cols).withColumn("_gen_pos", start_pos)
     new_rows = first_insert.join(base.select(key), key, "left_anti")
     generations = stored.unionByName(_insert_rows(new_rows, key, fields, guard))
+    deletes = changes.where(F.col("_op") == "delete").select(key, F.col("_pos").alias("_del_pos"))
+    reinserted = inserts.select(key, "_pos").join(deletes, key).where(F.col("_pos") > F.col("_del_pos"))
+    single_generation = reinserted.isEmpty()
     done = None
-    for _ in range(max_steps):
+    for step in range(max_steps):
         live = generations.select(key, "_gen_pos", *([F.col(guard).alias("_row_guard")] if guard else []))
         matched = changes.join(live, key).where(_after(F.col("_pos"), F.col("_gen_pos")))
         if guard:
@@ -129,18 +138,23 @@ def apply_row_changes(
             *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.col(f"{f}__set"), F.col("_pos"))).alias(f"_{f}") for f in fields]
         )
         applied = generations.join(last, key, "left").join(ends, key, "left")
+        if not single_generation:
+            applied = applied.cache()
         survivors = applied.where(F.col("_end_pos").isNull()).select(
             key,
             *([guard] if guard and guard not in fields else []),
             *[F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f)).alias(f) for f in fields],
         )
         done = survivors if done is None else done.unionByName(survivors)
-        ended = applied.where(F.col("_end_pos").isNotNull()).select(key, "_end_pos").checkpoint()
-        if ended.limit(1).count() == 0:
+        if single_generation:
+            break
+        ended = applied.where(F.col("_end_pos").isNotNull()).select(key, "_end_pos")
+        ended = ended.checkpoint() if step % checkpoint_every == checkpoint_every - 1 else ended.cache()
+        if ended.isEmpty():
             break
         reborn = _first_after(inserts.join(ended, key), key, "_end_pos")
-        generations = _insert_rows(reborn, key, fields, guard).checkpoint()
-        if generations.limit(1).count() == 0:
+        generations = _insert_rows(reborn, key, fields, guard).cache()
+        if generations.isEmpty():
             break
     return done
 
@@ -405,13 +419,12 @@ def merge_profiles(profiles: DataFrame, posts: DataFrame) -> DataFrame:
     flat: dict[str, tuple[Column, Column, str]] = {"business_name": (field("business_name"), has("business_name"), "string")}
     types = dict(tax_info={"is_small_business": "boolean"}, preferences={"time_offset_minutes": "int"})
     for struct, names in PROFILE_STRUCTS.items():
-        obj = F.get_json_object(F.col("payload"), f"$.{struct}")
-        obj_keys = F.json_object_keys(obj)
+        obj = F.from_json(field(struct), "map<string,string>")
         for n in names:
             dtype = types.get(struct, {}).get(n, "string")
-            value = F.get_json_object(obj, f"$.{n}")
+            value = F.try_element_at(obj, F.lit(n))
             value = value.try_cast(dtype) if dtype != "string" else value
-            flat[f"{struct}__{n}"] = (value, F.coalesce(F.array_contains(obj_keys, n), F.lit(False)), dtype)
+            flat[f"{struct}__{n}"] = (value, F.coalesce(F.map_contains_key(obj, n), F.lit(False)), dtype)
     patches = p.select(
         "worker_id",
         "_pos",

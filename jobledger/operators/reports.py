@@ -181,17 +181,23 @@ def customer_revenue_ranking(
 
 
 def dense_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
-    """Dense rank of a numeric column, highest first, without a single-task global window.
+    """Dense rank of a money column, highest first, without a single-task global window.
 
-    Distinct values are numbered with :func:`number_in_order`, bucketed by
-    order of magnitude, and joined back (one row per distinct value).
+    Distinct values are numbered with :func:`number_in_order` in buckets that
+    follow the order exactly: the sign, the number of digits of the amount in
+    cents, and its three leading digits. Only the bucket counts (at most a few
+    thousand rows) pass through a global window; the ranks are joined back on
+    the value.
     """
     distinct = df.select(value).distinct()
-    magnitude = F.floor(F.log10(F.abs(F.col(value).cast("double")) + 1)) * F.signum(F.col(value).cast("double"))
+    cents = (F.col(value) * 100).cast("decimal(38,0)")
+    digits = F.abs(cents).cast("string")
+    magnitude = F.length(digits) * 1000 + F.substring(digits, 1, 3).cast("int")
+    bucket = F.when(cents < 0, -magnitude).when(cents == 0, F.lit(0)).otherwise(magnitude)
     ranked = number_in_order(
         distinct,
         [F.col(value).desc()],
-        [("_mag", magnitude, F.col("_mag").desc())],
+        [("_bucket", bucket, F.col("_bucket").desc())],
         name=name,
     )
     return df.join(ranked, value, "inner")
