@@ -63,32 +63,46 @@ def is_blank(text: Column) -> Column:
 ZONED_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"
 
 
-def _canonical(text: Column) -> Column:
-    """Trimmed text with a space between date and time turned into 'T'."""
+def _canonical(text: Column) -> tuple[Column, Column, Column]:
+    """(canonical text with an explicit zone, whether it has an accepted shape, whether it carried a zone).
+
+    Trims white space, adds missing seconds, extends a bare date to midnight
+    and appends ``Z`` (UTC) when no zone is given. The shape check is
+    positional (``yyyy-MM-dd`` then optionally ``[T ]HH:mm``), which keeps
+    years alone, times alone and words out; the cast then rejects impossible
+    dates, bad digits and trailing text.
+    """
     t = F.btrim(text, F.lit(WHITESPACE))
-    spaced = F.substring(t, 11, 1) == " "
-    return F.when(spaced, F.concat(F.substring(t, 1, 10), F.lit("T"), F.substring(t, 12, 64))).otherwise(t)
+    date_only = F.length(t) == 10
+    timed = (F.length(t) >= 16) & F.substring(t, 11, 1).isin("T", " ") & (F.substring(t, 14, 1) == ":")
+    shaped = (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-") & (date_only | timed)
+    with_seconds = F.when(F.substring(t, 17, 1) == ":", t).otherwise(
+        F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 64))
+    )
+    zoned = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    full = (
+        F.when(date_only, F.concat(t, F.lit("T00:00:00Z")))
+        .when(zoned, with_seconds)
+        .otherwise(F.concat(with_seconds, F.lit("Z")))
+    )
+    return full, shaped, zoned & timed
 
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text to a UTC timestamp, NULL when blank or invalid.
 
-    Three strict parses, cheapest first: the text as zoned, the text as
-    zoneless UTC (``Z`` appended), and a bare date at 00:00 UTC. The
-    formatter rejects impossible dates and any trailing text, and an explicit
-    zone makes the result independent of the session time zone.
+    A positional shape check plus one cast of the canonical text (Spark's own
+    timestamp parser, no exceptions on bad input); the explicit zone makes the
+    result independent of the session time zone.
     """
-    t = _canonical(text)
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit(ZONED_FORMAT)),
-        F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit(ZONED_FORMAT)),
-        F.when(F.length(t) == 10, F.try_to_timestamp(F.concat(t, F.lit("T00:00:00Z")), F.lit(ZONED_FORMAT))),
-    )
+    full, shaped, _ = _canonical(text)
+    return F.when(shaped, full.try_cast("timestamp"))
 
 
 def has_zone(text: Column) -> Column:
-    """True when ISO text carries a ``Z`` or ``±hh:mm`` suffix (and parses with it)."""
-    return F.try_to_timestamp(_canonical(text), F.lit(ZONED_FORMAT)).isNotNull()
+    """True when ISO text carries a ``Z`` or ``±hh:mm`` suffix."""
+    _, _, zoned = _canonical(text)
+    return zoned
 
 
 def time_status(text: Column, parsed: Column) -> Column:
@@ -114,26 +128,21 @@ def with_durations(entries: DataFrame, as_of: datetime | str) -> DataFrame:
       invalid end gives 0 and is not open. Negative durations are kept.
     - ``report_us``: the same for a valid start, but NULL when the end is
       invalid, so that reports skip the entry instead of counting 0.
+
+    Each text is parsed once per expression: the columns are written so that
+    a filter on them, pushed below this projection, still parses each text
+    only once.
     """
     if "start_status" not in entries.columns:
         entries = with_entry_times(entries)
     as_of_us = F.lit(epoch_micros(as_of))
-    start_ok = F.col("start_status") == "ok"
-    end_ok = F.col("end_status") == "ok"
-    end_blank = F.col("end_status") == "blank"
     start_us = F.unix_micros(F.col("start_utc"))
-    closed_us = F.unix_micros(F.col("end_utc")) - start_us
-    open_us = as_of_us - start_us
+    end_blank = is_blank(F.col("end_time"))
+    end_us = F.coalesce(F.unix_micros(F.col("end_utc")), F.when(end_blank, as_of_us))
     return (
-        entries.withColumn("is_open", start_ok & end_blank)
-        .withColumn(
-            "duration_us",
-            F.when(start_ok & end_ok, closed_us).when(start_ok & end_blank, open_us).otherwise(F.lit(0)).cast("long"),
-        )
-        .withColumn(
-            "report_us",
-            F.when(start_ok & end_ok, closed_us).when(start_ok & end_blank, open_us).cast("long"),
-        )
+        entries.withColumn("is_open", F.col("start_utc").isNotNull() & end_blank)
+        .withColumn("report_us", end_us - start_us)
+        .withColumn("duration_us", F.coalesce(end_us - start_us, F.lit(0)).cast("long"))
     )
 
 

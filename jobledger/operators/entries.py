@@ -42,7 +42,7 @@ def closed_positive_entries(entries: DataFrame) -> DataFrame:
     parsed = T.with_entry_times(entries)
     duration = F.unix_micros(F.col("end_utc")) - F.unix_micros(F.col("start_utc"))
     return (
-        parsed.where((F.col("start_status") == "ok") & (F.col("end_status") == "ok"))
+        parsed.where(F.col("start_utc").isNotNull() & F.col("end_utc").isNotNull())
         .withColumn("duration_us", duration)
         .where(F.col("duration_us") > 0)
     )
@@ -162,7 +162,7 @@ def worker_weekly_utilization(entries: DataFrame, as_of: datetime | str) -> Data
     """Hours, entry count and distinct jobs per worker and ISO week of positive entries."""
     kept = (
         T.with_durations(entries, as_of)
-        .where((F.col("start_status") == "ok") & (F.col("duration_us") > 0))
+        .where(F.col("duration_us") > 0)  # a positive duration implies a valid start
         .withColumn("week_key", T.week_key(T.utc_date(F.col("start_utc"))))
     )
     return kept.groupBy("worker_id", "week_key").agg(
@@ -212,8 +212,8 @@ def audit_time_entries(entries: DataFrame, as_of: datetime | str) -> DataFrame:
     flagged = d.select(
         "id",
         "worker_id",
-        ((F.col("start_status") == "ok") & ~T.has_zone(F.col("start_time"))).alias("zoneless"),
-        (F.col("start_status") != "ok").alias("start_invalid"),
+        (F.col("start_utc").isNotNull() & ~T.has_zone(F.col("start_time"))).alias("zoneless"),
+        F.col("start_utc").isNull().alias("start_invalid"),
         (F.col("end_status") == "invalid").alias("end_invalid"),
         "is_open",
         T.micros_to_hours(F.col("duration_us")).alias("hours"),
@@ -232,7 +232,7 @@ def audit_time_entries(entries: DataFrame, as_of: datetime | str) -> DataFrame:
 
 def running_entries(entries: DataFrame) -> DataFrame:
     """Entries whose timer still runs: a valid start and a NULL or blank end."""
-    return T.with_entry_times(entries).where((F.col("start_status") == "ok") & (F.col("end_status") == "blank"))
+    return T.with_entry_times(entries).where(F.col("start_utc").isNotNull() & T.is_blank(F.col("end_time")))
 
 
 def active_timers(entries: DataFrame, jobs: DataFrame, as_of: datetime | str) -> DataFrame:
@@ -286,7 +286,7 @@ def recent_entries(entries: DataFrame, jobs: DataFrame, k: int = 5) -> DataFrame
 
 def localized_timesheet(entries: DataFrame, profiles: DataFrame, as_of: datetime | str) -> DataFrame:
     """Timesheet export: times shifted to each worker's fixed offset, durations as text."""
-    d = T.with_durations(entries, as_of).where(F.col("start_status") == "ok")
+    d = T.with_durations(entries, as_of).where(F.col("start_utc").isNotNull())
     offsets = profiles.select(
         "worker_id", F.coalesce(F.col("preferences.time_offset_minutes"), F.lit(0)).alias("offset_minutes")
     )
@@ -319,7 +319,7 @@ def overlapping_entries(entries: DataFrame, as_of: datetime | str, bucket_hours:
     width = bucket_hours * T.MICROS_PER_HOUR
     iv = (
         T.with_durations(entries, as_of)
-        .where((F.col("start_status") == "ok") & (F.col("duration_us") > 0))
+        .where(F.col("duration_us") > 0)  # a positive duration implies a valid start
         .select(
             "id",
             "worker_id",
@@ -329,7 +329,8 @@ def overlapping_entries(entries: DataFrame, as_of: datetime | str, bucket_hours:
     )
     first_b = F.floor(F.col("s") / F.lit(width)).cast("long")
     last_b = F.floor((F.col("e") - 1) / F.lit(width)).cast("long")
-    spread = iv.withColumn("bucket", F.explode(F.sequence(first_b, last_b)))
+    # Hash-partitioned once by the join key; both sides of the self-join reuse that exchange.
+    spread = iv.withColumn("bucket", F.explode(F.sequence(first_b, last_b))).repartition("worker_id", "bucket")
     a = spread.alias("a")
     b = spread.alias("b")
     pairs = a.join(

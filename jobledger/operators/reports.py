@@ -22,7 +22,7 @@ def report_entries(entries: DataFrame, as_of: datetime | str) -> DataFrame:
     """Entries with a valid start and a known duration (``report_us``), with their UTC start date."""
     return (
         T.with_durations(entries, as_of)
-        .where((F.col("start_status") == "ok") & F.col("report_us").isNotNull())
+        .where(F.col("report_us").isNotNull())  # NULL for an invalid start or end
         .withColumn("day", T.utc_date(F.col("start_utc")))
     )
 

@@ -34,10 +34,10 @@ def typed_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     over a period read only that period's files.
     """
     parsed = T.with_entry_times(with_defaults("time_entries", entries))
-    good = parsed.where(F.col("start_status") == "ok").withColumn(
+    good = parsed.where(F.col("start_utc").isNotNull()).withColumn(
         "start_month", F.date_format(T.utc_date(F.col("start_utc")), "yyyy-MM")
     )
-    bad = parsed.where(F.col("start_status") != "ok").select(
+    bad = parsed.where(F.col("start_utc").isNull()).select(
         *entries.columns, F.col("start_status").alias("quarantine_reason")
     )
     return good, bad
