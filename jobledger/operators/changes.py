@@ -40,8 +40,12 @@ def valid_posts(posts: DataFrame, kinds: list[str]) -> DataFrame:
     ``_m`` is the payload as a map of text values (nested objects and lists
     stay JSON text); it is NULL when the payload is not a valid JSON object,
     and such posts are dropped. ``_pos`` is the comparable application order
-    (received_at, post_id).
+    (received_at, post_id). Posts already parsed by this function (they
+    carry ``_m``) are only filtered by kind, so a caller can parse a batch
+    once, cache it, and hand it to every change operator.
     """
+    if "_m" in posts.columns:
+        return posts.where(F.col("kind").isin(kinds))
     return (
         posts.where(F.col("kind").isin(kinds))
         .dropDuplicates(["post_id"])
@@ -51,6 +55,14 @@ def valid_posts(posts: DataFrame, kinds: list[str]) -> DataFrame:
     )
 
 
+ALL_KINDS = [
+    "account_insert", "account_update", "account_delete", "job_create", "job_update", "job_delete",
+    "template_use", "invoice_number_request", "entry_edit", "material_add", "material_update",
+    "material_delete", "note_append", "note_replace", "image_update", "image_delete", "profile_patch",
+    "clock_reading", "timer_start",
+]  # every form kind the app posts
+
+
 def field(name: str, payload: str = "_m") -> Column:
     """A payload value as text; NULL when absent or JSON null."""
     return F.try_element_at(F.col(payload), F.lit(name))
@@ -101,6 +113,7 @@ def apply_row_changes(
     guard: str | None = None,
     max_steps: int = 20,
     checkpoint_every: int = 4,
+    updatable: list[str] | None = None,
 ) -> DataFrame:
     """Next version of a keyed table from ordered inserts, updates and deletes.
 
@@ -109,7 +122,10 @@ def apply_row_changes(
     With ``guard``, an update or delete applies only when the change's
     ``_guard`` equals the row's ``guard`` column (for example a child row's
     ``job_id``); an insert sets the guard column from ``_guard``.
+    ``updatable`` names the fields updates may change (default: all); the
+    others come only from the row or insert that started the generation.
     """
+    updatable = list(fields if updatable is None else updatable)
     work_root(base.sparkSession)
     cols = [key] + ([guard] if guard and guard not in fields else []) + fields
     start_pos = F.struct(F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("long").alias("id"))
@@ -135,7 +151,7 @@ def apply_row_changes(
             .where(F.col("_end_pos").isNull() | (F.col("_pos") < F.col("_end_pos")))
         )
         last = updates.groupBy(key).agg(
-            *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.col(f"{f}__set"), F.col("_pos"))).alias(f"_{f}") for f in fields]
+            *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.col(f"{f}__set"), F.col("_pos"))).alias(f"_{f}") for f in updatable]
         )
         applied = generations.join(last, key, "left").join(ends, key, "left")
         if not single_generation:
@@ -143,7 +159,10 @@ def apply_row_changes(
         survivors = applied.where(F.col("_end_pos").isNull()).select(
             key,
             *([guard] if guard and guard not in fields else []),
-            *[F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f)).alias(f) for f in fields],
+            *[
+                (F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f)) if f in updatable else F.col(f)).alias(f)
+                for f in fields
+            ],
         )
         done = survivors if done is None else done.unionByName(survivors)
         if single_generation:
@@ -255,7 +274,7 @@ def apply_job_updates(
             *[F.lit(True).alias(f"{c}__set") for c in others],
         )
         changes = changes.unionByName(new)
-    out = apply_row_changes(jobs, changes, "id", others)
+    out = apply_row_changes(jobs, changes, "id", others, updatable=JOB_EDIT_FIELDS)
     return out.select(*jobs.columns), rejected
 
 
@@ -306,7 +325,9 @@ def apply_material_changes(materials: DataFrame, posts: DataFrame) -> DataFrame:
         "price": F.lit(True),
     }
     changes = _changes(p, F.col("target_id"), op, values, sets, guard=F.col("job_id")).withColumnRenamed("_k", "id")
-    out = apply_row_changes(materials, changes, "id", MATERIAL_FIELDS, guard="job_id")
+    out = apply_row_changes(
+        materials, changes, "id", MATERIAL_FIELDS, guard="job_id", updatable=["material", "quantity", "unit", "price"]
+    )
     return out.select("id", *MATERIAL_FIELDS)
 
 
@@ -321,7 +342,9 @@ def apply_image_changes(images: DataFrame, posts: DataFrame) -> DataFrame:
     values = {"filename": F.lit(None).cast("string"), "description": field("description"), "tags": field("tags")}
     sets = {"filename": F.lit(False), "description": has("description"), "tags": has("tags")}
     changes = _changes(p, F.col("target_id"), op, values, sets, guard=F.col("job_id")).withColumnRenamed("_k", "id")
-    out = apply_row_changes(images.select("id", "job_id", *fields), changes, "id", fields, guard="job_id")
+    out = apply_row_changes(
+        images.select("id", "job_id", *fields), changes, "id", fields, guard="job_id", updatable=["description", "tags"]
+    )
     return out.select("id", "job_id", "filename", "description", "tags")
 
 
@@ -381,6 +404,22 @@ def correct_time_entries(entries: DataFrame, posts: DataFrame, profiles: DataFra
     )
 
 
+def entries_with_corrections(entries: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Next version of the time entry table: every stored column plus corrected UTC times.
+
+    Edited entries get their new times also as ISO text (``...Z``), so that
+    text and typed columns agree; unedited entries keep their text as stored.
+    """
+    iso = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+    j = entries.join(corrected, "id", "inner")
+    return j.withColumns(
+        {
+            "start_time": F.when(F.col("edited"), F.date_format(F.col("start_utc"), iso)).otherwise(F.col("start_time")),
+            "end_time": F.when(F.col("edited"), F.date_format(F.col("end_utc"), iso)).otherwise(F.col("end_time")),
+        }
+    )
+
+
 def local_wall_time(text: Column) -> Column:
     """``yyyy-MM-dd[T ]HH:mm[:ss]`` wall-clock text as epoch microseconds read as UTC; NULL if invalid."""
     canonical = F.concat(

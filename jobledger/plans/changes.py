@@ -81,7 +81,9 @@ def instantiate_templates(spark: SparkSession, data_dir: str, out_dir: str | Non
 def correct_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     entries, posts, profiles = read_tables(spark, data_dir, "time_entries", "form_posts", "profiles")
     target = out_dir or new_run_dir(spark, "correct_time_entries")
-    return _write_and_read(spark, C.correct_time_entries(entries, posts, profiles), f"{target}/time_entries")
+    corrected = _write_and_read(spark, C.correct_time_entries(entries, posts, profiles), f"{target}/corrections")
+    C.entries_with_corrections(entries, corrected).write.mode("overwrite").parquet(f"{target}/time_entries")
+    return corrected
 
 
 def apply_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,7 +135,8 @@ def apply_form_posts(spark: SparkSession, data_dir: str, out_dir: str | None = N
             ),
         )
     )
-    posts = t["form_posts"]
+    # Parse and de-duplicate the posts once; every change operator reuses them.
+    posts = C.valid_posts(t["form_posts"], C.ALL_KINDS).cache()
     target = out_dir or new_run_dir(spark, "apply_form_posts")
     created, create_rejects = C.create_jobs(posts)
     jobs_next, update_rejects = C.apply_job_updates(t["jobs"], posts, created)
@@ -145,21 +148,37 @@ def apply_form_posts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     written = {
         "accounts": C.apply_account_changes(t["accounts"], posts),
         "jobs": jobs_next,
-        "time_entries": C.correct_time_entries(t["time_entries"], posts, t["profiles"]),
+        "time_entries": C.entries_with_corrections(
+            t["time_entries"], C.correct_time_entries(t["time_entries"], posts, t["profiles"])
+        ),
         "job_materials": C.apply_material_changes(t["job_materials"].unionByName(new_materials), posts),
         "job_notes": C.apply_notes(t["job_notes"], posts),
         "job_images": C.apply_image_changes(t["job_images"], posts),
         "profiles": C.merge_profiles(t["profiles"], posts),
     }
-    rejects = {"jobs": update_rejects.count() + create_rejects.count()}
-    rows = []
     for name, df in written.items():
-        out = _write_and_read(spark, df, f"{target}/{name}")
-        rows.append((name, t[name].count(), out.count(), rejects.get(name, 0)))
-    create_rejects.unionByName(update_rejects.select("post_id", "job_id", "reject_reason")).write.mode("overwrite").parquet(
-        f"{target}/rejected_posts"
+        df.write.mode("overwrite").parquet(f"{target}/{name}")
+    rejected = create_rejects.unionByName(update_rejects.select("post_id", "job_id", "reject_reason"))
+    rejected.write.mode("overwrite").parquet(f"{target}/rejected_posts")
+    # All row counts in one job: one small aggregate per table, unioned.
+    counts = None
+    for name in written:
+        part = (
+            t[name].select(F.lit(name).alias("table"), F.lit("before").alias("side"))
+            .unionByName(spark.read.parquet(f"{target}/{name}").select(F.lit(name).alias("table"), F.lit("after").alias("side")))
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    tally = counts.groupBy("table").agg(
+        F.count_if(F.col("side") == "before").alias("rows_before"), F.count_if(F.col("side") == "after").alias("rows_after")
+    )
+    rejected_jobs = spark.read.parquet(f"{target}/rejected_posts").select(
+        F.lit("jobs").alias("table"), F.count(F.lit(1)).alias("rejected_posts")
     )
-    return spark.createDataFrame(rows, "table string, rows_before long, rows_after long, rejected_posts long")
+    return (
+        tally.join(rejected_jobs, "table", "left")
+        .select("table", "rows_before", "rows_after", F.coalesce(F.col("rejected_posts"), F.lit(0)).alias("rejected_posts"))
+    )
+
 
 
 CLEAN_MATERIAL_POSTS_SQL = """
