@@ -125,8 +125,8 @@ def invoice_number_for(year: int, job_id: Column) -> Column:
 def invoice_headers(jobs: DataFrame, accounts: DataFrame, issuer: DataFrame, as_of: datetime | str) -> DataFrame:
     """Invoice header per job whose customer exists, with the issuer's business and bank fields.
 
-    ``issuer`` is at most one profile row, so it is broadcast and joined on a
-    constant key: no shuffle of the jobs side and no driver round trip.
+    ``issuer`` is at most one profile row; its two fields are read once and
+    added as constants, so the jobs side is neither shuffled nor paired.
     """
     year = T.as_utc(as_of).year
     customers = accounts.select(
@@ -137,16 +137,14 @@ def invoice_headers(jobs: DataFrame, accounts: DataFrame, issuer: DataFrame, as_
         "postal_code",
         "country",
     )
-    issuer_row = issuer.select(
-        F.lit(1).alias("_k"),
-        F.col("business_name").alias("issuer_name"),
-        F.col("banking.iban").alias("issuer_iban"),
-    ).limit(1)
+    row = issuer.select(F.col("business_name"), F.col("banking.iban").alias("iban")).limit(1).collect()
+    issuer_name = row[0]["business_name"] if row else None
+    issuer_iban = row[0]["iban"] if row else None
     return (
         jobs.select(F.col("id").alias("job_id"), "customer_id", "creation_date")
         .join(customers, "customer_id", "inner")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(issuer_row), "_k", "left")
+        .withColumn("issuer_name", F.lit(issuer_name).cast("string"))
+        .withColumn("issuer_iban", F.lit(issuer_iban).cast("string"))
         .select(
             "job_id",
             invoice_number_for(year, F.col("job_id")).alias("invoice_number"),

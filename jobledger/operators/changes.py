@@ -661,7 +661,7 @@ def new_template_jobs(jobs: DataFrame, materials: DataFrame, uses: DataFrame) ->
 
     Fresh ids are the largest stored id plus a position numbered in
     (received_at, post_id, customer_id) order, per day bucket, so numbering is
-    spread over many tasks; the one-row maximum is broadcast.
+    spread over many tasks; the largest ids are read once as constants.
     """
     numbered = number_in_order(
         uses,
@@ -669,12 +669,10 @@ def new_template_jobs(jobs: DataFrame, materials: DataFrame, uses: DataFrame) ->
         [("_day", F.date_trunc("day", F.col("received_at")), F.col("_day").asc())],
         name="_n",
     )
-    top_job = jobs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_job"), F.lit(1).alias("_k"))
+    top_job = jobs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     new_jobs = (
-        numbered.withColumn("_k", F.lit(1))
-        .join(F.broadcast(top_job), "_k")
-        .select(
-            (F.col("_max_job") + F.col("_n")).alias("id"),
+        numbered.select(
+            (F.lit(top_job) + F.col("_n")).alias("id"),
             "customer_id",
             "description",
             F.lit("Pending").alias("status"),
@@ -688,14 +686,14 @@ def new_template_jobs(jobs: DataFrame, materials: DataFrame, uses: DataFrame) ->
     copies = new_jobs.select(F.col("id").alias("new_job_id"), F.col("template_job_id").alias("job_id"), F.col("creation_date")).join(
         materials, "job_id", "inner"
     )
-    top_material = materials.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_mat"), F.lit(1).alias("_k"))
+    top_material = materials.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     new_materials = number_in_order(
         copies.select(F.col("id").alias("source_id"), "new_job_id", "material", "quantity", "unit", "price", "creation_date"),
         [F.col("new_job_id").asc(), F.col("source_id").asc()],
         [("_bucket", F.floor(F.col("new_job_id") / 1000), F.col("_bucket").asc())],
         name="_m",
-    ).withColumn("_k", F.lit(1)).join(F.broadcast(top_material), "_k").select(
-        (F.col("_max_mat") + F.col("_m")).alias("id"),
+    ).select(
+        (F.lit(top_material) + F.col("_m")).alias("id"),
         F.col("new_job_id").alias("job_id"),
         "material",
         "quantity",
@@ -714,8 +712,7 @@ def with_fresh_ids(rows: DataFrame, existing: DataFrame, order: list[str], key:
         [("_bucket", F.floor(F.col(order[0]) / 1000), F.col("_bucket").asc())],
         name="_n",
     )
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_max"), F.lit(1).alias("_k"))
-    out = numbered.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k")
-    return out.select((F.col("_max") + F.col("_n")).alias(key), *[c for c in rows.columns if c != key]).select(
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    return numbered.select((F.lit(top) + F.col("_n")).alias(key), *[c for c in rows.columns if c != key]).select(
         *existing.columns
     )

@@ -68,16 +68,11 @@ def predict_hours(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
 
     The group tables hold one row per distinct description or kind of work,
     far fewer than jobs; the join strategy is left to the planner's size
-    checks. The overall median is one row and is broadcast.
+    checks. The overall median is a single number, read once and used as a constant.
     """
-    overall = model["overall"].withColumn("_k", F.lit(1))
-    j = (
-        rows.join(model["fine"], "desc_key", "left")
-        .join(model["coarse"], "work_key", "left")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(overall), "_k", "left")
-    )
-    pred = F.coalesce(F.col("fine_median"), F.col("coarse_median"), F.col("overall_median"), F.lit(0.0))
+    overall = model["overall"].first()[0]
+    j = rows.join(model["fine"], "desc_key", "left").join(model["coarse"], "work_key", "left")
+    pred = F.coalesce(F.col("fine_median"), F.col("coarse_median"), F.lit(overall).cast("double"), F.lit(0.0))
     return j.select("job_id", F.greatest(pred, F.lit(0.0)).cast("double").alias("predicted_hours"))
 
 
