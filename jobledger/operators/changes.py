@@ -410,12 +410,14 @@ def entries_with_corrections(entries: DataFrame, corrected: DataFrame) -> DataFr
     Edited entries get their new times also as ISO text (``...Z``), so that
     text and typed columns agree; unedited entries keep their text as stored.
     """
-    iso = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+    def iso(ts: Column) -> Column:
+        return F.concat(F.regexp_replace(T.wall_clock_text(F.unix_micros(ts)), " ", "T"), F.lit("Z"))
+
     j = entries.join(corrected, "id", "inner")
     return j.withColumns(
         {
-            "start_time": F.when(F.col("edited"), F.date_format(F.col("start_utc"), iso)).otherwise(F.col("start_time")),
-            "end_time": F.when(F.col("edited"), F.date_format(F.col("end_utc"), iso)).otherwise(F.col("end_time")),
+            "start_time": F.when(F.col("edited"), iso(F.col("start_utc"))).otherwise(F.col("start_time")),
+            "end_time": F.when(F.col("edited"), iso(F.col("end_utc"))).otherwise(F.col("end_time")),
         }
     )
 

@@ -146,3 +146,14 @@ def test_sql_functions(spark, sf_tiny):
         "time_diff_hours('2025-03-14T12:00:00', 'now') AS b, current_iso_time() AS c"
     ).first()
     assert row.a == 1.0 and row.b is None and row.c.startswith("2026-01-01T00:00:00")
+
+
+def test_tables_read_from_json_and_csv_copies(spark, sf_tiny, scratch):
+    from jobledger.sources.tables import load_table as load
+
+    jobs = load(spark, sf_tiny, "jobs")
+    jobs.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(os.path.join(scratch, "jobs.json"))
+    accounts = load(spark, sf_tiny, "accounts")
+    accounts.write.option("header", "true").option("escape", '"').csv(os.path.join(scratch, "accounts.csv"))
+    assert sorted(load(spark, scratch, "jobs", fmt="json").collect()) == sorted(jobs.collect())
+    assert load(spark, scratch, "accounts", fmt="csv").count() == accounts.count()

@@ -102,3 +102,25 @@ def test_access_log_stream_equals_batch(spark, scratch):
     got = spark.read.parquet(f"{root}/log")
     want = resolve_shares(spark.createDataFrame(visits, SHARE_ACCESSES), manifest)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_commands_behind_the_watermark_go_to_the_side_output(spark, scratch):
+    root = local_path(scratch)
+    early = [
+        (1, 1, 7, "start", T0, T0),
+        (2, 1, 7, "stop", T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=1)),
+        (3, 1, 8, "start", T0 + dt.timedelta(days=10), T0 + dt.timedelta(days=10)),
+    ]
+    # Made-up stop that arrives nine days after it was pressed, beyond the 3-day lateness.
+    late = [(4, 1, 7, "stop", T0 + dt.timedelta(hours=2), T0 + dt.timedelta(days=9))]
+    stream = TimerStream(f"{root}/out", lateness="3 days")
+    feed(spark, early, TIMER_COMMANDS, f"{root}/in", 1)
+    stream.run(command_stream(spark, f"{root}/in"))
+    feed(spark, late, TIMER_COMMANDS, f"{root}/in2", 1)
+    os.rename(f"{root}/in2/chunk-000.parquet", f"{root}/in/chunk-late.parquet")
+    stream.run(command_stream(spark, f"{root}/in"))
+    stream.drain(spark)
+    assert [r.id for r in stream.late_commands(spark).collect()] == [4]
+    closed = [(r.start_cmd_id, r.end_cmd_id) for r in stream.closed_entries(spark).collect()]
+    assert closed == [(1, 2)]
+    assert [(r.worker_id, r.start_cmd_id) for r in stream.active_timers(spark).collect()] == [(1, 3)]
