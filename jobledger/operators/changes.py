@@ -19,7 +19,7 @@ checkpoint folder to cut lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions import times as T
@@ -137,7 +137,9 @@ def apply_row_changes(
     generations = stored.unionByName(_insert_rows(new_rows, key, fields, guard))
     deletes = changes.where(F.col("_op") == "delete").select(key, F.col("_pos").alias("_del_pos"))
     reinserted = inserts.select(key, "_pos").join(deletes, key).where(F.col("_pos") > F.col("_del_pos"))
-    single_generation = reinserted.isEmpty()
+    if reinserted.isEmpty():
+        return _apply_one_generation(base.select(*cols), changes, key, fields, guard, updatable)
+    single_generation = False
     done = None
     for step in range(max_steps):
         live = generations.select(key, "_gen_pos", *([F.col(guard).alias("_row_guard")] if guard else []))
@@ -178,6 +180,68 @@ def apply_row_changes(
     return done
 
 
+def _apply_one_generation(
+    base: DataFrame, changes: DataFrame, key: str, fields: list[str], guard: str | None, updatable: list[str]
+) -> DataFrame:
+    """The common case, when no row is inserted again after a delete: one shuffle by key.
+
+    Stored rows and changes are unioned and partitioned by key once; a window
+    over each key finds where the row's life starts (the stored row, else the
+    first insert) and ends (the first matching delete after that), and an
+    aggregation on the same partitioning picks the last value of each field.
+    """
+    gen_cols = [key] + ([guard] if guard and guard not in fields else []) + fields
+    none_pos = F.struct(F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("long").alias("id"))
+    stored = base.select(
+        *gen_cols,
+        none_pos.alias("_pos"),
+        F.lit("base").alias("_op"),
+        (F.col(guard) if guard else F.lit(None)).alias("_g"),
+        *[F.lit(False).alias(f"{f}__set") for f in fields],
+    )
+    posted = changes.select(
+        key,
+        *([F.col("_guard").alias(guard)] if guard and guard not in fields else []),
+        *[(F.col("_guard") if guard and f == guard else F.col(f)).alias(f) for f in fields],
+        "_pos",
+        "_op",
+        (F.col("_guard") if guard else F.lit(None)).alias("_g"),
+        *[F.col(f"{f}__set") for f in fields],
+    )
+    rows = stored.unionByName(posted)
+    whole = Window.partitionBy(key)
+    is_base = F.col("_op") == "base"
+    has_base = F.max(is_base).over(whole)
+    first_insert = F.min(F.when(F.col("_op") == "insert", F.col("_pos"))).over(whole)
+    rows = rows.withColumn("_has_base", has_base).withColumn("_first_insert", first_insert)
+    is_gen_row = is_base | (~F.col("_has_base") & (F.col("_op") == "insert") & (F.col("_pos") == F.col("_first_insert")))
+    rows = rows.withColumn("_is_gen", is_gen_row).withColumn(
+        "_gen_guard", F.first(F.when(F.col("_is_gen"), F.col("_g")), ignorenulls=True).over(whole)
+    )
+    gen_pos = F.when(~F.col("_has_base"), F.col("_first_insert"))
+    after_start = gen_pos.isNull() | (F.col("_pos") > gen_pos)
+    matches = F.col("_g").eqNullSafe(F.col("_gen_guard")) if guard else F.lit(True)
+    live = F.col("_has_base") | F.col("_first_insert").isNotNull()
+    rows = rows.withColumn("_applies", (F.col("_op") != "base") & after_start & matches & live)
+    rows = rows.withColumn("_end", F.min(F.when(F.col("_applies") & (F.col("_op") == "delete"), F.col("_pos"))).over(whole))
+    in_life = F.col("_applies") & (F.col("_op") == "update") & (F.col("_end").isNull() | (F.col("_pos") < F.col("_end")))
+    agg = rows.groupBy(key).agg(
+        F.max("_end").alias("_end"),
+        F.max(F.col("_has_base") | F.col("_first_insert").isNotNull()).alias("_live"),
+        F.max_by(F.struct(*[c for c in gen_cols if c != key]), F.when(F.col("_is_gen"), F.lit(1))).alias("_start"),
+        *[F.max_by(F.struct(F.col(f).alias("v")), F.when(in_life & F.col(f"{f}__set"), F.col("_pos"))).alias(f"_{f}") for f in updatable],
+    )
+    kept = agg.where(F.col("_live") & F.col("_end").isNull())
+    return kept.select(
+        key,
+        *([F.col(f"_start.{guard}").alias(guard)] if guard and guard not in fields else []),
+        *[
+            (F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f"_start.{f}")) if f in updatable else F.col(f"_start.{f}")).alias(f)
+            for f in fields
+        ],
+    )
+
+
 def _after(pos: Column, start: Column) -> Column:
     return start.isNull() | start["at"].isNull() | (pos > start)
 

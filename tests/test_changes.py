@@ -342,3 +342,26 @@ def test_new_job_forms(spark):
     assert float(first.base_rate) == 45.5 and first.estimated_hours is None
     mats = sorted((r.job_id, r.position, r.material, float(r.quantity), float(r.price)) for r in C.create_job_materials(df).collect())
     assert mats == [(901, 1, "Tile", 1.0, 3.0), (901, 3, "Glue", 1.0, 2.0), (905, 1, "A", 1.0, 1.0)]
+
+
+def test_delete_then_insert_again_starts_a_new_row(spark):
+    # Made-up customer forms for the test: a row deleted and inserted again, updates around it.
+    accounts = spark.createDataFrame(
+        [(1, "Ann", "a@x", None, None, None, None, None, None, None)], ", ".join(f"{c} {'long' if c == 'id' else 'string'}" for c in ACCOUNT_COLS)
+    )
+    posts = [
+        (1, "account_update", 1, '{"email": "new@x"}'),
+        (2, "account_delete", 1, "{}"),
+        (3, "account_update", 1, '{"email": "lost@x"}'),
+        (4, "account_insert", 1, '{"name": "Ann again", "city": "Rome"}'),
+        (5, "account_update", 1, '{"phone": "123"}'),
+        (6, "account_insert", 2, '{"name": "   "}'),
+        (7, "account_insert", 3, '{"name": "Bo"}'),
+        (8, "account_delete", 3, "{}"),
+    ]
+    df = spark.createDataFrame(
+        [(i, dt.datetime(2025, 1, 1, 12, i), 1, k, None, t, pl) for i, k, t, pl in posts],
+        "post_id long, received_at timestamp, worker_id long, kind string, job_id long, target_id long, payload string",
+    )
+    got = {r.id: (r.name, r.email, r.phone, r.city) for r in C.apply_account_changes(accounts, df).collect()}
+    assert got == {1: ("Ann again", None, "123", "Rome")}
