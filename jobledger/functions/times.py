@@ -99,6 +99,25 @@ def parse_iso_instant(text: Column) -> Column:
     return F.when(shaped, full.try_cast("timestamp"))
 
 
+def normalize_timestamps(df: DataFrame, cols: list[str], fmt: str | None = None) -> DataFrame:
+    """Replace text columns by UTC instants and add a ``<col>_status`` column for each.
+
+    Without ``fmt`` a value is ISO-8601 text (as :func:`parse_iso_instant`) or
+    whole epoch seconds; with ``fmt`` it is read with that datetime pattern,
+    which should carry a zone (a zoneless pattern reads the session zone).
+    """
+    for c in cols:
+        text = F.col(c).cast("string")
+        if fmt is None:
+            digits = F.btrim(text, F.lit(WHITESPACE))
+            epoch = F.when(digits.rlike(r"^-?\d{1,12}$"), F.timestamp_seconds(digits.cast("long")))
+            parsed = F.coalesce(parse_iso_instant(text), epoch)
+        else:
+            parsed = F.try_to_timestamp(F.btrim(text, F.lit(WHITESPACE)), F.lit(fmt))
+        df = df.withColumn(f"{c}_status", time_status(text, parsed)).withColumn(c, parsed)
+    return df
+
+
 def has_zone(text: Column) -> Column:
     """True when ISO text carries a ``Z`` or ``±hh:mm`` suffix."""
     _, _, zoned = _canonical(text)

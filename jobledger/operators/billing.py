@@ -122,11 +122,16 @@ def invoice_number_for(year: int, job_id: Column) -> Column:
     return F.format_string("%d-%04d", F.lit(year), job_id)
 
 
-def invoice_headers(jobs: DataFrame, accounts: DataFrame, issuer: DataFrame, as_of: datetime | str) -> DataFrame:
+def invoice_headers(
+    jobs: DataFrame, accounts: DataFrame, issuer: DataFrame, as_of: datetime | str, invoice_date: str | None = None
+) -> DataFrame:
     """Invoice header per job whose customer exists, with the issuer's business and bank fields.
 
     ``issuer`` is at most one profile row; its two fields are read once and
     added as constants, so the jobs side is neither shuffled nor paired.
+    The invoice date is ``invoice_date`` when it is a valid ``yyyy-MM-dd``
+    date, ``"today"`` for the date of ``as_of``, else the job's creation date
+    (UTC), else the date of ``as_of``.
     """
     year = T.as_utc(as_of).year
     customers = accounts.select(
@@ -148,7 +153,7 @@ def invoice_headers(jobs: DataFrame, accounts: DataFrame, issuer: DataFrame, as_
         .select(
             "job_id",
             invoice_number_for(year, F.col("job_id")).alias("invoice_number"),
-            T.utc_date(F.col("creation_date")).alias("invoice_date"),
+            _invoice_date(invoice_date, as_of).alias("invoice_date"),
             "customer_name",
             "street",
             "city",
@@ -160,6 +165,16 @@ def invoice_headers(jobs: DataFrame, accounts: DataFrame, issuer: DataFrame, as_
     )
 
 
+def _invoice_date(requested: str | None, as_of: datetime | str) -> Column:
+    today = T.utc_date(T.instant_literal(as_of))
+    if requested == "today":
+        return today
+    if requested is not None and len(requested) == 10:
+        chosen = F.lit(requested).try_cast("date")
+        return F.coalesce(chosen, T.utc_date(F.col("creation_date")), today)
+    return F.coalesce(T.utc_date(F.col("creation_date")), today)
+
+
 def invoice_documents(
     jobs: DataFrame,
     accounts: DataFrame,

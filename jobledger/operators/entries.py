@@ -28,13 +28,30 @@ def entry_durations(entries: DataFrame, as_of: datetime | str) -> DataFrame:
     )
 
 
-def billable_entries(entries: DataFrame, as_of: datetime | str, min_seconds: int = 0) -> DataFrame:
-    """Entries lasting strictly more than ``min_seconds`` (open ones run to ``as_of``)."""
-    return (
-        T.with_durations(entries, as_of)
-        .where(F.col("duration_us") > F.lit(min_seconds * T.MICROS_PER_SECOND))
-        .select("id", "job_id", "duration_us", "is_open")
-    )
+def billable_entries(
+    entries: DataFrame, as_of: datetime | str, min_seconds: int = 0, closed_only: bool = False
+) -> DataFrame:
+    """Entries lasting strictly more than ``min_seconds`` (open ones run to ``as_of``).
+
+    ``min_seconds=108`` keeps entries over 0.03 h; ``closed_only`` drops running
+    entries, as invoices do.
+    """
+    kept = T.with_durations(entries, as_of).where(F.col("duration_us") > F.lit(min_seconds * T.MICROS_PER_SECOND))
+    if closed_only:
+        kept = kept.where(~F.col("is_open"))
+    return kept.select("id", "job_id", "duration_us", "is_open")
+
+
+ROUNDING_RULES = {
+    "half_even": money.half_even_minutes,
+    "half_up": money.half_up_minutes,
+    "up_from_1min": money.up_from_1min_minutes,
+}
+
+
+def round_durations(df: DataFrame, col: str, mode: str, name: str | None = None) -> DataFrame:
+    """Add whole minutes of a microsecond column rounded to five minutes by one of the three rules."""
+    return df.withColumn(name or f"{col}_{mode}_min", ROUNDING_RULES[mode](F.col(col)))
 
 
 def closed_positive_entries(entries: DataFrame) -> DataFrame:

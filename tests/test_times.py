@@ -158,3 +158,19 @@ def test_localized_timesheet_formats(spark):
     assert got[2].local_end == ""
     assert got[3].local_start == "2025-03-14 12:30:45"
     assert got[3].local_end == "Invalid time"
+
+
+def test_normalize_timestamps_with_epoch_and_pattern(spark):
+    df = spark.createDataFrame([("1710417600", "14.03.2024 12:00 +0000"), ("now", "junk")], "a string, b string")
+    out = T.normalize_timestamps(df, ["a"])
+    out = T.normalize_timestamps(out, ["b"], fmt="dd.MM.yyyy HH:mm Z").collect()
+    assert out[0].a == out[0].b and out[0].a_status == "ok" and out[0].b_status == "ok"
+    assert out[1].a is None and out[1].a_status == "invalid" and out[1].b_status == "invalid"
+
+
+def test_round_durations_and_closed_only(spark):
+    rows = [(1, 1, 1, "2025-03-14T12:00:00Z", "2025-03-14T12:22:30Z"), (2, 1, 1, "2025-03-14T12:00:00Z", None)]
+    df = E.billable_entries(entries(spark, rows), AS_OF, closed_only=True)
+    assert [r.id for r in df.collect()] == [1]
+    got = E.round_durations(df, "duration_us", "half_even").first().duration_us_half_even_min
+    assert got == 20
