@@ -34,10 +34,13 @@ def _pos(ts: str = "ts", cid: str = "id"):
 
 def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataFrame:
     """Time entries recorded by the timer, one per start command, with its closing command."""
+    # One shuffle by (worker, day) serves the de-duplication (a resent copy has the
+    # same worker and time as its original) and every window and group-by below.
     cmds = (
-        commands.dropDuplicates(["id"])
-        .select("id", "worker_id", "job_id", "action", "ts")
+        commands.select("id", "worker_id", "job_id", "action", "ts")
         .withColumn("_bucket", F.date_trunc(bucket, F.col("ts")))
+        .repartition("worker_id", "_bucket")
+        .dropDuplicates(["worker_id", "_bucket", "id"])
         .withColumn("_pos", _pos())
     )
     is_start = F.col("action").isin(STARTS)
@@ -59,7 +62,7 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
     )
 
     # Entries still open at the end of their bucket: look into later buckets.
-    open_local = local.where(F.col("_end").isNull()).select("id", "worker_id", "job_id", "_bucket")
+    open_local = local.where(F.col("_end").isNull()).select("id", "worker_id", "job_id", "_bucket", "ts")
     # Every bucket holding an open entry has a hard closer (the entry's own start).
     next_hard_day = (
         cmds.where(is_hard)
@@ -89,12 +92,15 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
         .where(F.col("_kind") == 1)
         .select("id", "_later_stop")
     )
+    # Entries closed inside their day keep their (worker, day) partitioning; only the few
+    # still open at the end of their day are completed from the summaries and added back.
     resolved = (
         open_local.join(next_hard_day, ["worker_id", "_bucket"], "left")
         .join(next_stop_day, "id", "left")
-        .select("id", F.least(F.col("_later_hard"), F.col("_later_stop")).alias("_late_end"))
+        .withColumn("_end", F.least(F.col("_later_hard"), F.col("_later_stop")))
     )
-    entries = local.join(resolved, "id", "left").withColumn("_end", F.coalesce(F.col("_end"), F.col("_late_end")))
+    columns = ["id", "worker_id", "job_id", "ts", "_end"]
+    entries = local.where(F.col("_end").isNotNull()).select(*columns).unionByName(resolved.select(*columns))
     return entries.select(
         F.col("id").alias("start_cmd_id"),
         "worker_id",
