@@ -7,7 +7,7 @@ and a hot job costs one pre-aggregated row per period.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,8 +94,18 @@ def iso_week_bounds(week: str) -> tuple[datetime, datetime]:
 def week_entries(
     entries: DataFrame, jobs: DataFrame, accounts: DataFrame, week: str, as_of: datetime | str
 ) -> DataFrame:
-    """Entries starting in one ISO week, never split at midnight, with job, customer, rate and hours."""
+    """Entries starting in one ISO week, never split at midnight, with job, customer, rate and hours.
+
+    ``entries`` is the raw table, or the typed table written by the typed load
+    (``start_utc`` already parsed, partitioned by ``start_month``); from the
+    typed table only the week's month partitions are read and the time range
+    is pushed into the Parquet scan.
+    """
     lo, hi = iso_week_bounds(week)
+    if "start_month" in entries.columns:
+        # Typed entries are partitioned by start month: read only the week's months.
+        months = sorted({lo.strftime("%Y-%m"), (hi - timedelta(microseconds=1)).strftime("%Y-%m")})
+        entries = entries.where(F.col("start_month").isin(months))
     d = T.with_durations(entries, as_of).where(
         (F.col("start_utc") >= T.instant_literal(lo)) & (F.col("start_utc") < T.instant_literal(hi))
     )

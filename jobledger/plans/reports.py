@@ -25,12 +25,24 @@ def monthly_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     return R.monthly_summary(*read_tables(spark, data_dir, *REPORT_TABLES), as_of)
 
 
-def week_entries(spark: SparkSession, data_dir: str, week: str = DEFAULT_WEEK, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return R.week_entries(*read_tables(spark, data_dir, *REPORT_TABLES), week, as_of).drop("report_us")
+def _week_tables(spark: SparkSession, data_dir: str, typed_dir: str | None) -> list[DataFrame]:
+    """Entries, jobs and accounts; entries from the typed, month-partitioned table when given."""
+    entries, jobs, accounts = read_tables(spark, data_dir, *REPORT_TABLES)
+    if typed_dir is not None:
+        entries = spark.read.parquet(f"{typed_dir.rstrip('/')}/time_entries")
+    return [entries, jobs, accounts]
 
 
-def week_breakdown(spark: SparkSession, data_dir: str, week: str = DEFAULT_WEEK, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return R.week_breakdown(*read_tables(spark, data_dir, *REPORT_TABLES), week, as_of)
+def week_entries(
+    spark: SparkSession, data_dir: str, week: str = DEFAULT_WEEK, as_of: str = DEFAULT_AS_OF, typed_dir: str | None = None
+) -> DataFrame:
+    return R.week_entries(*_week_tables(spark, data_dir, typed_dir), week, as_of).drop("report_us")
+
+
+def week_breakdown(
+    spark: SparkSession, data_dir: str, week: str = DEFAULT_WEEK, as_of: str = DEFAULT_AS_OF, typed_dir: str | None = None
+) -> DataFrame:
+    return R.week_breakdown(*_week_tables(spark, data_dir, typed_dir), week, as_of)
 
 
 def available_weeks(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -157,3 +157,18 @@ def test_tables_read_from_json_and_csv_copies(spark, sf_tiny, scratch):
     accounts.write.option("header", "true").option("escape", '"').csv(os.path.join(scratch, "accounts.csv"))
     assert sorted(load(spark, scratch, "jobs", fmt="json").collect()) == sorted(jobs.collect())
     assert load(spark, scratch, "accounts", fmt="csv").count() == accounts.count()
+
+
+def test_week_reports_from_typed_tables_prune_months(spark, sf_small, scratch):
+    from jobledger.plans import reports as PR
+
+    PS.load_typed_tables(spark, sf_small, out_dir=scratch)
+    raw = PR.week_entries(spark, sf_small)
+    typed = PR.week_entries(spark, sf_small, typed_dir=scratch)
+    assert sorted(raw.collect()) == sorted(typed.select(*raw.columns).collect())
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert "start_month" in plan and "PartitionFilters" in plan
+    assert "GreaterThanOrEqual(start_utc" in plan
+    raw_b = PR.week_breakdown(spark, sf_small)
+    typed_b = PR.week_breakdown(spark, sf_small, typed_dir=scratch)
+    assert sorted(raw_b.collect()) == sorted(typed_b.collect())
