@@ -60,7 +60,7 @@ ALL_KINDS = [
     "template_use", "invoice_number_request", "entry_edit", "material_add", "material_update",
     "material_delete", "note_append", "note_replace", "image_update", "image_delete", "profile_patch",
     "clock_reading", "timer_start",
-]  # every form kind the app posts
+]  # every kind of form submission
 
 
 def field(name: str, payload: str = "_m") -> Column:

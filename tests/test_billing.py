@@ -62,7 +62,7 @@ def test_line_rounding_differs_from_entry_rounding(spark):
 
 
 def test_demo_data_set(spark):
-    """The shape of the app's demo data: negative demo entries, an open timer, materials."""
+    """A small demo data set: entries that end before they start, an open timer, materials."""
     now = "2025-03-14T12:00:00+00:00"
     as_of = "2025-03-14T13:00:00+00:00"
     js = spark.createDataFrame(

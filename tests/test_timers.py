@@ -14,7 +14,7 @@ COLS = "id long, worker_id long, job_id long, action string, ts timestamp, recei
 
 
 def replay(commands):
-    """The timer as the app ran it: one open entry per worker, commands in (ts, id) order."""
+    """The timer as a plain sequential state machine: one open entry per worker, commands in (ts, id) order."""
     entries, open_entry = [], {}
     unique = {c[0]: c for c in commands}
     for cid, worker, job, action, ts, _ in sorted(unique.values(), key=lambda c: (c[4], c[0])):
