@@ -17,30 +17,36 @@ def catalog_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.catalog_attachments(files, jobs).select("path", "job_id", "kind", "mime_type", "catalog_name")
 
 
-def ingest_files(spark: SparkSession, files: DataFrame, jobs: DataFrame, out_dir: str) -> DataFrame:
+def ingest_files(
+    spark: SparkSession, files: DataFrame, jobs: DataFrame, out_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Validate files, store accepted ones under their catalogue names, write catalogue and rejects.
 
-    ``out_dir`` holds ``store/job_<id>/<name>``, the ``catalog`` table and the
-    ``rejects`` table. Running it again over the same files rewrites the same
-    tables and stores no file twice.
+    ``store_dir`` (default ``<out_dir>/store``) receives ``job_<id>/<name>``;
+    ``out_dir``, a new folder for this run, gets the ``catalog``, ``rejects``,
+    ``stored`` and ``outcome`` tables. Running again over the same files with
+    the same store gives the same rows and stores no file twice.
     """
+    store = store_dir or f"{out_dir}/store"
     outcome = A.ingest_outcome(files, jobs).drop("content").cache()
-    A.store_files(A.ingest_outcome(files, jobs), f"{out_dir}/store").write.mode("overwrite").parquet(f"{out_dir}/stored")
+    A.store_files(A.ingest_outcome(files, jobs), store).write.parquet(f"{out_dir}/stored")
     outcome.where(F.col("accepted")).select(
         "path", "job_id", "catalog_name", "kind", "mime_type", "stored_bytes", "modification_time"
-    ).write.mode("overwrite").parquet(f"{out_dir}/catalog")
-    outcome.where(~F.col("accepted")).select("path", "job_id", "reject_reason").write.mode("overwrite").parquet(
+    ).write.parquet(f"{out_dir}/catalog")
+    outcome.where(~F.col("accepted")).select("path", "job_id", "reject_reason").write.parquet(
         f"{out_dir}/rejects"
     )
     result = outcome.select(*INGEST_COLUMNS)
-    result.write.mode("overwrite").parquet(f"{out_dir}/outcome")
+    result.write.parquet(f"{out_dir}/outcome")
     outcome.unpersist()
     return spark.read.parquet(f"{out_dir}/outcome")
 
 
-def ingest_attachments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_attachments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     files, jobs = read_tables(spark, data_dir, "attachment_files", "jobs")
-    return ingest_files(spark, files, jobs, out_dir or new_run_dir(spark, "ingest_attachments"))
+    return ingest_files(spark, files, jobs, out_dir or new_run_dir(spark, "ingest_attachments"), store_dir)
 
 
 def attachment_storage_by_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def invoice_documents(
     jobs, accounts, entries, materials = read_tables(spark, data_dir, "jobs", "accounts", "time_entries", "job_materials")
     docs = B.invoice_documents(jobs, accounts, _issuer(spark, data_dir, issuer), entries, materials, as_of)
     target = out_dir or new_run_dir(spark, "invoice_documents")
-    docs.write.mode("overwrite").json(target)
+    docs.write.json(target)
     written = spark.read.schema(docs.schema).json(target)
     return written.select(*B.INVOICE_DOCUMENT_SUMMARY)
 
@@ -62,9 +62,9 @@ def assign_invoice_numbers(spark: SparkSession, data_dir: str, out_dir: str | No
     """Number requested invoices and write the next version of the jobs table."""
     jobs, posts = read_tables(spark, data_dir, "jobs", "form_posts")
     target = out_dir or new_run_dir(spark, "assign_invoice_numbers")
-    B.assign_invoice_numbers(jobs, posts).write.mode("overwrite").parquet(f"{target}/assignments")
+    B.assign_invoice_numbers(jobs, posts).write.parquet(f"{target}/assignments")
     assignments = spark.read.parquet(f"{target}/assignments")
-    B.jobs_with_invoice_numbers(jobs, assignments).write.mode("overwrite").parquet(f"{target}/jobs")
+    B.jobs_with_invoice_numbers(jobs, assignments).write.parquet(f"{target}/jobs")
     return assignments
 
 

@@ -12,7 +12,7 @@ from jobledger.sources.tables import read_tables
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a table and return it read back: the written table, not a recomputation."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -28,7 +28,7 @@ def apply_job_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
     jobs, posts = read_tables(spark, data_dir, "jobs", "form_posts")
     target = out_dir or new_run_dir(spark, "apply_job_updates")
     updated, rejected = C.apply_job_updates(jobs, posts)
-    rejected.write.mode("overwrite").parquet(f"{target}/rejected_posts")
+    rejected.write.parquet(f"{target}/rejected_posts")
     out = _write_and_read(spark, updated, f"{target}/jobs")
     return out.select("id", "customer_id", "description", "status", "base_rate", "estimated_hours")
 
@@ -55,10 +55,10 @@ def create_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     jobs, posts = read_tables(spark, data_dir, "jobs", "form_posts")
     target = out_dir or new_run_dir(spark, "create_jobs")
     created, rejected = C.create_jobs(posts)
-    rejected.write.mode("overwrite").parquet(f"{target}/rejected_posts")
+    rejected.write.parquet(f"{target}/rejected_posts")
     created = _write_and_read(spark, created, f"{target}/created_jobs")
     appended = created.select(F.col("job_id").alias("id"), *[c for c in created.columns if c not in ("job_id", "post_id")])
-    jobs.unionByName(appended, allowMissingColumns=True).write.mode("overwrite").parquet(f"{target}/jobs")
+    jobs.unionByName(appended, allowMissingColumns=True).write.parquet(f"{target}/jobs")
     return created.drop("post_id")
 
 
@@ -73,8 +73,8 @@ def instantiate_templates(spark: SparkSession, data_dir: str, out_dir: str | Non
     target = out_dir or new_run_dir(spark, "instantiate_templates")
     uses = _write_and_read(spark, C.instantiate_templates(jobs, materials, posts), f"{target}/template_uses")
     new_jobs, new_materials = C.new_template_jobs(jobs, materials, uses)
-    jobs.unionByName(new_jobs.drop("template_job_id"), allowMissingColumns=True).write.mode("overwrite").parquet(f"{target}/jobs")
-    materials.unionByName(new_materials).write.mode("overwrite").parquet(f"{target}/job_materials")
+    jobs.unionByName(new_jobs.drop("template_job_id"), allowMissingColumns=True).write.parquet(f"{target}/jobs")
+    materials.unionByName(new_materials).write.parquet(f"{target}/job_materials")
     return uses.select("post_id", "customer_id", "template_job_id", "description", "base_rate", "estimated_hours", "material_count")
 
 
@@ -82,7 +82,7 @@ def correct_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None
     entries, posts, profiles = read_tables(spark, data_dir, "time_entries", "form_posts", "profiles")
     target = out_dir or new_run_dir(spark, "correct_time_entries")
     corrected = _write_and_read(spark, C.correct_time_entries(entries, posts, profiles), f"{target}/corrections")
-    C.entries_with_corrections(entries, corrected).write.mode("overwrite").parquet(f"{target}/time_entries")
+    C.entries_with_corrections(entries, corrected).write.parquet(f"{target}/time_entries")
     return corrected
 
 
@@ -111,7 +111,7 @@ def refresh_job_activity(spark: SparkSession, data_dir: str, out_dir: str | None
     jobs, commands, posts = read_tables(spark, data_dir, "jobs", "timer_commands", "form_posts")
     target = out_dir or new_run_dir(spark, "refresh_job_activity")
     activity = _write_and_read(spark, C.refresh_job_activity(jobs, commands, posts), f"{target}/activity")
-    C.jobs_with_activity(jobs, activity).write.mode("overwrite").parquet(f"{target}/jobs")
+    C.jobs_with_activity(jobs, activity).write.parquet(f"{target}/jobs")
     return activity
 
 
@@ -157,9 +157,9 @@ def apply_form_posts(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "profiles": C.merge_profiles(t["profiles"], posts),
     }
     for name, df in written.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        df.write.parquet(f"{target}/{name}")
     rejected = create_rejects.unionByName(update_rejects.select("post_id", "job_id", "reject_reason"))
-    rejected.write.mode("overwrite").parquet(f"{target}/rejected_posts")
+    rejected.write.parquet(f"{target}/rejected_posts")
     # All row counts in one job: one small aggregate per table, unioned.
     counts = None
     for name in written:

@@ -25,9 +25,9 @@ def bundle_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None
     resolved = S.resolve_shares(accesses, manifest).join(accesses.select("access_id", "accessed_at"), "access_id")
     archives, members = S.bundle_contents(resolved, manifest, images, files)
     target = out_dir or new_run_dir(spark, "bundle_shares")
-    S.write_archives(archives, members, f"{target}/archives").write.mode("overwrite").parquet(f"{target}/written")
+    S.write_archives(archives, members, f"{target}/archives").write.parquet(f"{target}/written")
     summary = S.bundle_summary(archives, members)
-    summary.write.mode("overwrite").parquet(f"{target}/summary")
+    summary.write.parquet(f"{target}/summary")
     return spark.read.parquet(f"{target}/summary")
 
 

@@ -25,11 +25,11 @@ def load_typed_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
         df = load_table(spark, data_dir, name)
         if name == "time_entries":
             good, bad = TY.typed_entries(df)
-            good.write.mode("overwrite").partitionBy("start_month").parquet(f"{target}/{name}")
-            bad.write.mode("overwrite").parquet(f"{target}/{name}_quarantine")
+            good.write.partitionBy("start_month").parquet(f"{target}/{name}")
+            bad.write.parquet(f"{target}/{name}_quarantine")
             quarantined = spark.read.parquet(f"{target}/{name}_quarantine").count()
         else:
-            TY.with_defaults(name, df).write.mode("overwrite").parquet(f"{target}/{name}")
+            TY.with_defaults(name, df).write.parquet(f"{target}/{name}")
             quarantined = 0
         written = spark.read.parquet(f"{target}/{name}").count()
         rows.append((name, df.count(), quarantined, written))
@@ -48,7 +48,7 @@ def snapshot_tables(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     rows = []
     for name in TABLES:
         df = load_table(spark, data_dir, name)
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        df.write.parquet(f"{target}/{name}")
         written = spark.read.parquet(f"{target}/{name}").count()
         read = df.count()
         if written != read:

@@ -13,7 +13,7 @@ def sessionize_timer_commands(spark: SparkSession, data_dir: str, out_dir: str |
     """Turn every worker's timer commands into time entries and write them as a table."""
     (commands,) = read_tables(spark, data_dir, "timer_commands")
     target = out_dir or new_run_dir(spark, "sessionize_timer_commands")
-    TM.sessionize_timer_commands(commands).write.mode("overwrite").parquet(f"{target}/time_entries")
+    TM.sessionize_timer_commands(commands).write.parquet(f"{target}/time_entries")
     return spark.read.parquet(f"{target}/time_entries")
 
 

@@ -81,7 +81,9 @@ def write_once(df: DataFrame, path: str, column: str, value: int) -> None:
     target = f"{path}/{column}={value}"
     if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(target)
+    # Files appear only when a write job commits; an attempt that died before its
+    # commit left nothing visible here, so appending never duplicates rows.
+    df.write.mode("append").parquet(target)
 
 
 def read_version(spark: SparkSession, path: str, column: str, value: int, schema: StructType) -> DataFrame:

@@ -45,16 +45,17 @@ def test_catalog_names(spark):
 
 
 def test_ingest_is_idempotent(spark, sf_tiny, scratch):
-    first = PA.ingest_attachments(spark, sf_tiny, out_dir=scratch)
+    store = os.path.join(scratch, "store")
+    first = PA.ingest_attachments(spark, sf_tiny, out_dir=os.path.join(scratch, "run1"), store_dir=store)
     first_rows = sorted(first.collect())
     names = {(r.job_id, r.catalog_name) for r in first_rows if r.accepted}
-    stored = sorted(glob.glob(os.path.join(local_path(scratch), "store", "job_*", "*")))
-    second = PA.ingest_attachments(spark, sf_tiny, out_dir=scratch)
-    again = sorted(glob.glob(os.path.join(local_path(scratch), "store", "job_*", "*")))
+    stored = sorted(glob.glob(os.path.join(local_path(store), "job_*", "*")))
+    second = PA.ingest_attachments(spark, sf_tiny, out_dir=os.path.join(scratch, "run2"), store_dir=store)
+    again = sorted(glob.glob(os.path.join(local_path(store), "job_*", "*")))
     assert first_rows == sorted(second.collect())
     assert stored == again
     assert len(stored) == len(names)
-    written = spark.read.parquet(f"{scratch}/stored")
+    written = spark.read.parquet(os.path.join(scratch, "run2", "stored"))
     assert written.where("written").count() == 0
 
 
@@ -125,7 +126,7 @@ def test_typed_load_manifest(spark, odd_dir, scratch):
     typed = spark.read.parquet(f"{scratch}/time_entries")
     assert typed.where(F.col("break_duration").isNull()).count() == 0
     assert typed.where(F.col("start_utc").isNull()).count() == 0
-    again = {r.table: tuple(r) for r in PS.load_typed_tables(spark, odd_dir, out_dir=scratch).collect()}
+    again = {r.table: tuple(r) for r in PS.load_typed_tables(spark, odd_dir, out_dir=os.path.join(scratch, "again")).collect()}
     assert again == {k: tuple(v) for k, v in manifest.items()}
 
 
