@@ -124,3 +124,29 @@ def test_commands_behind_the_watermark_go_to_the_side_output(spark, scratch):
     closed = [(r.start_cmd_id, r.end_cmd_id) for r in stream.closed_entries(spark).collect()]
     assert closed == [(1, 2)]
     assert [(r.worker_id, r.start_cmd_id) for r in stream.active_timers(spark).collect()] == [(1, 3)]
+
+
+def test_watch_folder_ingest_equals_batch_across_restart(spark, scratch):
+    from jobledger.operators.attachments import ingest_outcome
+    from jobledger.sources.schemas import ATTACHMENT_FILES
+    from jobledger.streaming.attachments import ingest_outcomes, listing_stream, run_ingest
+
+    root = local_path(scratch)
+    # Made-up uploads: accepted images and PDFs, a rejected extension, a file outside a job folder.
+    names = ["job_1/a.jpg", "job_1/b.PDF", "job_2/c.exe", "misc/d.png", "job_3/e.png", "job_3/f", "job_4/g.gif"]
+    rows = [
+        (f"file:/uploads/{n}", T0 + dt.timedelta(minutes=i), len(n), n.encode()) for i, n in enumerate(names)
+    ]
+    jobs = spark.createDataFrame([(1, "2025-0007"), (3, None)], "id long, invoice_number string")
+    feed(spark, rows[:4], ATTACHMENT_FILES, f"{root}/in", 2)
+    run_ingest(listing_stream(spark, f"{root}/in", 1), jobs, f"{root}/out")
+    feed(spark, rows[4:], ATTACHMENT_FILES, f"{root}/in2", 2)
+    for name in os.listdir(f"{root}/in2"):
+        if name.startswith("chunk-"):
+            os.rename(f"{root}/in2/{name}", f"{root}/in/more-{name}")
+    run_ingest(listing_stream(spark, f"{root}/in", 1), jobs, f"{root}/out")
+    got = ingest_outcomes(spark, f"{root}/out")
+    want = ingest_outcome(spark.createDataFrame(rows, ATTACHMENT_FILES), jobs).select(*got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    stored = sorted(p for p in os.listdir(os.path.join(root, "out", "store", "job_1")))
+    assert stored == sorted(r.catalog_name for r in got.where("job_id = 1 AND accepted").collect())
