@@ -122,7 +122,7 @@ def write_archives(archives: DataFrame, members: DataFrame, out_root: str, parti
     rows = archives.select("token", "archive_name", F.lit(None).cast("string").alias("filename"), F.lit(None).cast("binary").alias("content")).unionByName(
         members.join(archives.select("token", "archive_name"), "token").select("token", "archive_name", "filename", "content")
     )
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartition(n, "token").sortWithinPartitions("token", F.col("filename").asc_nulls_first())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
