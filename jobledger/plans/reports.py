@@ -13,44 +13,56 @@ REPORT_TABLES = ("time_entries", "jobs", "accounts")
 DEFAULT_WEEK = "2025-W01"
 
 
-def daily_job_hours(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return R.daily_job_hours(*read_tables(spark, data_dir, *REPORT_TABLES), as_of)
+def _report_tables(spark: SparkSession, data_dir: str, typed_dir: str | None) -> list[DataFrame]:
+    """Entries, jobs and accounts; entries from the typed, month-partitioned table when given.
 
+    The typed table (written by the typed load) already holds parsed UTC times,
+    so reports over it skip parsing the entry text.
+    """
+    entries, jobs, accounts = read_tables(spark, data_dir, *REPORT_TABLES)
+    if typed_dir is not None:
+        entries = spark.read.parquet(f"{typed_dir.rstrip('/')}/time_entries")
+    return [entries, jobs, accounts]
 
-def weekly_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return R.weekly_summary(*read_tables(spark, data_dir, *REPORT_TABLES), as_of)
 
+def daily_job_hours(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, typed_dir: str | None = None
+) -> DataFrame:
+    return R.daily_job_hours(*_report_tables(spark, data_dir, typed_dir), as_of)
 
-def monthly_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return R.monthly_summary(*read_tables(spark, data_dir, *REPORT_TABLES), as_of)
 
+def weekly_summary(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, typed_dir: str | None = None
+) -> DataFrame:
+    return R.weekly_summary(*_report_tables(spark, data_dir, typed_dir), as_of)
 
-def _week_tables(spark: SparkSession, data_dir: str, typed_dir: str | None) -> list[DataFrame]:
-    """Entries, jobs and accounts; entries from the typed, month-partitioned table when given."""
-    entries, jobs, accounts = read_tables(spark, data_dir, *REPORT_TABLES)
-    if typed_dir is not None:
-        entries = spark.read.parquet(f"{typed_dir.rstrip('/')}/time_entries")
-    return [entries, jobs, accounts]
+
+def monthly_summary(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, typed_dir: str | None = None
+) -> DataFrame:
+    return R.monthly_summary(*_report_tables(spark, data_dir, typed_dir), as_of)
 
 
 def week_entries(
     spark: SparkSession, data_dir: str, week: str = DEFAULT_WEEK, as_of: str = DEFAULT_AS_OF, typed_dir: str | None = None
 ) -> DataFrame:
-    return R.week_entries(*_week_tables(spark, data_dir, typed_dir), week, as_of).drop("report_us")
+    return R.week_entries(*_report_tables(spark, data_dir, typed_dir), week, as_of).drop("report_us")
 
 
 def week_breakdown(
     spark: SparkSession, data_dir: str, week: str = DEFAULT_WEEK, as_of: str = DEFAULT_AS_OF, typed_dir: str | None = None
 ) -> DataFrame:
-    return R.week_breakdown(*_week_tables(spark, data_dir, typed_dir), week, as_of)
+    return R.week_breakdown(*_report_tables(spark, data_dir, typed_dir), week, as_of)
 
 
 def available_weeks(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return R.available_weeks(*read_tables(spark, data_dir, "time_entries"), as_of)
 
 
-def customer_revenue_ranking(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return R.customer_revenue_ranking(*read_tables(spark, data_dir, *REPORT_TABLES), as_of)
+def customer_revenue_ranking(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, typed_dir: str | None = None
+) -> DataFrame:
+    return R.customer_revenue_ranking(*_report_tables(spark, data_dir, typed_dir), as_of)
 
 
 _REPORT_ROWS = f"""

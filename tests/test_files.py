@@ -17,6 +17,7 @@ from jobledger.plans import sources as PS
 from jobledger.session import local_path
 from jobledger.sources.files import read_upload_folder
 from jobledger.sources.tables import load_table
+from tests.oracle import spark_rows
 
 FILE_COLS = "path string, modification_time timestamp, length long, content binary"
 MTIME = dt.datetime(2025, 3, 8, 18, 23, 54, 431870)
@@ -170,6 +171,5 @@ def test_week_reports_from_typed_tables_prune_months(spark, sf_small, scratch):
     plan = typed._jdf.queryExecution().executedPlan().toString()
     assert "start_month" in plan and "PartitionFilters" in plan
     assert "GreaterThanOrEqual(start_utc" in plan
-    raw_b = PR.week_breakdown(spark, sf_small)
-    typed_b = PR.week_breakdown(spark, sf_small, typed_dir=scratch)
-    assert sorted(raw_b.collect()) == sorted(typed_b.collect())
+    for job in (PR.week_breakdown, PR.weekly_summary, PR.monthly_summary, PR.daily_job_hours, PR.customer_revenue_ranking):
+        assert spark_rows(job(spark, sf_small)) == spark_rows(job(spark, sf_small, typed_dir=scratch))
