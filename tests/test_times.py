@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,36 @@ def test_round_durations_and_closed_only(spark):
     assert [r.id for r in df.collect()] == [1]
     got = E.round_durations(df, "duration_us", "half_even").first().duration_us_half_even_min
     assert got == 20
+
+
+def _py_steps(us, offset):
+    return 5 * ((us + offset) // 300_000_000)
+
+
+def _py_half_even(us):
+    q, r = divmod(us, 300_000_000)
+    if 2 * r > 300_000_000 or (2 * r == 300_000_000 and q % 2 == 1):
+        q += 1
+    return 5 * q
+
+
+def test_rounding_matches_integer_arithmetic_on_random_values(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(11)
+    values = [rng.randint(-10**13, 10**13) for _ in range(300)]
+    values += [k * 150_000_000 for k in range(-20, 21)] + [2**52, -(2**52), 10**17]
+    df = spark.createDataFrame([(v,) for v in values], "us long")
+    rows = df.select(
+        "us",
+        money.half_even_minutes(F.col("us")).alias("he"),
+        money.half_up_minutes(F.col("us")).alias("hu"),
+        money.up_from_1min_minutes(F.col("us")).alias("u1"),
+        money.cents_half_up(F.col("us"), 3_600_000_000).alias("c"),
+    ).collect()
+    for r in rows:
+        assert r.he == _py_half_even(r.us)
+        assert r.hu == _py_steps(r.us, 150_000_000)
+        assert r.u1 == _py_steps(r.us, 240_000_000)
+        want = (Decimal(r.us) / Decimal(3_600_000_000)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        assert int(r.c) == int(want)
