@@ -72,3 +72,23 @@ def test_only_file_writers_use_python(spark, sf_tiny, scratch):
     files, jobs = read_tables(spark, sf_tiny, "attachment_files", "jobs")
     text = plan_text(A.store_files(A.ingest_outcome(files, jobs), os.path.join(scratch, "store")))
     assert "MapInPandas" in text
+
+
+@pytest.mark.parametrize(
+    "mod_name,fn",
+    [("jobs", "job_board"), ("entries", "job_hours"), ("reports", "weekly_summary"), ("billing", "invoice_totals")],
+)
+def test_entries_are_pre_aggregated_before_shuffles(spark, sf_tiny, mod_name, fn):
+    """Map-side partial sums: a hot job sends one partial row per task, not all its entries."""
+    df = getattr(importlib.import_module(f"jobledger.plans.{mod_name}"), fn)(spark, sf_tiny)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in text
+
+
+def test_sessionizing_shuffles_commands_once(spark, sf_tiny):
+    from jobledger.operators.timers import sessionize_timer_commands
+    from jobledger.sources.tables import load_table
+
+    text = plan_text(sessionize_timer_commands(load_table(spark, sf_tiny, "timer_commands")))
+    assert text.count("REPARTITION_BY_COL") >= 1
+    assert "hashpartitioning(id" not in text
