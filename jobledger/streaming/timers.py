@@ -116,10 +116,16 @@ class TimerStream:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoints/commands"
 
+    @property
+    def drained_marker(self) -> str:
+        return f"{self.root}/state/drained"
+
     # ------------------------------------------------------------ batches
 
     def process_batch(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
         spark = batch.sparkSession
+        if not final and path_exists(spark, f"{self.drained_marker}/_SUCCESS"):
+            raise RuntimeError(f"the timer stream under {self.root} was drained; start a new one for new input")
         prev = batch_id - 1
         open_prev = read_version(spark, self.state("open"), "version", prev, OPEN_SCHEMA)
         pending_prev = read_version(spark, self.state("pending"), "version", prev, TIMER_COMMANDS)
@@ -186,10 +192,17 @@ class TimerStream:
         return query
 
     def drain(self, spark: SparkSession) -> None:
-        """Apply every waiting command, as at the end of the input."""
+        """Apply every waiting command, as at the end of the input.
+
+        Draining ends the stream: its state then describes the whole input, and
+        later batches are refused rather than applied on top of it.
+        """
+        if path_exists(spark, f"{self.drained_marker}/_SUCCESS"):
+            return
         last = self.last_version(spark)
         empty = spark.createDataFrame([], TIMER_COMMANDS)
         self.process_batch(empty, last + 1, final=True)
+        spark.createDataFrame([(last + 1,)], "version long").write.parquet(self.drained_marker)
 
     # ------------------------------------------------------------ reading
 
