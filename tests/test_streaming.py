@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from jobledger.operators.shares import resolve_shares
@@ -150,3 +152,16 @@ def test_watch_folder_ingest_equals_batch_across_restart(spark, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
     stored = sorted(p for p in os.listdir(os.path.join(root, "out", "store", "job_1")))
     assert stored == sorted(r.catalog_name for r in got.where("job_id = 1 AND accepted").collect())
+
+
+def test_a_drained_stream_refuses_more_input(spark, scratch):
+    root = local_path(scratch)
+    rows = [(1, 1, 7, "start", T0, T0), (2, 1, 7, "stop", T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=1))]
+    stream = TimerStream(f"{root}/out", lateness="3 days")
+    feed(spark, rows, TIMER_COMMANDS, f"{root}/in", 1)
+    stream.run(command_stream(spark, f"{root}/in"))
+    stream.drain(spark)
+    stream.drain(spark)
+    assert [(r.start_cmd_id, r.end_cmd_id) for r in stream.closed_entries(spark).collect()] == [(1, 2)]
+    with pytest.raises(RuntimeError):
+        stream.process_batch(spark.createDataFrame(rows, TIMER_COMMANDS), stream.last_version(spark) + 1)
