@@ -7,7 +7,6 @@ import os
 import random
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from jobledger.operators.shares import resolve_shares
