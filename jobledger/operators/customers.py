@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobledger.functions.graph import connected_components
 from jobledger.functions.ordering import number_in_order
+from jobledger.session import stored
 
 
 def _contains(text: Column, term: str, lower: bool = True) -> Column:
@@ -83,37 +85,19 @@ def contact_keys(accounts: DataFrame, min_phone_digits: int = 6) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 50, checkpoint_every: int = 3) -> DataFrame:
-    """Components of a bipartite (id, key) graph, labelled by the smallest id: (id, cluster_id).
+def account_clusters(links: DataFrame) -> DataFrame:
+    """(id, cluster_id) of accounts linked through shared keys, labelled by the smallest id.
 
-    Min-label propagation as joins and group-bys: each round every key takes
-    the smallest label among its ids, then every id the smallest label among
-    its keys. Rounds stop when no label changes. Lineage is cut with
-    ``checkpoint()`` every few rounds, into the session's checkpoint folder.
+    Every account is linked to the smallest id that shares a key with it, so a
+    key used by many accounts adds one link per account, not one per pair.
     """
-    labels = links.select("id").distinct().withColumn("label", F.col("id")).cache()
-    for round_no in range(1, max_rounds + 1):
-        key_min = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        new = (
-            links.join(key_min, "key")
-            .groupBy("id")
-            .agg(F.min("key_label").alias("new_label"))
-            .join(labels, "id")
-            .select("id", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_changed"))
-        )
-        if round_no % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        changed = new.where(F.col("_changed")).limit(1).count() > 0
-        labels = new.select("id", "label")
-        if not changed:
-            break
-    return labels.select("id", F.col("label").alias("cluster_id"))
+    first = links.groupBy("key").agg(F.min("id").alias("first_id"))
+    components = connected_components(links.join(first, "key").select("id", "first_id"), "id", "first_id")
+    return components.select(F.col("node").alias("id"), F.col("component").alias("cluster_id"))
 
 
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts probably entered twice: clusters linked through shared email or phone, size two or more."""
-    components = connected_components(contact_keys(accounts))
+    components = stored(account_clusters(contact_keys(accounts)), "clusters")
     sizes = components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return components.join(sizes, "cluster_id").where(F.col("cluster_size") >= 2).select("id", "cluster_id", "cluster_size")

@@ -12,11 +12,15 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "jobledger", cores: str = "*") -> SparkSession:
-    """A local session configured the way the library expects: UTC, AQE on, no UI."""
+    """A local session configured the way the library expects: UTC, AQE on, no UI.
+
+    Written tables and checkpoints go to a fresh temporary folder, named in
+    ``spark.checkpoint.dir`` when the session is built.
+    """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -25,6 +29,7 @@ def local_session(app: str = "jobledger", cores: str = "*") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="jobledger-"))
         .getOrCreate()
     )
     return spark
@@ -44,7 +49,6 @@ def work_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder to run jobs that write tables")
     root = tempfile.mkdtemp(prefix="jobledger-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -54,6 +58,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table under the shared folder and read it back.
+
+    Cuts the lineage at an expensive step: the rows survive lost executors and
+    later stages read them instead of computing them again.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """A plain file-system path from a ``file:`` URI (for Python-side file writes)."""
     if path.startswith("file:"):
