@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def words(text: Column) -> Column:
 def small(df: DataFrame, rows: int = 200_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows, else unchanged."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
