@@ -67,7 +67,7 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
     levels = [leaves, stored(lowest, "fixity")]
     for _ in range(LEVELS - 1):
         under = levels[-1].withColumnRenamed("place", "child").withColumn("place", F.floor(F.col("child") / FAN_OUT))
-        levels.append(under.groupBy("archive", "place").agg(_digest("child")))
+        levels.append(stored(under.groupBy("archive", "place").agg(_digest("child")), "fixity"))
     return levels
 
 
