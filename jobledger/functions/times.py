@@ -67,15 +67,12 @@ def _canonical(text: Column) -> tuple[Column, Column, Column]:
     """(canonical text with an explicit zone, whether it has an accepted shape, whether it carried a zone).
 
     Trims white space, adds missing seconds, extends a bare date to midnight
-    and appends ``Z`` (UTC) when no zone is given. The shape check is
-    positional (``yyyy-MM-dd`` then optionally ``[T ]HH:mm``), which keeps
-    years alone, times alone and words out; the cast then rejects impossible
-    dates, bad digits and trailing text.
+    and appends ``Z`` (UTC) when no zone is given. The cast then rejects
+    impossible dates and times.
     """
     t = F.btrim(text, F.lit(WHITESPACE))
     date_only = F.length(t) == 10
-    timed = (F.length(t) >= 16) & F.substring(t, 11, 1).isin("T", " ") & (F.substring(t, 14, 1) == ":")
-    shaped = (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-") & (date_only | timed)
+    shaped = text.rlike(ISO_INSTANT_PATTERN)
     with_seconds = F.when(F.substring(t, 17, 1) == ":", t).otherwise(
         F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 64))
     )
@@ -85,13 +82,13 @@ def _canonical(text: Column) -> tuple[Column, Column, Column]:
         .when(zoned, with_seconds)
         .otherwise(F.concat(with_seconds, F.lit("Z")))
     )
-    return full, shaped, zoned & timed
+    return full, shaped, zoned & ~date_only & shaped
 
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text to a UTC timestamp, NULL when blank or invalid.
 
-    A positional shape check plus one cast of the canonical text (Spark's own
+    A check of the shape plus one cast of the canonical text (Spark's own
     timestamp parser, no exceptions on bad input); the explicit zone makes the
     result independent of the session time zone.
     """

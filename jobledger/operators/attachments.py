@@ -9,10 +9,12 @@ file system the cluster shares.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Last extensions accepted for upload, and their MIME types.
@@ -115,8 +117,10 @@ def ingest_outcome(files: DataFrame, jobs: DataFrame) -> DataFrame:
 def store_files(outcome: DataFrame, store_root: str) -> DataFrame:
     """Copy accepted files' content to ``<store_root>/job_<id>/<catalogue name>``; return what was stored.
 
-    A file already present with the same size is left as it is, so a rerun
-    over the same folder stores nothing twice.
+    A file already present with the same content is left as it is, so a rerun
+    over the same folder stores nothing twice. Different files that share a
+    catalogue name are all kept: all but the first have a digest of their content
+    added to the name. Files appear whole, by a rename.
     """
     root = store_root.rstrip("/")
 
@@ -128,17 +132,25 @@ def store_files(outcome: DataFrame, store_root: str) -> DataFrame:
             stored = []
             for row in batch.itertuples(index=False):
                 folder = f"{base}/job_{row.job_id}"
-                target = f"{folder}/{row.catalog_name}"
-                info = fs.get_file_info(target)
                 data = bytes(row.content)
-                if info.type == pafs.FileType.File and info.size == len(data):
-                    stored.append((row.path, f"{root}/job_{row.job_id}/{row.catalog_name}", len(data), False))
-                    continue
-                fs.create_dir(folder, recursive=True)
-                with fs.open_output_stream(target) as out:
-                    out.write(data)
-                stored.append((row.path, f"{root}/job_{row.job_id}/{row.catalog_name}", len(data), True))
+                stem, dot, extension = row.catalog_name.rpartition(".")
+                own_name = f"{stem or extension}-{hashlib.sha256(data).hexdigest()[:16]}{dot}{extension if dot else ''}"
+                for name in [own_name] if row.taken else [row.catalog_name, own_name]:
+                    there = fs.get_file_info(f"{folder}/{name}").type == pafs.FileType.File
+                    same = there and fs.open_input_stream(f"{folder}/{name}").read() == data
+                    if same or not there:
+                        break
+                if not there:
+                    fs.create_dir(folder, recursive=True)
+                    part = f"{folder}/.{uuid.uuid4().hex}"
+                    with fs.open_output_stream(part) as out:
+                        out.write(data)
+                    fs.move(part, f"{folder}/{name}")
+                stored.append((row.path, f"{root}/job_{row.job_id}/{name}", len(data), not there))
             yield pd.DataFrame(stored, columns=["path", "stored_path", "stored_bytes", "written"])
 
-    accepted = outcome.where(F.col("accepted")).select("path", "job_id", "catalog_name", "content")
+    first = Window.partitionBy("job_id", "catalog_name").orderBy("path")
+    accepted = outcome.where(F.col("accepted")).select(
+        "path", "job_id", "catalog_name", "content", (F.row_number().over(first) > 1).alias("taken")
+    )
     return accepted.mapInPandas(write, "path string, stored_path string, stored_bytes long, written boolean")

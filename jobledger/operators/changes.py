@@ -19,6 +19,8 @@ checkpoint folder to cut lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,12 +51,23 @@ def valid_posts(posts: DataFrame, kinds: list[str]) -> DataFrame:
     return (
         posts.where(F.col("kind").isin(kinds))
         .dropDuplicates(["post_id"])
-        .withColumn("_m", F.from_json(F.col("payload"), "map<string,string>"))
+        .withColumn("_m", F.when(is_one_object(F.col("payload")), F.from_json("payload", "map<string,string>", {"allowSingleQuotes": "false"})))
         .where(F.col("_m").isNotNull())
         .withColumn("_pos", F.struct(F.col("received_at").alias("at"), F.col("post_id").alias("id")))
     )
 
 
+def is_one_object(payload: Column) -> Column:
+    """Whether a text is one JSON object and nothing else but white space.
+
+    ``from_json`` stops at the end of the first value; as an element of an
+    array, text after the object makes the whole invalid or a second element.
+    """
+    text = F.btrim(payload, F.lit(T.WHITESPACE))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.startswith("{") & text.endswith("}") & alone, F.lit(False))
+
+
 ALL_KINDS = [
     "account_insert", "account_update", "account_delete", "job_create", "job_update", "job_delete",
     "template_use", "invoice_number_request", "entry_edit", "material_add", "material_update",
@@ -111,7 +124,6 @@ def apply_row_changes(
     key: str,
     fields: list[str],
     guard: str | None = None,
-    max_steps: int = 20,
     checkpoint_every: int = 4,
     updatable: list[str] | None = None,
 ) -> DataFrame:
@@ -124,6 +136,9 @@ def apply_row_changes(
     ``job_id``); an insert sets the guard column from ``_guard``.
     ``updatable`` names the fields updates may change (default: all); the
     others come only from the row or insert that started the generation.
+
+    Keys that are inserted again after a delete are followed one life at a
+    time, for as many lives as they have; all others take one pass.
     """
     updatable = list(fields if updatable is None else updatable)
     work_root(base.sparkSession)
@@ -136,12 +151,19 @@ def apply_row_changes(
     new_rows = first_insert.join(base.select(key), key, "left_anti")
     generations = stored.unionByName(_insert_rows(new_rows, key, fields, guard))
     deletes = changes.where(F.col("_op") == "delete").select(key, F.col("_pos").alias("_del_pos"))
-    reinserted = inserts.select(key, "_pos").join(deletes, key).where(F.col("_pos") > F.col("_del_pos"))
-    if reinserted.isEmpty():
-        return _apply_one_generation(base.select(*cols), changes, key, fields, guard, updatable)
-    single_generation = False
-    done = None
-    for step in range(max_steps):
+    last_insert = inserts.groupBy(key).agg(F.max("_pos").alias("_pos"))
+    first_delete = deletes.groupBy(key).agg(F.min("_del_pos").alias("_del_pos"))
+    again = last_insert.join(first_delete, key).where(F.col("_pos") > F.col("_del_pos")).select(key).checkpoint()
+    once = _apply_one_generation(
+        base.select(*cols).join(again, key, "left_anti"), changes.join(again, key, "left_anti"), key, fields, guard, updatable
+    )
+    if again.isEmpty():
+        return once
+    generations = generations.join(again, key, "left_semi")
+    changes = changes.join(again, key, "left_semi").checkpoint()
+    inserts = changes.where(F.col("_op") == "insert")
+    done = once
+    for step in count():
         live = generations.select(key, "_gen_pos", *([F.col(guard).alias("_row_guard")] if guard else []))
         matched = changes.join(live, key).where(_after(F.col("_pos"), F.col("_gen_pos")))
         if guard:
@@ -156,8 +178,7 @@ def apply_row_changes(
             *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.col(f"{f}__set"), F.col("_pos"))).alias(f"_{f}") for f in updatable]
         )
         applied = generations.join(last, key, "left").join(ends, key, "left")
-        if not single_generation:
-            applied = applied.cache()
+        applied = applied.checkpoint()
         survivors = applied.where(F.col("_end_pos").isNull()).select(
             key,
             *([guard] if guard and guard not in fields else []),
@@ -166,15 +187,14 @@ def apply_row_changes(
                 for f in fields
             ],
         )
-        done = survivors if done is None else done.unionByName(survivors)
-        if single_generation:
-            break
+        done = done.unionByName(survivors)
+        if step % checkpoint_every == checkpoint_every - 1:
+            done = done.checkpoint()
         ended = applied.where(F.col("_end_pos").isNotNull()).select(key, "_end_pos")
-        ended = ended.checkpoint() if step % checkpoint_every == checkpoint_every - 1 else ended.cache()
         if ended.isEmpty():
             break
         reborn = _first_after(inserts.join(ended, key), key, "_end_pos")
-        generations = _insert_rows(reborn, key, fields, guard).cache()
+        generations = _insert_rows(reborn, key, fields, guard).checkpoint()
         if generations.isEmpty():
             break
     return done

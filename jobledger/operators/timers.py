@@ -46,16 +46,19 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
     is_start = F.col("action").isin(STARTS)
     is_hard = F.col("action").isin(HARD_CLOSERS)
     is_stop = F.col("action").isin(STOPS)
-    after = (1, Window.unboundedFollowing)
+    # Windows run from the latest command back: "the next one after" is then the last
+    # seen so far, which Spark carries along instead of searching each row's rest.
+    after = (Window.unboundedPreceding, -1)
+    latest_first = [F.col("ts").desc(), F.col("id").desc()]
 
-    in_bucket = Window.partitionBy("worker_id", "_bucket").orderBy("ts", "id").rowsBetween(*after)
-    in_bucket_job = Window.partitionBy("worker_id", "_bucket", "job_id").orderBy("ts", "id").rowsBetween(*after)
+    in_bucket = Window.partitionBy("worker_id", "_bucket").orderBy(*latest_first).rowsBetween(*after)
+    in_bucket_job = Window.partitionBy("worker_id", "_bucket", "job_id").orderBy(*latest_first).rowsBetween(*after)
     local = (
         cmds.where(is_start | is_hard | is_stop)
-        .withColumn("_next_hard", F.first(F.when(is_hard, F.col("_pos")), ignorenulls=True).over(in_bucket))
+        .withColumn("_next_hard", F.last(F.when(is_hard, F.col("_pos")), ignorenulls=True).over(in_bucket))
         .withColumn(
             "_next_stop",
-            F.first(F.when(is_stop & F.col("job_id").isNotNull(), F.col("_pos")), ignorenulls=True).over(in_bucket_job),
+            F.last(F.when(is_stop & F.col("job_id").isNotNull(), F.col("_pos")), ignorenulls=True).over(in_bucket_job),
         )
         .where(is_start)
         .withColumn("_end", F.least(F.col("_next_hard"), F.col("_next_stop")))
@@ -70,7 +73,7 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
         .agg(F.min("_pos").alias("_first_hard"))
         .withColumn(
             "_later_hard",
-            F.first("_first_hard", ignorenulls=True).over(Window.partitionBy("worker_id").orderBy("_bucket").rowsBetween(*after)),
+            F.last("_first_hard", ignorenulls=True).over(Window.partitionBy("worker_id").orderBy(F.col("_bucket").desc()).rowsBetween(*after)),
         )
         .select("worker_id", "_bucket", "_later_hard")
     )
@@ -86,9 +89,9 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
             allowMissingColumns=True,
         )
     )
-    later_stop = Window.partitionBy("worker_id", "job_id").orderBy("_bucket", "_kind").rowsBetween(*after)
+    later_stop = Window.partitionBy("worker_id", "job_id").orderBy(F.col("_bucket").desc(), F.col("_kind").desc()).rowsBetween(*after)
     next_stop_day = (
-        stop_days.withColumn("_later_stop", F.first("_first_stop", ignorenulls=True).over(later_stop))
+        stop_days.withColumn("_later_stop", F.last("_first_stop", ignorenulls=True).over(later_stop))
         .where(F.col("_kind") == 1)
         .select("id", "_later_stop")
     )

@@ -65,7 +65,8 @@ def register_sql_views(spark: SparkSession, tables: dict[str, DataFrame], as_of:
     """Expose tables as temporary views plus two SQL functions for ad-hoc reports.
 
     - ``time_diff_hours(start, end)``: hours between two ISO-8601 texts, by the
-      same parsing rules as the library (NULL when either is blank or invalid);
+      same parsing rules as the library. A blank end means ``as_of``; without a
+      valid start, or with an invalid end, the difference is 0;
     - ``current_iso_time()``: the fixed report clock ``as_of`` as ISO text.
 
     Both are SQL functions (``CREATE TEMPORARY FUNCTION ... RETURN``), so they
@@ -76,7 +77,8 @@ def register_sql_views(spark: SparkSession, tables: dict[str, DataFrame], as_of:
     instant = _sql_iso_instant
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION time_diff_hours(s STRING, e STRING) RETURNS DOUBLE RETURN "
-        f"(unix_micros({instant('e')}) - unix_micros({instant('s')})) / 3600000000.0"
+        f"coalesce((CASE WHEN trim(BOTH ' \\t\\n\\r\\u000b\\f' FROM coalesce(e, '')) = '' THEN {T.epoch_micros(as_of)}L "
+        f"ELSE unix_micros({instant('e')}) END - unix_micros({instant('s')})) / 3600000000D, 0D)"
     )
     iso = T.as_utc(as_of).isoformat()
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION current_iso_time() RETURNS STRING RETURN '{iso}'")

@@ -6,18 +6,19 @@ DataFrames:
 
 1. read the previous state version: each worker's open entry, the commands
    still waiting for the watermark, and the high-water marks;
-2. commands at or behind the previous watermark were already finalised: they
+2. commands behind the previous watermark were already finalised: they
    go to the ``late`` side output (late arrivals and resent copies alike);
 3. the watermark moves to the newest command time minus the lateness; waiting
-   and new commands up to it are sessionized together with the open entries,
+   and new commands behind it are sessionized together with the open entries,
    by the same distributed operator as the batch job;
 4. closed entries are appended, and the new state is written as version
    ``batch_id``.
 
-Every write of batch ``n`` goes to folders keyed by ``n`` and overwrites
-them, and batch ``n`` only reads state version ``n - 1``. Spark replays an
+Every write of batch ``n`` goes to a folder keyed by ``n``, which appears whole
+or not at all, and batch ``n`` only reads state version ``n - 1``. Spark replays an
 unfinished batch with the same id and input after a failure or restart, so
-the replay rewrites the same rows: nothing is lost or emitted twice.
+the replay finds what is there and adds what is missing: nothing is lost or
+emitted twice.
 
 At the end of an input (a backfill, or a shutdown), :func:`drain` applies the
 commands still waiting as if the watermark had passed them.
@@ -25,6 +26,8 @@ commands still waiting as if the watermark had passed them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -59,41 +62,60 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def versions(spark: SparkSession, path: str, column: str) -> list[int]:
-    """Complete ``column=<n>`` sub-folders of ``path`` (those with a success marker), ascending."""
+    """The ``column=<n>`` sub-folders of ``path``, ascending; each is complete."""
     jvm_path, fs = _hadoop_path(spark, path)
     if not fs.exists(jvm_path):
         return []
     found = []
     for status in fs.listStatus(jvm_path):
         name = status.getPath().getName()
-        if name.startswith(f"{column}=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith(f"{column}="):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
 def write_once(df: DataFrame, path: str, column: str, value: int) -> None:
-    """Write ``df`` to ``<path>/<column>=<value>`` unless a complete copy is already there.
+    """Write ``df`` to ``<path>/<column>=<value>`` unless it is already there.
+
+    The rows are written to a hidden folder, which is then renamed: the target
+    exists only with all its rows. This needs a file system that renames folders
+    in one step, as HDFS and local disks do.
 
     Outputs of a batch are a function of its id and input, so a replayed batch
     finds its earlier complete writes and leaves them untouched: downstream
     readers never see the same rows under new file names.
     """
     target = f"{path}/{column}={value}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+    spark = df.sparkSession
+    if path_exists(spark, target):
         return
-    # Files appear only when a write job commits; an attempt that died before its
-    # commit left nothing visible here, so appending never duplicates rows.
-    df.write.mode("append").parquet(target)
+    part = f"{path}/_writing-{uuid.uuid4().hex}"
+    df.write.parquet(part)
+    source, fs = _hadoop_path(spark, part)
+    if not fs.rename(source, _hadoop_path(spark, target)[0]):
+        raise OSError(f"cannot move {part} to {target}")
 
 
 def read_version(spark: SparkSession, path: str, column: str, value: int, schema: StructType) -> DataFrame:
     """One version folder of a versioned table, or an empty frame when it does not exist."""
     target = f"{path}/{column}={value}"
-    if value < 0 or not path_exists(spark, f"{target}/_SUCCESS"):
+    if value < 0 or not path_exists(spark, target):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(target)
 
 
+def _as_starts(entries: DataFrame) -> DataFrame:
+    """Open entries as the commands that started them."""
+    return entries.select(
+        F.col("start_cmd_id").alias("id"),
+        "worker_id",
+        "job_id",
+        F.lit("start").alias("action"),
+        F.col("start_time").alias("ts"),
+        F.col("start_time").alias("received_at"),
+    )
+
+
 class TimerStream:
     """Folders of one timer stream under ``root``: entries, late commands, state and checkpoints."""
 
@@ -136,8 +158,8 @@ class TimerStream:
         batch = batch.select(*COMMAND_COLUMNS).persist()
         ts_us = F.unix_micros(F.col("ts"))
         if prev_mark is not None:
-            late = batch.where(ts_us <= prev_mark)
-            fresh = batch.where(ts_us > prev_mark)
+            late = batch.where(ts_us < prev_mark)
+            fresh = batch.where(ts_us >= prev_mark)
         else:
             late = batch.limit(0)
             fresh = batch
@@ -150,18 +172,10 @@ class TimerStream:
             watermark = prev_mark if max_us is None else max(max_us, prev_mark or max_us)
         else:
             watermark = max(max_us - self.lateness_us, prev_mark if prev_mark is not None else max_us - self.lateness_us)
-            ready = waiting.where(ts_us <= watermark)
-            pending = waiting.where(ts_us > watermark)
-
-        seeds = open_prev.select(
-            F.col("start_cmd_id").alias("id"),
-            "worker_id",
-            "job_id",
-            F.lit("start").alias("action"),
-            F.col("start_time").alias("ts"),
-            F.col("start_time").alias("received_at"),
-        )
-        entries = sessionize_timer_commands(seeds.unionByName(ready))
+            ready = waiting.where(ts_us < watermark)
+            pending = waiting.where(ts_us >= watermark)
+
+        entries = sessionize_timer_commands(_as_starts(open_prev).unionByName(ready))
         closed = entries.where(F.col("end_time").isNotNull())
         still_open = entries.where(F.col("end_time").isNull()).select(*OPEN_SCHEMA.fieldNames())
 
@@ -223,10 +237,16 @@ class TimerStream:
         return spark.read.schema(schema).parquet(self.entries).drop("batch_id")
 
     def active_timers(self, spark: SparkSession) -> DataFrame:
-        """The live table of running timers: the newest state version's open entries."""
-        return read_version(spark, self.state("open"), "version", self.last_version(spark), OPEN_SCHEMA).select(
-            "worker_id", "job_id", "start_cmd_id", "start_time"
-        )
+        """The live table of running timers, as of the newest command that has arrived.
+
+        The open entries of the newest state with the commands that still wait
+        for the watermark applied to them.
+        """
+        last = self.last_version(spark)
+        started = _as_starts(read_version(spark, self.state("open"), "version", last, OPEN_SCHEMA))
+        waiting = read_version(spark, self.state("pending"), "version", last, TIMER_COMMANDS)
+        entries = sessionize_timer_commands(started.unionByName(waiting.select(*started.columns)))
+        return entries.where(F.col("end_time").isNull()).select("worker_id", "job_id", "start_cmd_id", "start_time")
 
     def late_commands(self, spark: SparkSession) -> DataFrame:
         schema = StructType(TIMER_COMMANDS.fields + [StructField("batch_id", LongType())])
