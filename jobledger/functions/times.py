@@ -204,16 +204,24 @@ def month_key(day: Column) -> Column:
 
 
 def wall_clock_text(us: Column) -> Column:
-    """Epoch microseconds as ``yyyy-MM-dd HH:mm:ss`` wall-clock text, seconds truncated."""
+    """Epoch microseconds as ``yyyy-MM-dd HH:mm:ss`` wall-clock text, seconds truncated; NULL stays NULL."""
     days = F.floor(us / F.lit(MICROS_PER_DAY))
     second_of_day = F.floor((us - days * F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_SECOND)).cast("long")
-    return F.format_string(
+    text = F.format_string(
         "%s %02d:%02d:%02d",
         F.date_from_unix_date(days.cast("int")).cast("string"),
         (second_of_day / 3600).cast("long"),
         (second_of_day % 3600 / 60).cast("long"),
         second_of_day % 60,
     )
+    return F.when(us.isNotNull(), text)
+
+
+def iso_text(ts: Column) -> Column:
+    """A timestamp as ISO-8601 text in UTC, to the microsecond; NULL stays NULL."""
+    us = F.unix_micros(ts)
+    fraction = F.lpad(F.pmod(us, F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0")
+    return F.concat(F.translate(wall_clock_text(us), " ", "T"), F.lit("."), fraction, F.lit("Z"))
 
 
 def hms_text(us: Column) -> Column:

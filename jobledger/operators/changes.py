@@ -494,14 +494,11 @@ def entries_with_corrections(entries: DataFrame, corrected: DataFrame) -> DataFr
     Edited entries get their new times also as ISO text (``...Z``), so that
     text and typed columns agree; unedited entries keep their text as stored.
     """
-    def iso(ts: Column) -> Column:
-        return F.concat(F.regexp_replace(T.wall_clock_text(F.unix_micros(ts)), " ", "T"), F.lit("Z"))
-
     j = entries.join(corrected, "id", "inner")
     return j.withColumns(
         {
-            "start_time": F.when(F.col("edited"), iso(F.col("start_utc"))).otherwise(F.col("start_time")),
-            "end_time": F.when(F.col("edited"), iso(F.col("end_utc"))).otherwise(F.col("end_time")),
+            "start_time": F.when(F.col("edited"), T.iso_text(F.col("start_utc"))).otherwise(F.col("start_time")),
+            "end_time": F.when(F.col("edited"), T.iso_text(F.col("end_utc"))).otherwise(F.col("end_time")),
         }
     )
 
@@ -618,6 +615,29 @@ def jobs_with_activity(jobs: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def rejected_posts(all_posts: DataFrame, posts: DataFrame, jobs: DataFrame, bad_numbers: DataFrame) -> DataFrame:
+    """Posts that cannot be applied, each with its payload and the first reason that holds.
+
+    ``posts`` are the valid ones of ``all_posts``, ``jobs`` the jobs after all
+    job forms, and ``bad_numbers`` has the ``post_id`` of forms with bad numbers.
+    """
+    one_each = all_posts.dropDuplicates(["post_id"])
+    broken = one_each.where(~is_one_object(F.col("payload"))).select("post_id", F.lit("bad_payload").alias("reason"))
+    start, end = (local_wall_time(F.coalesce(field(name), F.lit(""))) for name in ("start_time", "end_time"))
+    bad_end = end.isNull() & ~T.is_blank(field("end_time"))
+    times = posts.where((F.col("kind") == "entry_edit") & (start.isNull() | bad_end)).select("post_id", F.lit("bad_time").alias("reason"))
+    known = jobs.select(F.col("id").alias("job_id"), "is_template")
+    asked = posts.where(F.col("kind").isin("invoice_number_request", "template_use")).join(known, "job_id", "left")
+    unknown = (
+        F.when((F.col("kind") == "template_use") & ~F.coalesce("is_template", F.lit(False)), F.lit("unknown_template"))
+        .when((F.col("kind") == "invoice_number_request") & F.col("is_template").isNull(), F.lit("unknown_job"))
+    )
+    asked = asked.select("post_id", unknown.alias("reason")).where("reason is not null")
+    numbers = bad_numbers.select("post_id", F.lit("bad_number").alias("reason"))
+    reasons = broken.unionByName(numbers).unionByName(times).unionByName(asked).groupBy("post_id").agg(F.min("reason").alias("reason"))
+    return one_each.join(reasons, "post_id").select("post_id", "kind", "worker_id", "received_at", "reason", "payload")
+
+
 # ---------------------------------------------------------------- clock
 
 

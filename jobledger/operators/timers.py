@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions import times as T
+from jobledger.functions.ordering import number_in_order
 
 STARTS = ["start", "resume"]
 STOPS = ["stop", "pause"]
@@ -115,6 +116,54 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
     )
 
 
+def apply_timer_starts(entries: DataFrame, starts: DataFrame) -> DataFrame:
+    """Stored entries and those opened by posted timer starts, with the ends that the starts bring.
+
+    ``starts`` has ``post_id``, ``worker_id``, ``job_id`` and ``received_at``. Each
+    start ends what its worker has running then and opens an entry, which runs
+    until the worker's next start. A start before a stored entry's own start
+    leaves it running. One row per entry: ``source`` is ``stored`` or ``post``
+    and ``source_id`` the entry's or the post's id.
+    """
+    start, end = T.parse_iso_instant(F.col("start_time")), T.parse_iso_instant(F.col("end_time"))
+    stored = entries.select(
+        F.lit("stored").alias("source"), F.col("id").alias("source_id"), "worker_id", "job_id",
+        start.alias("start_utc"), end.alias("end_utc"), T.is_blank(F.col("end_time")).alias("_open"),
+    ).withColumn("_open", F.col("_open") & F.col("start_utc").isNotNull())
+    posted = starts.where(F.col("job_id").isNotNull()).select(
+        F.lit("post").alias("source"), F.col("post_id").alias("source_id"), "worker_id", "job_id",
+        F.col("received_at").alias("start_utc"), F.lit(None).cast("timestamp").alias("end_utc"), F.lit(True).alias("_open"),
+    )
+    rows = stored.where("_open").unionByName(posted).withColumn("_day", T.utc_date(F.col("start_utc")))
+    is_post = F.col("source") == "post"
+    # The next start of the same day, or else the first one of the next day that has any.
+    back = (Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy("worker_id", "_day").orderBy(F.col("start_utc").desc(), is_post.desc(), F.col("source_id").desc())
+    days = rows.groupBy("worker_id", "_day").agg(F.min(F.when(is_post, F.col("start_utc"))).alias("_first"))
+    later = F.last("_first", ignorenulls=True).over(Window.partitionBy("worker_id").orderBy(F.col("_day").desc()).rowsBetween(*back))
+    days = days.select("worker_id", "_day", later.alias("_later"))
+    next_start = F.last(F.when(is_post, F.col("start_utc")), ignorenulls=True).over(same_day.rowsBetween(*back))
+    ended = rows.withColumn("_next", next_start).join(days, ["worker_id", "_day"])
+    ended = ended.withColumn("end_utc", F.coalesce("_next", "_later")).drop("_next", "_later", "_day")
+    both = ended.unionByName(stored.where(~F.col("_open")))
+    return both.withColumn("running", F.col("_open") & F.col("end_utc").isNull()).drop("_open")
+
+
+def entries_with_timer_starts(entries: DataFrame, applied: DataFrame) -> DataFrame:
+    """The next version of the entries: stored ones with their new ends, opened ones with new ids."""
+    ends = applied.where("source = 'stored'").select(F.col("source_id").alias("id"), F.col("end_utc").alias("_end"))
+    closed = F.when(T.is_blank(F.col("end_time")) & F.col("_end").isNotNull(), T.iso_text(F.col("_end"))).otherwise(F.col("end_time"))
+    kept = entries.join(ends, "id").withColumn("end_time", closed).select(*entries.columns)
+    opened = applied.where("source = 'post'").select(
+        "source_id", "worker_id", "job_id", T.iso_text(F.col("start_utc")).alias("start_time"), T.iso_text(F.col("end_utc")).alias("end_time"), F.lit("auto").alias("entry_type")
+    )
+    top = entries.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    bucket = ("_bucket", F.floor(F.col("source_id") / 10_000), F.col("_bucket").asc())
+    numbered = number_in_order(opened, [F.col("source_id").asc()], [bucket], name="_n").withColumn("id", F.lit(top) + F.col("_n"))
+    columns = [c for c in entries.columns if c in numbered.columns]
+    return kept.unionByName(numbered.select(*columns), allowMissingColumns=True)
+
+
 def late_command_report(commands: DataFrame, late_after_seconds: int = 300) -> DataFrame:
     """Arrival delay of timer commands per worker and UTC day of ``ts``, to size stream lateness."""
     delay_us = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("ts"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobledger.operators import billing as B
 from jobledger.operators import changes as C
-from jobledger.session import new_run_dir
+from jobledger.operators import timers as TM
+from jobledger.session import new_run_dir, stored
 from jobledger.sources.tables import read_tables
 
 
@@ -120,11 +122,22 @@ def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clock_offsets(posts)
 
 
+def apply_timer_starts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply posted timer starts to the stored entries and write their next version."""
+    entries, posts = read_tables(spark, data_dir, "time_entries", "form_posts")
+    target = out_dir or new_run_dir(spark, "apply_timer_starts")
+    applied = _write_and_read(spark, TM.apply_timer_starts(entries, C.valid_posts(posts, ["timer_start"])), f"{target}/timers")
+    TM.entries_with_timer_starts(entries, applied).write.parquet(f"{target}/time_entries")
+    return applied
+
+
 def apply_form_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every kind of form post and write the next version of each table.
 
-    Returns one row per written table: rows before and after, and the number
-    of posts rejected for it (bad numbers in job and new-job forms).
+    Job forms come first, then template uses, job activity and invoice numbers;
+    time corrections come before timer starts. Returns one row per written
+    table with its rows before and after, and for ``jobs`` the number of all
+    rejected posts; ``rejected_posts`` lists them with reason and payload.
     """
     t = dict(
         zip(
@@ -145,20 +158,31 @@ def apply_form_posts(spark: SparkSession, data_dir: str, out_dir: str | None = N
         t["job_materials"],
         ["job_id", "material"],
     )
+    materials = stored(t["job_materials"].unionByName(new_materials), "form-materials")
+    jobs_next = stored(jobs_next, "form-jobs")
+    rejected = C.rejected_posts(
+        t["form_posts"], posts, jobs_next, create_rejects.select("post_id").unionByName(update_rejects.select("post_id"))
+    )
+    uses = stored(C.instantiate_templates(jobs_next, materials, posts), "form-templates")
+    template_jobs, template_materials = C.new_template_jobs(jobs_next, materials, uses)
+    jobs_next = jobs_next.unionByName(template_jobs.select(*[c for c in template_jobs.columns if c in jobs_next.columns]), allowMissingColumns=True)
+    starts = posts.where("kind = 'timer_start'")
+    pressed = starts.select("job_id", F.lit("start").alias("action"), F.col("received_at").alias("ts"))
+    jobs_next = stored(C.jobs_with_activity(jobs_next, C.refresh_job_activity(jobs_next, pressed, posts)), "form-jobs")
+    jobs_next = B.jobs_with_invoice_numbers(jobs_next, B.assign_invoice_numbers(jobs_next, posts))
+    corrected = C.entries_with_corrections(t["time_entries"], C.correct_time_entries(t["time_entries"], posts, t["profiles"]))
+    corrected = stored(corrected.select(*t["time_entries"].columns), "form-entries")
     written = {
         "accounts": C.apply_account_changes(t["accounts"], posts),
         "jobs": jobs_next,
-        "time_entries": C.entries_with_corrections(
-            t["time_entries"], C.correct_time_entries(t["time_entries"], posts, t["profiles"])
-        ),
-        "job_materials": C.apply_material_changes(t["job_materials"].unionByName(new_materials), posts),
+        "time_entries": TM.entries_with_timer_starts(corrected, TM.apply_timer_starts(corrected, starts)),
+        "job_materials": C.apply_material_changes(materials.unionByName(template_materials), posts),
         "job_notes": C.apply_notes(t["job_notes"], posts),
         "job_images": C.apply_image_changes(t["job_images"], posts),
         "profiles": C.merge_profiles(t["profiles"], posts),
     }
     for name, df in written.items():
         df.write.parquet(f"{target}/{name}")
-    rejected = create_rejects.unionByName(update_rejects.select("post_id", "job_id", "reject_reason"))
     rejected.write.parquet(f"{target}/rejected_posts")
     # All row counts in one job: one small aggregate per table, unioned.
     counts = None

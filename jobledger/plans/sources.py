@@ -64,8 +64,7 @@ def register_sql_views(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return spark.sql(
         """
         SELECT e.job_id, j.description, count(*) AS entries,
-               sum(coalesce(time_diff_hours(e.start_time, e.end_time),
-                            time_diff_hours(e.start_time, current_iso_time()))) AS hours,
+               sum(time_diff_hours(e.start_time, e.end_time)) AS hours,
                current_iso_time() AS as_of
         FROM time_entries e JOIN jobs j ON j.id = e.job_id
         GROUP BY e.job_id, j.description
@@ -73,6 +72,18 @@ def register_sql_views(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     )
 
 
+def sql_entry_hours(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Hours and age of every time entry, computed in SQL with the two time functions."""
+    (entries,) = read_tables(spark, data_dir, "time_entries")
+    TY.register_sql_views(spark, {"time_entries": entries}, as_of)
+    return spark.sql(
+        """
+        SELECT id, time_diff_hours(start_time, end_time) AS hours, time_diff_hours(start_time, current_iso_time()) AS age_hours
+        FROM time_entries
+        """
+    )
+
+
 def scan_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     (files,) = read_tables(spark, data_dir, "attachment_files")
     return A.scan_attachments(files).select("path", "job_id", "extension", "accepted", "reject_reason")
