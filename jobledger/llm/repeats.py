@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from jobledger.llm.tables import table
 
 #: Bytes of text in a block of documents, which one task handles at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Rounds of naming pairs: the support of a later round's symbols outgrows a window.
 ROUNDS = 2
 ODD = np.uint64(0x9E3779B97F4A7C15)
