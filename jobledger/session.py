@@ -65,7 +65,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     later stages read them instead of computing them again.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
