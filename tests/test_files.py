@@ -147,7 +147,7 @@ def test_sql_functions(spark, sf_tiny):
         "SELECT time_diff_hours('2025-03-14T12:00:00+00:00', '2025-03-14T14:00:00+01:00') AS a, "
         "time_diff_hours('2025-03-14T12:00:00', 'now') AS b, current_iso_time() AS c"
     ).first()
-    assert row.a == 1.0 and row.b is None and row.c.startswith("2026-01-01T00:00:00")
+    assert row.a == 1.0 and row.b == 0.0 and row.c.startswith("2026-01-01T00:00:00")
 
 
 def test_tables_read_from_json_and_csv_copies(spark, sf_tiny, scratch):
