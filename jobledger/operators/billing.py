@@ -22,14 +22,15 @@ from jobledger.operators.jobs import jobs_with_customer
 MONEY_TYPE = "decimal(18,2)"
 
 
-def invoice_labor_lines(jobs: DataFrame, entries: DataFrame) -> DataFrame:
+def invoice_labor_lines(jobs: DataFrame, entries: DataFrame, min_seconds: int = 0) -> DataFrame:
     """Labour lines per job: by day for a job within one ISO week on at most 3 days, else by week.
 
     Entries are summed per (job, day) first; the grain decision and the weekly
-    regrouping then work on those daily sums only.
+    regrouping then work on those daily sums only. Only entries lasting more
+    than ``min_seconds`` count.
     """
     daily = (
-        closed_positive_entries(entries)
+        closed_positive_entries(entries, min_seconds)
         .withColumn("day", T.utc_date(F.col("start_utc")))
         .groupBy("job_id", "day")
         .agg(F.sum("duration_us").alias("us"))
@@ -93,10 +94,13 @@ def material_totals(materials: DataFrame) -> DataFrame:
     )
 
 
-def invoice_totals(jobs: DataFrame, entries: DataFrame, materials: DataFrame) -> DataFrame:
-    """Per job: billed minutes (each entry rounded half up), labour, materials and grand total."""
+def invoice_totals(jobs: DataFrame, entries: DataFrame, materials: DataFrame, min_seconds: int = 0) -> DataFrame:
+    """Per job: billed minutes (each entry rounded half up), labour, materials and grand total.
+
+    Only entries lasting more than ``min_seconds`` are billed.
+    """
     labour = (
-        closed_positive_entries(entries)
+        closed_positive_entries(entries, min_seconds)
         .groupBy("job_id")
         .agg(F.sum(money.half_up_minutes(F.col("duration_us"))).alias("labour_minutes"))
     )
@@ -182,12 +186,16 @@ def invoice_documents(
     entries: DataFrame,
     materials: DataFrame,
     as_of: datetime | str,
+    min_seconds: int = 0,
 ) -> DataFrame:
-    """One nested invoice per job: header, labour lines, material lines, totals and the rounding gap."""
+    """One nested invoice per job: header, labour lines, material lines, totals and the rounding gap.
+
+    ``min_seconds=108`` leaves out entries of up to 0.03 h, such as mistaken timer starts.
+    """
     headers = invoice_headers(jobs, accounts, issuer, as_of)
-    labour_lines = invoice_labor_lines(jobs, entries)
+    labour_lines = invoice_labor_lines(jobs, entries, min_seconds)
     material_lines = invoice_material_lines(materials)
-    totals = invoice_totals(jobs, entries, materials)
+    totals = invoice_totals(jobs, entries, materials, min_seconds)
     labour_docs = labour_lines.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("labour_lines"),
         F.sum("amount").cast(MONEY_TYPE).alias("lines_amount"),

@@ -54,14 +54,17 @@ def round_durations(df: DataFrame, col: str, mode: str, name: str | None = None)
     return df.withColumn(name or f"{col}_{mode}_min", ROUNDING_RULES[mode](F.col(col)))
 
 
-def closed_positive_entries(entries: DataFrame) -> DataFrame:
-    """Entries that can be billed: valid start and end, end after start. Running ones are not billed."""
+def closed_positive_entries(entries: DataFrame, min_seconds: int = 0) -> DataFrame:
+    """Entries that can be billed: valid start and end, lasting strictly more than ``min_seconds``.
+
+    Running ones are not billed.
+    """
     parsed = T.with_entry_times(entries)
     duration = F.unix_micros(F.col("end_utc")) - F.unix_micros(F.col("start_utc"))
     return (
         parsed.where(F.col("start_utc").isNotNull() & F.col("end_utc").isNotNull())
         .withColumn("duration_us", duration)
-        .where(F.col("duration_us") > 0)
+        .where(F.col("duration_us") > F.lit(min_seconds * T.MICROS_PER_SECOND))
     )
 
 

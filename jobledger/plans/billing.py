@@ -44,14 +44,16 @@ def invoice_documents(
     as_of: str = DEFAULT_AS_OF,
     issuer: int = DEFAULT_ISSUER,
     out_dir: str | None = None,
+    min_seconds: int = 0,
 ) -> DataFrame:
     """The invoice run: write one nested JSON invoice per job, then summarise what was written.
 
     The summary is read back from the written documents, so it describes
-    exactly what was stored and does not recompute the invoices.
+    exactly what was stored and does not recompute the invoices. Entries of up
+    to ``min_seconds`` are not billed.
     """
     jobs, accounts, entries, materials = read_tables(spark, data_dir, "jobs", "accounts", "time_entries", "job_materials")
-    docs = B.invoice_documents(jobs, accounts, _issuer(spark, data_dir, issuer), entries, materials, as_of)
+    docs = B.invoice_documents(jobs, accounts, _issuer(spark, data_dir, issuer), entries, materials, as_of, min_seconds)
     target = out_dir or new_run_dir(spark, "invoice_documents")
     docs.write.json(target)
     written = spark.read.schema(docs.schema).json(target)

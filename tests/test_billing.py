@@ -61,6 +61,16 @@ def test_line_rounding_differs_from_entry_rounding(spark):
     assert doc.invoice_number == "2026-0001" and doc.issuer_iban == "DE00"
 
 
+def test_short_entries_can_be_left_out(spark):
+    rows = [entry(1, 1, "2025-03-03", "09:00:00", 7), entry(2, 1, "2025-03-03", "10:00:00", 1.8), entry(3, 1, "2025-03-03", "11:00:00", 3)]
+    js, es = jobs(spark, [(1, "60")]), spark.createDataFrame(rows, ENTRY_COLS)
+    mats = spark.createDataFrame([], MAT_COLS)
+    lines = [B.invoice_labor_lines(js, es, s).first().total_us for s in (0, 108)]
+    assert lines == [708_000_000, 600_000_000]
+    totals = [B.invoice_totals(js, es, mats, s).first().labour_minutes for s in (0, 108, 180)]
+    assert totals == [10, 10, 5]
+
+
 def test_demo_data_set(spark):
     """A small demo data set: entries that end before they start, an open timer, materials."""
     now = "2025-03-14T12:00:00+00:00"
