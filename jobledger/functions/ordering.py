@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobledger.session import stored
+
 
 def number_in_order(
     df: DataFrame,
@@ -49,3 +51,20 @@ def number_in_order(
     on = [F.col(n).eqNullSafe(F.col(f"_o{i}")) for i, n in enumerate(names)]
     joined = numbered.join(offsets, on=on, how="inner")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_within")).cast("long").alias(name))
+
+
+def number_all(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` over the whole table.
+
+    The rows are split into ranges of ``order`` by a sample, so that the ranges
+    stay even whatever the values are, and written once: both the counts per
+    range and the numbers within one come from the written rows. ``order``
+    must be a total order.
+    """
+    ranged = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "numbering")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = offsets.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.withColumn("_within", within).join(offsets, "_range")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_within")).cast("long").alias(name))

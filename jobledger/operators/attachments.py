@@ -96,6 +96,40 @@ def attachment_storage_by_job(files: DataFrame) -> DataFrame:
     )
 
 
+def _job_paths(files: DataFrame) -> DataFrame:
+    """(path, place) for each ``job_<id>/...`` that a file's path ends with."""
+    parts = F.split("path", "/")
+    tails = F.transform(parts, lambda part, i: F.when((i > 0) & part.startswith("job_"), F.array_join(F.slice(parts, i + 1, F.size(parts)), "/")))
+    return files.select("path", F.explode(F.array_compact(tails)).alias("place"))
+
+
+def reconcile_attachments(images: DataFrame, files: DataFrame) -> DataFrame:
+    """Catalogue rows with the stored files they name, missing files, and files nobody catalogued.
+
+    ``status`` is ``ok``, ``missing_file`` or ``uncatalogued``. A PDF is its own
+    thumbnail unless one is stored; thumbnails themselves have no row.
+    """
+    is_thumbnail = F.col("path").contains("/thumbnails/") | F.col("path").startswith("thumbnails/")
+    originals = files.select("path").where(~is_thumbnail)
+    named = images.select(F.col("id").alias("image_id"), "job_id", "filename")
+    named = named.withColumn("place", F.concat(F.lit("job_"), F.col("job_id").cast("string"), F.lit("/"), F.col("filename")))
+    catalogued = named.join(_job_paths(originals), "place", "left").select(
+        "image_id", "path", "job_id", "filename", F.when(F.col("path").isNull(), "missing_file").otherwise("ok").alias("status")
+    )
+    others = scan_attachments(originals).where("accepted").join(_job_paths(originals).join(named, "place", "left_semi"), "path", "left_anti")
+    others = others.select(
+        F.lit(None).cast("long").alias("image_id"), "path", "job_id", file_name(F.col("path")).alias("filename"), F.lit("uncatalogued").alias("status")
+    )
+    folder = F.concat(F.lit("job_"), F.col("job_id").cast("string"), F.lit("/"))
+    rows = catalogued.unionByName(others).withColumn("_thumbnail", F.concat(folder, F.lit("thumbnails/"), F.col("filename")))
+    stored = _job_paths(files.select("path").where(is_thumbnail)).select(F.col("place").alias("_stored")).distinct()
+    own = F.lower("filename").endswith(".pdf") & F.col("_stored").isNull()
+    return rows.join(stored, rows["_thumbnail"] == stored["_stored"], "left").select(
+        "image_id", "path", "job_id", "filename", "status",
+        F.when(own, F.concat(folder, F.col("filename"))).otherwise(F.col("_thumbnail")).alias("thumbnail_path"),
+    )
+
+
 def ingest_outcome(files: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per file: accepted flag, job, catalogue name (NULL for rejects), bytes to store, reject reason."""
     scanned = scan_attachments(files)

@@ -18,6 +18,7 @@ from jobledger.functions import times as T
 from jobledger.functions.ordering import number_in_order
 from jobledger.operators.entries import closed_positive_entries
 from jobledger.operators.jobs import jobs_with_customer
+from jobledger.session import stored
 
 MONEY_TYPE = "decimal(18,2)"
 
@@ -121,6 +122,41 @@ def invoice_totals(jobs: DataFrame, entries: DataFrame, materials: DataFrame, mi
     )
 
 
+def itemised_invoices(
+    jobs: DataFrame, accounts: DataFrame, entries: DataFrame, materials: DataFrame, as_of: datetime | str, min_seconds: int = 108
+) -> DataFrame:
+    """Every entry over ``min_seconds`` and every material of each job, numbered in order, with its value.
+
+    Entries come first, by start; running ones count up to ``as_of``. Each
+    amount is rounded half up to cents once.
+    """
+    billed = T.with_durations(entries, as_of).where(F.col("duration_us") > min_seconds * T.MICROS_PER_SECOND)
+    worked = billed.select(
+        "job_id", F.lit("entry").alias("item"), F.col("id").alias("item_id"), F.col("start_utc").alias("at"), "duration_us",
+        F.lit(None).cast("double").alias("quantity"), F.lit(None).cast(MONEY_TYPE).alias("value"),
+    )
+    used = materials.select(
+        "job_id", F.lit("material").alias("item"), F.col("id").alias("item_id"), F.col("timestamp").alias("at"),
+        F.lit(None).cast("long").alias("duration_us"), F.coalesce(F.col("quantity").cast("double"), F.lit(0.0)).alias("quantity"),
+        F.round(_line_value(F.col("quantity"), F.col("price")), 2).cast(MONEY_TYPE).alias("value"),
+    )
+    rates = jobs_with_customer(jobs, accounts).select("job_id", "base_rate")
+    labour = money.cents_to_money(money.labour_cents(F.col("duration_us").cast("decimal(38,0)") * money.rate_cents(F.col("base_rate"))))
+    items = worked.unionByName(used).join(rates, "job_id").select(
+        "job_id", "item", "item_id", "at",
+        F.coalesce("quantity", T.micros_to_hours(F.col("duration_us"))).alias("quantity"), F.coalesce("value", labour).alias("amount"),
+    )
+    # Numbered per month, so that the items of a busy job spread over many tasks.
+    numbered = number_in_order(
+        stored(items, "invoice-items"),
+        [F.col("item").asc(), F.col("at").asc(), F.col("item_id").asc()],
+        [("_item", F.col("item"), F.col("_item").asc()), ("_month", F.date_trunc("month", F.col("at")), F.col("_month").asc())],
+        name="line_no",
+        partition_by=["job_id"],
+    )
+    return numbered.select("job_id", "line_no", "item", "item_id", "quantity", "amount")
+
+
 def invoice_number_for(year: int, job_id: Column) -> Column:
     """``<year>-<job id zero-padded to at least 4 digits>``; longer ids are never cut."""
     return F.format_string("%d-%04d", F.lit(year), job_id)

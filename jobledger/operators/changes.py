@@ -455,28 +455,54 @@ def apply_notes(notes: DataFrame, posts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- entries
 
 
-def correct_time_entries(entries: DataFrame, posts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Manual corrections in the editor's local wall time, converted to UTC; the last applying edit wins."""
+def time_corrections(parsed: DataFrame, posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Time edits that apply to an entry of ``parsed``, with the UTC times ``_start`` and ``_end`` that they set.
+
+    Times are typed in the editor's local wall time. Each row keeps the
+    entry's own times as ``start_utc`` and ``end_utc``.
+    """
     p = valid_posts(posts, ["entry_edit"])
     offsets = profiles.select("worker_id", F.coalesce(F.col("preferences.time_offset_minutes"), F.lit(0)).alias("_offset"))
     p = p.join(offsets, "worker_id", "left").withColumn("_offset", F.coalesce(F.col("_offset"), F.lit(0)))
-    start_txt = field("start_time")
     end_txt = field("end_time")
-    start_local = local_wall_time(start_txt)
-    end_local = local_wall_time(end_txt)
     end_blank = T.is_blank(end_txt)
     offset_us = F.col("_offset").cast("long") * T.MICROS_PER_MINUTE
     p = (
-        p.withColumn("_start", to_utc(start_local, offset_us))
-        .withColumn("_end", F.when(end_blank, F.lit(None).cast("timestamp")).otherwise(to_utc(end_local, offset_us)))
+        p.withColumn("_start", to_utc(local_wall_time(field("start_time")), offset_us))
+        .withColumn("_end", F.when(end_blank, F.lit(None).cast("timestamp")).otherwise(to_utc(local_wall_time(end_txt), offset_us)))
         .where(F.col("_start").isNotNull() & (end_blank | F.col("_end").isNotNull()))
     )
+    rows = parsed.select(F.col("id").alias("target_id"), F.col("job_id").alias("_row_job"), "start_utc", "end_utc")
+    return p.join(rows, "target_id").where(F.col("job_id") == F.col("_row_job"))
+
+
+def correction_audit_trail(entries: DataFrame, posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """What each manual time correction changed, by whom and when, numbered per entry.
+
+    ``change_seconds`` is NULL when the entry had or gets an open or invalid time.
+    """
+    edits = time_corrections(T.with_entry_times(entries), posts, profiles)
+    in_order = Window.partitionBy("target_id").orderBy("_pos")
+    before = F.lag(F.struct(F.col("_start").alias("start"), F.col("_end").alias("end"))).over(in_order)
+    stored = F.struct(F.col("start_utc").alias("start"), F.col("end_utc").alias("end"))
+    trail = edits.select(
+        "post_id", F.col("target_id").alias("entry_id"), F.col("worker_id").alias("edited_by"), F.col("received_at").alias("edited_at"),
+        F.row_number().over(in_order).cast("long").alias("edit_no"), F.coalesce(before, stored).alias("old"), "_start", "_end",
+    )
+    length = lambda start, end: F.unix_micros(end) - F.unix_micros(start)
+    change = length(F.col("_start"), F.col("_end")) - length(F.col("old.start"), F.col("old.end"))
+    return trail.select(
+        "post_id", "entry_id", "edited_by", "edited_at", "edit_no",
+        F.col("old.start").alias("old_start_utc"), F.col("old.end").alias("old_end_utc"),
+        F.col("_start").alias("new_start_utc"), F.col("_end").alias("new_end_utc"), (change / 1e6).alias("change_seconds"),
+    )
+
+
+def correct_time_entries(entries: DataFrame, posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Manual corrections in the editor's local wall time, converted to UTC; the last applying edit wins."""
     parsed = T.with_entry_times(entries).select("id", "job_id", "start_utc", "end_utc")
-    edits = (
-        p.join(parsed.select(F.col("id").alias("target_id"), F.col("job_id").alias("_row_job")), "target_id")
-        .where(F.col("job_id") == F.col("_row_job"))
-        .groupBy("target_id")
-        .agg(F.max_by(F.struct("_start", "_end"), F.col("_pos")).alias("_e"))
+    edits = time_corrections(parsed, posts, profiles).groupBy("target_id").agg(
+        F.max_by(F.struct("_start", "_end"), F.col("_pos")).alias("_e")
     )
     out = parsed.join(edits, parsed["id"] == edits["target_id"], "left")
     edited = F.col("_e").isNotNull()

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from jobledger.functions import times as T
 from jobledger.functions.graph import connected_components
-from jobledger.functions.ordering import number_in_order
+from jobledger.functions.ordering import number_all
 from jobledger.session import stored
 
 
@@ -29,16 +34,8 @@ def search_customers(accounts: DataFrame, term: str) -> DataFrame:
 
 
 def customer_directory(accounts: DataFrame) -> DataFrame:
-    """All accounts by name as stored (code-point order, case-sensitive), ties by id, with positions.
-
-    Positions are numbered per bucket of the name's first two characters, a
-    prefix of the sort order, so no single task sorts the whole table.
-    """
-    numbered = number_in_order(
-        accounts.select("id", "name"),
-        [F.col("name").asc(), F.col("id").asc()],
-        [("_prefix", F.substring(F.col("name"), 1, 2), F.col("_prefix").asc())],
-    )
+    """All accounts by name as stored (code-point order, case-sensitive), ties by id, with positions."""
+    numbered = number_all(accounts.select("id", "name"), [F.col("name").asc(), F.col("id").asc()])
     return numbered.select("position", "id", "name")
 
 
@@ -101,3 +98,72 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     components = stored(account_clusters(contact_keys(accounts)), "clusters")
     sizes = components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return components.join(sizes, "cluster_id").where(F.col("cluster_size") >= 2).select("id", "cluster_id", "cluster_size")
+
+
+#: Each account field, or group of fields, that a merged account takes from one record.
+MERGED_FIELDS = [["name"], ["email"], ["phone"], ["street", "city", "postal_code", "country"], ["payment_terms"], ["notes"]]
+
+
+def account_successors(accounts: DataFrame) -> DataFrame:
+    """(old_id, new_id) for every account: duplicates go to the smallest id of their cluster."""
+    clusters = duplicate_accounts(accounts).select(F.col("id").alias("old_id"), "cluster_id")
+    ids = accounts.select(F.col("id").alias("old_id"))
+    return ids.join(clusters, "old_id", "left").select("old_id", F.coalesce("cluster_id", "old_id").alias("new_id"))
+
+
+def merge_duplicate_accounts(accounts: DataFrame, jobs: DataFrame, successors: DataFrame) -> DataFrame:
+    """One account per customer, with how many records went into it and how many jobs it has.
+
+    A field comes from the lowest id that has it filled in, else from the
+    surviving record; the parts of an address stay together.
+    """
+
+    def first_filled(names: list[str]) -> Column:
+        filled = F.lit(False)
+        for n in names:
+            filled = filled | ~T.is_blank(F.col(n))
+        value = F.struct(*names)
+        return F.coalesce(F.min_by(value, F.when(filled, F.col("id"))), F.min_by(value, F.col("id")))
+
+    job_counts = jobs.groupBy(F.col("customer_id").alias("old_id")).agg(F.count(F.lit(1)).alias("_jobs"))
+    records = accounts.join(successors.join(job_counts, "old_id", "left"), accounts["id"] == F.col("old_id"))
+    merged = records.groupBy("new_id").agg(
+        *[first_filled(names).alias(f"_f{k}") for k, names in enumerate(MERGED_FIELDS)],
+        F.count(F.lit(1)).alias("merged_accounts"),
+        F.coalesce(F.sum("_jobs"), F.lit(0)).alias("jobs"),
+    )
+    return merged.select(F.col("new_id").alias("id"), *[f"_f{k}.*" for k in range(len(MERGED_FIELDS))], "merged_accounts", "jobs")
+
+
+def jobs_of_successors(jobs: DataFrame, successors: DataFrame) -> DataFrame:
+    """The jobs with the ids of merged customers replaced; jobs of unknown customers stay as they are."""
+    moved = jobs.join(successors.where("old_id != new_id"), jobs["customer_id"] == successors["old_id"], "left")
+    return moved.withColumn("customer_id", F.coalesce("new_id", "customer_id")).select(*jobs.columns)
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Texts in composed Unicode form (NFC)."""
+    return text.str.normalize("NFC")
+
+
+def normal_words(text: Column) -> Column:
+    """The words of a text, lower-cased and composed: runs of letters, combining marks and decimal digits."""
+    found = F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), 1)
+    return F.array_remove(F.split(composed(F.lower(F.array_join(found, " "))), " "), "")
+
+
+def search_index(
+    jobs: DataFrame, accounts: DataFrame, notes: DataFrame, materials: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """(word, source, row_id, occurrences): every word of every searched field, common ones included."""
+    sources = [
+        ("job", jobs, ["description"]),
+        ("customer", accounts, ["name", "email", "city", "country"]),
+        ("note", notes, ["note"]),
+        ("material", materials, ["material"]),
+        ("entry", entries, ["notes"]),
+    ]
+    texts = [df.select(F.lit(s).alias("source"), F.col("id").alias("row_id"), F.concat_ws("\n", *cols).alias("text")) for s, df, cols in sources]
+    found = reduce(DataFrame.unionByName, texts).select("source", "row_id", F.explode(normal_words(F.col("text"))).alias("word"))
+    return found.groupBy("word", "source", "row_id").agg(F.count(F.lit(1)).alias("occurrences"))

@@ -327,46 +327,35 @@ def localized_timesheet(entries: DataFrame, profiles: DataFrame, as_of: datetime
     )
 
 
-def overlapping_entries(entries: DataFrame, as_of: datetime | str, bucket_hours: int = 24) -> DataFrame:
+def overlapping_entries(entries: DataFrame, as_of: datetime | str) -> DataFrame:
     """Pairs of one worker's entries whose intervals share positive time.
 
-    A band join: each interval is copied into every ``bucket_hours`` time
-    bucket it touches, pairs are joined on ``(worker_id, bucket)`` with the
-    overlap test as a residual, and each pair is kept only in the first bucket
-    both intervals share, so no pair is counted twice. Buckets split a busy
-    worker's entries across many join keys instead of one.
+    Of two such entries the later one starts while the earlier one runs. So the
+    earlier one is listed under every day it touches, the later one only under
+    the day of its start, and they meet once. Entries of over 64 days use
+    wider stretches than days, and so on: none is listed more than 65 times.
     """
-    width = bucket_hours * T.MICROS_PER_HOUR
-    iv = (
+    intervals = (
         T.with_durations(entries, as_of)
         .where(F.col("duration_us") > 0)  # a positive duration implies a valid start
-        .select(
-            "id",
-            "worker_id",
-            F.unix_micros(F.col("start_utc")).alias("s"),
-            (F.unix_micros(F.col("start_utc")) + F.col("duration_us")).alias("e"),
-        )
+        .select("id", "worker_id", F.unix_micros(F.col("start_utc")).alias("s"), F.col("duration_us"))
+        .withColumn("e", F.col("s") + F.col("duration_us"))
     )
-    first_b = F.floor(F.col("s") / F.lit(width)).cast("long")
-    last_b = F.floor((F.col("e") - 1) / F.lit(width)).cast("long")
-    # Hash-partitioned once by the join key; both sides of the self-join reuse that exchange.
-    spread = iv.withColumn("bucket", F.explode(F.sequence(first_b, last_b))).repartition("worker_id", "bucket")
-    a = spread.alias("a")
-    b = spread.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.worker_id") == F.col("b.worker_id"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.id") < F.col("b.id"))
-        & (F.col("a.s") < F.col("b.e"))
-        & (F.col("b.s") < F.col("a.e")),
-        "inner",
-    )
-    overlap_start = F.greatest(F.col("a.s"), F.col("b.s"))
-    home_bucket = F.floor(overlap_start / F.lit(width)).cast("long")
-    return pairs.where(F.col("a.bucket") == home_bucket).select(
-        F.col("a.id").alias("first_id"),
-        F.col("b.id").alias("second_id"),
-        F.col("a.worker_id").alias("worker_id"),
-        (F.least(F.col("a.e"), F.col("b.e")) - overlap_start).alias("overlap_us"),
+    widths = [T.MICROS_PER_DAY * 64**k for k in range(4)]
+    stretch = lambda us, width: F.floor(us / F.lit(width)).cast("long")
+    touched, started = F.lit(None), []
+    for width in reversed(widths):
+        over = F.struct(F.lit(width).alias("width"), F.sequence(stretch(F.col("s"), width), stretch(F.col("e") - 1, width)).alias("at"))
+        touched = F.when(F.col("duration_us") <= 64 * width, over).otherwise(touched)
+        started.append(F.struct(F.lit(width).alias("width"), stretch(F.col("s"), width).alias("at")))
+    earlier = intervals.select(F.struct("s", "id", "e").alias("a"), "worker_id", touched.alias("t"))
+    earlier = earlier.select("a", "worker_id", "t.width", F.explode("t.at").alias("at"))
+    later = intervals.select(F.struct("s", "id", "e").alias("b"), "worker_id", F.inline(F.array(*started)))
+    follows = (F.col("b.s") > F.col("a.s")) | ((F.col("b.s") == F.col("a.s")) & (F.col("b.id") > F.col("a.id")))
+    pairs = earlier.join(later, ["worker_id", "width", "at"]).where(follows & (F.col("b.s") < F.col("a.e")))
+    return pairs.select(
+        F.least("a.id", "b.id").alias("first_id"),
+        F.greatest("a.id", "b.id").alias("second_id"),
+        "worker_id",
+        (F.least("a.e", "b.e") - F.col("b.s")).alias("overlap_us"),
     )

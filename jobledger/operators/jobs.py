@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobledger.functions import money
 from jobledger.functions import times as T
-from jobledger.functions.ordering import number_in_order
+from jobledger.functions.ordering import number_all
 from jobledger.operators import entries as E
 
 STATUS_ORDER = ["Active", "Pending", "Completed"]  # board order; any other status comes first
@@ -34,46 +34,40 @@ def status_rank(status: Column) -> Column:
     return rank
 
 
-def job_board(jobs: DataFrame, accounts: DataFrame, entries: DataFrame, as_of: datetime | str) -> DataFrame:
-    """The main job list: each job with customer, running timer and accumulated hours, in board order.
-
-    Order: jobs with a running timer first; unknown statuses, then Active,
-    Pending, Completed; most recently active first (never-active last); newest
-    first; then job id and entry id. A job with two running entries has two
-    rows. ``position`` numbers the rows.
-    """
+def board_rows(jobs: DataFrame, accounts: DataFrame, entries: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Jobs with customer, accumulated hours and one row per running timer, in no order."""
     board = jobs_with_customer(jobs, accounts)
     hours = E.job_hours(entries, as_of).select("job_id", F.col("hours").alias("accumulated_hours"))
     running = E.running_entries(entries).select(
         "job_id", F.col("id").alias("active_timer_id"), F.col("start_utc").alias("timer_start")
     )
-    rows = (
+    return (
         board.join(running, "job_id", "left")
         .join(hours, "job_id", "left")
         .withColumn("accumulated_hours", F.coalesce(F.col("accumulated_hours"), F.lit(0.0)))
-        .withColumn("_running", F.col("active_timer_id").isNotNull())
-        .withColumn("_status_rank", status_rank(F.col("status")))
+    )
+
+
+def job_board(jobs: DataFrame, accounts: DataFrame, entries: DataFrame, as_of: datetime | str) -> DataFrame:
+    """The main job list: each job with customer, running timer and accumulated hours, in board order.
+
+    Order: jobs with a running timer first; unknown statuses, then Active,
+    Pending, Completed; most recently active first (never-active last); newest
+    first; then job id and entry id. A job with two running entries has two
+    rows. ``position`` numbers the rows.
+    """
+    rows = board_rows(jobs, accounts, entries, as_of).select(
+        "job_id", "customer_name", "description", "status", "last_active", "creation_date", "active_timer_id", "timer_start", "accumulated_hours"
     )
     order = [
-        F.col("_running").desc(),
-        F.col("_status_rank").asc(),
+        F.col("active_timer_id").isNotNull().desc(),
+        status_rank(F.col("status")).asc(),
         F.col("last_active").desc_nulls_last(),
         F.col("creation_date").desc(),
         F.col("job_id").asc(),
         F.col("active_timer_id").asc_nulls_first(),
     ]
-    buckets = [
-        ("_b_running", F.col("_running"), F.col("_b_running").desc()),
-        ("_b_status", F.col("_status_rank"), F.col("_b_status").asc()),
-        ("_b_active_day", T.utc_date(F.col("last_active")), F.col("_b_active_day").desc_nulls_last()),
-        # Creation day splits only the never-active rows, whose next sort key it is.
-        (
-            "_b_created_day",
-            F.when(F.col("last_active").isNull(), T.utc_date(F.col("creation_date"))),
-            F.col("_b_created_day").desc(),
-        ),
-    ]
-    numbered = number_in_order(rows, order, buckets)
+    numbered = number_all(rows, order)
     return numbered.select(
         "position",
         "job_id",

@@ -54,6 +54,26 @@ def attachment_storage_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.attachment_storage_by_job(files)
 
 
+def reconcile_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the attachment catalogue with the stored files."""
+    return A.reconcile_attachments(*read_tables(spark, data_dir, "job_images", "attachment_files"))
+
+
+RECONCILE_ATTACHMENTS_SQL = """
+WITH o AS (SELECT path FROM attachment_files WHERE NOT regexp_matches(path, '(^|/)thumbnails/')),
+c AS (SELECT i.id AS image_id, o.path, i.job_id, i.filename, CASE WHEN o.path IS NULL THEN 'missing_file' ELSE 'ok' END AS status
+      FROM job_images i LEFT JOIN o ON ends_with(o.path, '/job_' || i.job_id || '/' || i.filename)),
+u AS (SELECT NULL AS image_id, path, try_cast(regexp_extract(path, '(?:^|/)job_(\\d+)/', 1) AS BIGINT) AS job_id,
+             regexp_extract(path, '([^/]*)$', 1) AS filename, 'uncatalogued' AS status
+      FROM o WHERE regexp_matches(lower(path), '\\.(jpg|jpeg|png|gif|pdf)$') AND path NOT IN (SELECT path FROM c WHERE path IS NOT NULL)),
+r AS (SELECT * FROM c UNION ALL SELECT * FROM u WHERE job_id IS NOT NULL)
+SELECT *, CASE WHEN lower(filename) LIKE '%.pdf'
+                    AND NOT EXISTS (SELECT 1 FROM attachment_files f WHERE ends_with(f.path, '/job_' || job_id || '/thumbnails/' || filename))
+               THEN 'job_' || job_id || '/' || filename ELSE 'job_' || job_id || '/thumbnails/' || filename END AS thumbnail_path
+FROM r
+"""
+
+
 ATTACHMENT_STORAGE_BY_JOB_SQL = """
 WITH f AS (SELECT length, regexp_extract(path, '([^/]*)$', 1) AS name,
                   regexp_extract(regexp_replace(path, '[^/]*$', ''), '(?:^|/)job_(\\d+)/', 1) AS jd FROM attachment_files),

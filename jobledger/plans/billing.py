@@ -60,6 +60,11 @@ def invoice_documents(
     return written.select(*B.INVOICE_DOCUMENT_SUMMARY)
 
 
+def itemised_invoices(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every billed time entry and material of each job, in order."""
+    return B.itemised_invoices(*read_tables(spark, data_dir, "jobs", "accounts", "time_entries", "job_materials"), as_of)
+
+
 def assign_invoice_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number requested invoices and write the next version of the jobs table."""
     jobs, posts = read_tables(spark, data_dir, "jobs", "form_posts")
@@ -123,6 +128,19 @@ SELECT j.id AS job_id, printf('2026-%04d', j.id) AS invoice_number,
 FROM jobs j JOIN accounts a ON a.id = j.customer_id
 """
 
+ITEMISED_INVOICES_SQL = f"""
+WITH {entries_cte()},
+b AS (SELECT j.id AS job_id, j.base_rate FROM jobs j JOIN accounts a ON a.id = j.customer_id),
+i AS (SELECT job_id, 'entry' AS item, te.id AS item_id, start_utc AS happened, duration_us / 3.6e9 AS quantity,
+             {money(cents_half_up(f"CAST(duration_us AS HUGEINT) * {rate_cents('b.base_rate')}", 3600000000))} AS amount
+      FROM te JOIN b USING (job_id) WHERE duration_us > 108000000
+      UNION ALL
+      SELECT job_id, 'material', m.id, timestamp, coalesce(CAST(quantity AS DOUBLE), 0),
+             CAST(round(coalesce(quantity, 0) * coalesce(price, 0), 2) AS DECIMAL(18,2))
+      FROM job_materials m JOIN b USING (job_id))
+SELECT job_id, row_number() OVER (PARTITION BY job_id ORDER BY item, happened, item_id) AS line_no, item, item_id, quantity, amount FROM i
+"""
+
 CUSTOMER_STATEMENTS_SQL = f"""{_CLOSED},
 bj AS (SELECT j.id AS job_id, j.customer_id, j.base_rate FROM jobs j JOIN accounts a ON a.id = j.customer_id),
 lab AS (SELECT bj.customer_id, strftime(cp.start_date, '%Y-%m') AS month,

@@ -88,6 +88,11 @@ def correct_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None
     return corrected
 
 
+def correction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per manual time correction, with the times before and after it."""
+    return C.correction_audit_trail(*read_tables(spark, data_dir, "time_entries", "form_posts", "profiles"))
+
+
 def apply_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     notes, posts = read_tables(spark, data_dir, "job_notes", "form_posts")
     target = out_dir or new_run_dir(spark, "apply_notes")

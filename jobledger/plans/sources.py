@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobledger.operators import attachments as A
 from jobledger.plans import DEFAULT_AS_OF
@@ -57,6 +60,25 @@ def snapshot_tables(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     return spark.createDataFrame(rows, "table string, label string, rows long")
 
 
+def restore_snapshot(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Restore a backup into a new place and compare every table with the current one, row by row.
+
+    ``snapshot_dir`` holds the labelled backups; without it, one is made first.
+    """
+    target = out_dir or new_run_dir(spark, "restore_snapshot")
+    if snapshot_dir is None:
+        snapshot_dir = f"{target}/snapshots"
+        snapshot_tables(spark, data_dir, as_of, snapshot_dir)
+    checks = []
+    for name in TABLES:
+        spark.read.parquet(f"{snapshot_dir}/{TY.snapshot_label(as_of)}/{name}").write.parquet(f"{target}/{name}")
+        restored = spark.read.parquet(f"{target}/{name}")
+        checks.append(TY.compared_rows(load_table(spark, data_dir, name), restored).select(F.lit(name).alias("table"), "*"))
+    return reduce(DataFrame.unionByName, checks)
+
+
 def register_sql_views(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Register the tables and the two time functions, then run the job-hours report in SQL."""
     names = ("jobs", "time_entries", "accounts", "job_materials", "job_notes", "job_images")

@@ -61,6 +61,28 @@ def snapshot_label(as_of: datetime | str) -> str:
     return T.as_utc(as_of).strftime("%Y%m%d_%H%M%S")
 
 
+def compared_rows(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """One row: how many rows ``found`` has, and how many it lacks or has beyond ``expected``.
+
+    Whole rows are compared and repeated ones count as often as they occur.
+    Binary columns are compared by length and SHA-256, so that no file content is shuffled.
+    """
+
+    def keyed(df: DataFrame, side: int) -> DataFrame:
+        short = lambda f: F.when(F.col(f.name).isNotNull(), F.struct(F.length(f.name).alias("length"), F.sha2(f.name, 256).alias("digest")))
+        columns = [short(f).alias(f.name) if f.dataType.typeName() == "binary" else F.col(f.name) for f in expected.schema]
+        return df.select(F.struct(*columns).alias("row"), F.lit(side).alias("side"))
+
+    both = keyed(expected, 0).unionByName(keyed(found, 1)).groupBy("row")
+    surplus = both.agg(F.sum("side").alias("found"), F.sum(2 * F.col("side") - 1).alias("surplus"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    return surplus.agg(
+        total(F.col("found")).alias("rows_restored"),
+        total(F.greatest(-F.col("surplus"), F.lit(0))).alias("missing_rows"),
+        total(F.greatest("surplus", F.lit(0))).alias("extra_rows"),
+    ).withColumn("verified", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
+
+
 def register_sql_views(spark: SparkSession, tables: dict[str, DataFrame], as_of: datetime | str) -> None:
     """Expose tables as temporary views plus two SQL functions for ad-hoc reports.
 

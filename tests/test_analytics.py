@@ -115,3 +115,11 @@ def test_numbering_matches_row_number(spark):
     whole = number_in_order(df, order, [("_ba", F.col("a"), F.col("_ba").desc())], name="pos")
     want_whole = df.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
     assert sorted(whole.collect()) == sorted(want_whole.collect())
+
+
+def test_overlaps_of_very_long_entries(spark):
+    times = [("2000-01-01", "9990-01-01"), ("2024-01-01", "2024-09-01"), ("2024-08-31T12:00", "2024-09-02"), ("2024-09-01", "2024-09-01T01:00")]
+    rows = [(i, 1, a, b) for i, (a, b) in enumerate(times)] + [(9, 2, *times[0]), (10, 1, *times[3])]
+    entries = spark.createDataFrame(rows, "id long, worker_id long, start_time string, end_time string")
+    pairs = {(r.first_id, r.second_id) for r in E.overlapping_entries(entries, "2026-01-01T00:00:00Z").collect()}
+    assert pairs == {(0, 1), (0, 2), (0, 3), (0, 10), (1, 2), (2, 3), (2, 10), (3, 10)}

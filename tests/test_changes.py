@@ -12,7 +12,8 @@ import duckdb
 import pytest
 
 from jobledger.operators import changes as C
-from jobledger.sources.tables import load_table
+from jobledger.operators.entries import normalize_entry_times
+from jobledger.sources.tables import load_table, read_tables
 
 WS = " \t\n\x0b\x0c\r"
 
@@ -365,3 +366,18 @@ def test_delete_then_insert_again_starts_a_new_row(spark):
     )
     got = {r.id: (r.name, r.email, r.phone, r.city) for r in C.apply_account_changes(accounts, df).collect()}
     assert got == {1: ("Ann again", None, "123", "Rome")}
+
+
+def test_audit_trail_lists_every_correction(spark, folder):
+    entries, posts, profiles = read_tables(spark, folder, "time_entries", "form_posts", "profiles")
+    trail = C.correction_audit_trail(entries, posts, profiles).orderBy("entry_id", "edit_no").collect()
+    corrected = {r.id: r for r in C.correct_time_entries(entries, posts, profiles).collect()}
+    stored = {r.id: r for r in normalize_entry_times(entries).collect()}
+    before = None
+    for r in trail:
+        first = before is None or before.entry_id != r.entry_id
+        old = (stored[r.entry_id].start_utc, stored[r.entry_id].end_utc) if first else (before.new_start_utc, before.new_end_utc)
+        assert (r.old_start_utc, r.old_end_utc, r.edit_no) == (*old, 1 if first else before.edit_no + 1)
+        before = r
+    last = {r.entry_id: (r.new_start_utc, r.new_end_utc) for r in trail}
+    assert last == {i: (r.start_utc, r.end_utc) for i, r in corrected.items() if r.edited}

@@ -17,6 +17,7 @@ from jobledger.plans import sources as PS
 from jobledger.session import local_path
 from jobledger.sources.files import read_upload_folder
 from jobledger.sources.tables import load_table
+from jobledger.sources.typed import compared_rows
 from tests.oracle import spark_rows
 
 FILE_COLS = "path string, modification_time timestamp, length long, content binary"
@@ -173,3 +174,34 @@ def test_week_reports_from_typed_tables_prune_months(spark, sf_small, scratch):
     assert "GreaterThanOrEqual(start_utc" in plan
     for job in (PR.week_breakdown, PR.weekly_summary, PR.monthly_summary, PR.daily_job_hours, PR.customer_revenue_ranking):
         assert spark_rows(job(spark, sf_small)) == spark_rows(job(spark, sf_small, typed_dir=scratch))
+
+
+def test_restored_tables_are_compared_row_by_row(spark, odd_dir, scratch):
+    report = {r.table: r for r in PS.restore_snapshot(spark, odd_dir, out_dir=f"{scratch}/restore").collect()}
+    assert len(report) == 12 and all(r.verified for r in report.values())
+    assert report["jobs"].rows_restored == spark.read.parquet(f"{odd_dir}/jobs.parquet").count()
+
+
+def test_lost_repeated_and_altered_rows_are_found(spark):
+    schema = "id long, data binary, tags array<string>"
+    expected = spark.createDataFrame([(1, b"a", ["x"]), (1, b"a", ["x"]), (2, None, None), (3, b"c", [])], schema)
+    found = spark.createDataFrame([(1, b"a", ["x"]), (2, None, None), (3, b"d", [])], schema)
+    assert tuple(compared_rows(expected, found).first()) == (3, 2, 1, False)
+    assert tuple(compared_rows(expected, expected).first()) == (4, 0, 0, True)
+    assert tuple(compared_rows(expected.limit(0), expected.limit(0)).first()) == (0, 0, 0, True)
+
+
+def test_catalogue_and_files_are_reconciled(spark):
+    images = spark.createDataFrame(
+        [(1, 7, "a.jpg"), (2, 7, "doc.pdf"), (3, 7, "gone.PDF"), (4, 8, "doc.pdf")], "id long, job_id long, filename string"
+    )
+    paths = ["/u/job_7/a.jpg", "/v/job_7/a.jpg", "/u/job_7/doc.pdf", "/u/job_7/thumbnails/doc.pdf", "/u/job_8/new.png", "/u/x.png"]
+    rows = A.reconcile_attachments(images, spark.createDataFrame([(p,) for p in paths], "path string")).collect()
+    assert {(r.image_id, r.path, r.status, r.thumbnail_path) for r in rows} == {
+        (1, "/u/job_7/a.jpg", "ok", "job_7/thumbnails/a.jpg"),
+        (1, "/v/job_7/a.jpg", "ok", "job_7/thumbnails/a.jpg"),
+        (2, "/u/job_7/doc.pdf", "ok", "job_7/thumbnails/doc.pdf"),
+        (3, None, "missing_file", "job_7/gone.PDF"),
+        (4, None, "missing_file", "job_8/doc.pdf"),
+        (None, "/u/job_8/new.png", "uncatalogued", "job_8/thumbnails/new.png"),
+    }

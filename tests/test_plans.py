@@ -76,7 +76,7 @@ def test_only_file_writers_use_python(spark, sf_tiny, scratch):
 
 @pytest.mark.parametrize(
     "mod_name,fn",
-    [("jobs", "job_board"), ("entries", "job_hours"), ("reports", "weekly_summary"), ("billing", "invoice_totals")],
+    [("entries", "job_hours"), ("reports", "weekly_summary"), ("billing", "invoice_totals")],
 )
 def test_entries_are_pre_aggregated_before_shuffles(spark, sf_tiny, mod_name, fn):
     """Map-side partial sums: a hot job sends one partial row per task, not all its entries."""
@@ -85,6 +85,14 @@ def test_entries_are_pre_aggregated_before_shuffles(spark, sf_tiny, mod_name, fn
     assert "partial_sum" in text
 
 
+def test_board_joins_pre_aggregated_hours(spark, sf_tiny):
+    from jobledger.operators.jobs import board_rows
+    from jobledger.sources.tables import read_tables
+
+    rows = board_rows(*read_tables(spark, sf_tiny, "jobs", "accounts", "time_entries"), "2026-01-01T00:00:00Z")
+    assert "partial_sum" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sessionizing_shuffles_commands_once(spark, sf_tiny):
     from jobledger.operators.timers import sessionize_timer_commands
     from jobledger.sources.tables import load_table
