@@ -13,11 +13,15 @@ sketch, so no group's labels are ever held in memory together.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobledger.functions import times as T
+from jobledger.functions.ordering import number_all
 from jobledger.operators.entries import closed_positive_entries
+from jobledger.session import stored
 
 MIN_GROUP = 5  # completed jobs a group needs before its own median is trusted
 
@@ -93,3 +97,62 @@ def training_error(jobs: DataFrame, entries: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("predicted_hours") - F.col("label"))).alias("model_mae"),
         F.avg(F.abs(F.lit(overall) - F.col("label"))).alias("median_mae"),
     )
+
+
+def surveyed_features(jobs: DataFrame, surveys: DataFrame) -> DataFrame:
+    """(job_id, features): what the latest survey that states it says of each job's size and site.
+
+    Texts and difficulties are hashed into a vector of fixed length, so new
+    kinds of work need no list. A job without a survey has features of its own.
+    """
+    tidy = lambda name: F.lower(F.trim(F.col(name)))
+    said = surveys.select(
+        "job_id", F.struct("surveyed_at", "id").alias("_at"), F.when(F.col("area_m2") > 0, F.log("area_m2")).alias("log_area"),
+        tidy("work_type").alias("work_type"), tidy("access").alias("access"), F.col("difficulty").cast("string").alias("difficulty"),
+    )
+    names = ["log_area", "work_type", "access", "difficulty"]
+    latest = said.groupBy("job_id").agg(*[F.max_by(n, F.when(F.col(n).isNotNull(), F.col("_at"))).alias(n) for n in names])
+    rows = jobs.select(F.col("id").alias("job_id")).join(latest, "job_id", "left")
+    rows = rows.withColumn("has_area", F.col("log_area").isNotNull().cast("string"))
+    rows = rows.fillna("unknown", ["work_type", "access", "difficulty"])
+    hasher = FeatureHasher(numFeatures=512, inputCols=[*names, "has_area"], outputCol="features")
+    return hasher.transform(rows).select("job_id", "features")
+
+
+def exact_median(values: DataFrame, column: str) -> float | None:
+    """The median of a column, found by position, so that no task holds all values."""
+    ranked = number_all(values.select(column), [F.col(column).asc()])
+    n = values.count()
+    return ranked.where(F.col("position").isin((n + 1) // 2, n // 2 + 1)).agg(F.avg(column)).first()[0]
+
+
+def forecast_held_out(jobs: DataFrame, entries: DataFrame, surveys: DataFrame, held_from: str) -> DataFrame:
+    """Forecast and actual hours of the completed jobs created at or after ``held_from``.
+
+    Learns from the completed jobs before. Size, kind of work and site each
+    multiply the hours, so the model is linear in their logarithm.
+    ``baseline_hours`` is the median of the training jobs; without any, it is
+    NULL and the forecast 0.
+    """
+    done = jobs.where("status = 'Completed'").select("id", "creation_date")
+    labelled = done.join(job_labels(entries), done["id"] == F.col("job_id")).drop("job_id").where("label > 0")
+    features = surveyed_features(done, surveys)
+    rows = stored(labelled.join(features, labelled["id"] == features["job_id"]).drop("id"), "forecast-jobs")
+    is_held = F.col("creation_date") >= T.instant_literal(held_from)
+    held, training = rows.where(is_held), rows.where(~is_held).withColumn("log_hours", F.log("label"))
+    baseline = exact_median(training, "label")
+    if baseline is None:
+        predicted = held.withColumn("predicted", F.lit(0.0))
+    else:
+        model = LinearRegression(labelCol="log_hours", predictionCol="log_predicted", regParam=0.001, solver="normal").fit(training)
+        predicted = model.transform(held).withColumn("predicted", F.exp("log_predicted"))
+    return predicted.select(
+        "job_id", F.col("label").alias("actual_hours"), F.col("predicted").alias("predicted_hours"),
+        F.lit(baseline).cast("double").alias("baseline_hours"),
+    )
+
+
+def forecast_errors(forecast: DataFrame) -> DataFrame:
+    """Mean absolute error, in hours, of the forecast and of always taking the median."""
+    error = lambda name: F.avg(F.abs(F.col(name) - F.col("actual_hours")))
+    return forecast.agg(error("predicted_hours").alias("forecast_error"), error("baseline_hours").alias("median_error"))

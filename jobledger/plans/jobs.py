@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobledger.operators import forecast as FC
 from jobledger.operators import jobs as J
 from jobledger.plans import DEFAULT_AS_OF
 from jobledger.plans.entry_sql import entries_cte
+from jobledger.session import new_run_dir
 from jobledger.sources.tables import load_table, read_tables
 
 
@@ -143,6 +145,16 @@ WHERE r.rank <= 20
 
 def job_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast hours for Active and Pending jobs from completed jobs' recorded hours."""
-    from jobledger.operators.forecast import job_hours_forecast as forecast
-
-    return forecast(*read_tables(spark, data_dir, "jobs", "time_entries"))
+    return FC.job_hours_forecast(*read_tables(spark, data_dir, "jobs", "time_entries"))
+
+
+def job_hours_forecast_holdout(
+    spark: SparkSession, data_dir: str, held_from: str = "2025-01-01T00:00:00Z", out_dir: str | None = None
+) -> DataFrame:
+    """Forecast completed jobs that the model never learned from; write the forecasts and their mean errors."""
+    target = out_dir or new_run_dir(spark, "job_hours_forecast_holdout")
+    tables = read_tables(spark, data_dir, "jobs", "time_entries", "job_surveys")
+    FC.forecast_held_out(*tables, held_from).write.parquet(f"{target}/forecast")
+    forecast = spark.read.parquet(f"{target}/forecast")
+    FC.forecast_errors(forecast).write.parquet(f"{target}/errors")
+    return forecast

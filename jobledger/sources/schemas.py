@@ -156,6 +156,16 @@ PROFILES = _struct(
     ("last_modified", TimestampType()),
 )
 
+JOB_SURVEYS = _struct(
+    ("id", LongType()),
+    ("job_id", LongType()),
+    ("surveyed_at", TimestampType()),
+    ("work_type", StringType()),
+    ("area_m2", DoubleType()),
+    ("difficulty", IntegerType()),
+    ("access", StringType()),
+)
+
 FORM_POSTS = _struct(
     ("post_id", LongType()),
     ("received_at", TimestampType()),
@@ -166,6 +176,7 @@ FORM_POSTS = _struct(
     ("payload", StringType()),
 )
 
+#: The records that are loaded, backed up and restored together.
 TABLES: dict[str, StructType] = {
     "accounts": ACCOUNTS,
     "jobs": JOBS,
@@ -180,3 +191,6 @@ TABLES: dict[str, StructType] = {
     "profiles": PROFILES,
     "form_posts": FORM_POSTS,
 }
+
+#: Every table that can be read.
+READABLE = TABLES | {"job_surveys": JOB_SURVEYS}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobledger.sources.schemas import TABLES
+from jobledger.sources.schemas import READABLE, TABLES
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -19,7 +19,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     with ``fmt="csv"`` or ``fmt="json"``. The schema is always given, so the
     reader never samples the data to guess types.
     """
-    schema = TABLES[name]
+    schema = READABLE[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')

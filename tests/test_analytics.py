@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from jobledger.functions.ordering import number_in_order
 from jobledger.operators import customers as CU
 from jobledger.operators import entries as E
-from jobledger.operators.forecast import training_error
+from jobledger.operators.forecast import forecast_held_out, job_labels, training_error
+from jobledger.plans import jobs as PJ
 from jobledger.plans.entry_sql import entries_cte
-from jobledger.sources.tables import load_table
+from jobledger.sources.tables import load_table, read_tables
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -123,3 +124,14 @@ def test_overlaps_of_very_long_entries(spark):
     entries = spark.createDataFrame(rows, "id long, worker_id long, start_time string, end_time string")
     pairs = {(r.first_id, r.second_id) for r in E.overlapping_entries(entries, "2026-01-01T00:00:00Z").collect()}
     assert pairs == {(0, 1), (0, 2), (0, 3), (0, 10), (1, 2), (2, 3), (2, 10), (3, 10)}
+
+
+def test_held_out_jobs_are_forecast_well(spark, sf_small, scratch):
+    rows = PJ.job_hours_forecast_holdout(spark, sf_small, out_dir=f"{scratch}/out").collect()
+    jobs, entries, surveys = read_tables(spark, sf_small, "jobs", "time_entries", "job_surveys")
+    errors = spark.read.parquet(f"{scratch}/out/errors").first()
+    assert len(rows) > 100 and errors.forecast_error <= 0.8 * errors.median_error
+    labels = job_labels(entries).join(jobs.where("status = 'Completed' and creation_date < '2025-01-01'"), F.col("job_id") == F.col("id"))
+    assert {round(r.baseline_hours, 6) for r in rows} == {round(labels.agg(F.median("label")).first()[0], 6)}
+    nobody = forecast_held_out(jobs, entries, surveys, "1990-01-01T00:00:00Z").first()
+    assert (nobody.predicted_hours, nobody.baseline_hours) == (0.0, None)
