@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions import money
@@ -23,29 +23,31 @@ from jobledger.session import stored
 MONEY_TYPE = "decimal(18,2)"
 
 
+def daily_labour(entries: DataFrame, min_seconds: int = 0) -> DataFrame:
+    """(job_id, day, us, rounded_minutes) of billed entries: exact time, and minutes with each entry rounded half up."""
+    closed = closed_positive_entries(entries, min_seconds).withColumn("day", T.utc_date(F.col("start_utc")))
+    return closed.groupBy("job_id", "day").agg(
+        F.sum("duration_us").alias("us"), F.sum(money.half_up_minutes(F.col("duration_us"))).alias("rounded_minutes")
+    )
+
+
 def invoice_labor_lines(jobs: DataFrame, entries: DataFrame, min_seconds: int = 0) -> DataFrame:
     """Labour lines per job: by day for a job within one ISO week on at most 3 days, else by week.
 
-    Entries are summed per (job, day) first; the grain decision and the weekly
-    regrouping then work on those daily sums only. Only entries lasting more
-    than ``min_seconds`` count.
+    Only entries lasting more than ``min_seconds`` count.
     """
-    daily = (
-        closed_positive_entries(entries, min_seconds)
-        .withColumn("day", T.utc_date(F.col("start_utc")))
-        .groupBy("job_id", "day")
-        .agg(F.sum("duration_us").alias("us"))
-        .withColumn("week_key", T.week_key(F.col("day")))
-    )
-    grain = daily.groupBy("job_id").agg(
-        F.when((F.count(F.lit(1)) <= 3) & (F.min("week_key") == F.max("week_key")), F.lit("day"))
-        .otherwise(F.lit("week"))
-        .alias("grain")
-    )
+    return labor_lines(jobs, daily_labour(entries, min_seconds))
+
+
+def labor_lines(jobs: DataFrame, daily: DataFrame) -> DataFrame:
+    """Labour lines from the daily sums; a job's days are few, so its grain is decided in a window over them."""
+    job_days = Window.partitionBy("job_id")
+    daily = daily.withColumn("week_key", T.week_key(F.col("day")))
+    one_week = F.min("week_key").over(job_days) == F.max("week_key").over(job_days)
+    daily = daily.withColumn("grain", F.when((F.count(F.lit(1)).over(job_days) <= 3) & one_week, "day").otherwise("week"))
     existing = jobs.select(F.col("id").alias("job_id"), "base_rate")
     lines = (
-        daily.join(grain, "job_id")
-        .join(existing, "job_id", "inner")
+        daily.join(existing, "job_id", "inner")
         .withColumn("line_key", F.when(F.col("grain") == "day", F.col("day").cast("string")).otherwise(F.col("week_key")))
         .withColumn("label", F.when(F.col("grain") == "day", T.day_label(F.col("day"))).otherwise(T.week_label(F.col("day"))))
         .groupBy("job_id", "grain", "line_key", "label", "base_rate")
@@ -83,6 +85,7 @@ def invoice_material_lines(materials: DataFrame) -> DataFrame:
         "job_id",
         "line_no",
         "material",
+        "quantity",
         F.round(F.col("_value"), 2).cast(MONEY_TYPE).alias("line_total"),
         F.round(F.col("_total"), 2).cast(MONEY_TYPE).alias("job_material_total"),
     )
@@ -100,11 +103,12 @@ def invoice_totals(jobs: DataFrame, entries: DataFrame, materials: DataFrame, mi
 
     Only entries lasting more than ``min_seconds`` are billed.
     """
-    labour = (
-        closed_positive_entries(entries, min_seconds)
-        .groupBy("job_id")
-        .agg(F.sum(money.half_up_minutes(F.col("duration_us"))).alias("labour_minutes"))
-    )
+    return totals(jobs, daily_labour(entries, min_seconds), materials)
+
+
+def totals(jobs: DataFrame, daily: DataFrame, materials: DataFrame) -> DataFrame:
+    """Invoice totals from the daily sums."""
+    labour = daily.groupBy("job_id").agg(F.sum("rounded_minutes").alias("labour_minutes"))
     out = (
         jobs.select(F.col("id").alias("job_id"), "base_rate")
         .join(labour, "job_id", "left")
@@ -229,9 +233,9 @@ def invoice_documents(
     ``min_seconds=108`` leaves out entries of up to 0.03 h, such as mistaken timer starts.
     """
     headers = invoice_headers(jobs, accounts, issuer, as_of)
-    labour_lines = invoice_labor_lines(jobs, entries, min_seconds)
+    daily = stored(daily_labour(entries, min_seconds), "daily-labour")
+    labour_lines = labor_lines(jobs, daily)
     material_lines = invoice_material_lines(materials)
-    totals = invoice_totals(jobs, entries, materials, min_seconds)
     labour_docs = labour_lines.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("labour_lines"),
         F.sum("amount").cast(MONEY_TYPE).alias("lines_amount"),
@@ -241,12 +245,12 @@ def invoice_documents(
     )
     material_docs = material_lines.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("material_lines"),
-        F.sort_array(F.collect_list(F.struct("line_no", "id", "material", "line_total"))).alias("material_line_items"),
+        F.sort_array(F.collect_list(F.struct("line_no", "id", "material", "quantity", "line_total"))).alias("material_line_items"),
     )
     docs = (
         headers.join(labour_docs, "job_id", "left")
         .join(material_docs, "job_id", "left")
-        .join(totals, "job_id", "left")
+        .join(totals(jobs, daily, materials), "job_id", "left")
         .withColumn("labour_lines", F.coalesce(F.col("labour_lines"), F.lit(0)).cast("long"))
         .withColumn("material_lines", F.coalesce(F.col("material_lines"), F.lit(0)).cast("long"))
         .withColumn("lines_amount", F.coalesce(F.col("lines_amount"), F.lit(0).cast(MONEY_TYPE)))
@@ -267,6 +271,33 @@ INVOICE_DOCUMENT_SUMMARY = [
 ]
 
 
+INVOICE_HEADER = [
+    "invoice_number", "invoice_date", "customer_name", "street", "city", "postal_code", "country", "issuer_name", "issuer_iban",
+]
+
+
+def invoice_parts(docs: DataFrame) -> DataFrame:
+    """The parts of invoice documents as rows: header fields, labour lines, material lines and totals.
+
+    ``position`` numbers the parts of a section from 1; labour has its time as ``H:MM``.
+    """
+
+    def part(section: str, position: Column, label: Column, content: Column, amount: Column) -> Column:
+        return F.struct(
+            F.lit(section).alias("section"), position.cast("long").alias("position"), label.alias("label"),
+            content.cast("string").alias("content"), amount.cast(MONEY_TYPE).alias("amount"),
+        )
+
+    none = F.lit(None)
+    clock = lambda minutes: F.format_string("%d:%02d", F.floor(minutes / 60), minutes % 60)
+    header = F.array(*[part("header", F.lit(k), F.lit(c), F.col(c), none) for k, c in enumerate(INVOICE_HEADER, 1)])
+    labour = F.transform("labour_line_items", lambda x, i: part("labour", i + 1, x["label"], clock(x["minutes"]), x["amount"]))
+    material = F.transform("material_line_items", lambda x: part("material", x["line_no"], x["material"], x["quantity"], x["line_total"]))
+    sums = F.array(*[part("total", F.lit(k), F.lit(c), none, F.col(c)) for k, c in enumerate(["labour", "materials", "grand_total"], 1)])
+    sections = F.array_compact(F.array(header, labour, material, sums))
+    return docs.select("job_id", F.inline(F.flatten(sections)))
+
+
 def assign_invoice_numbers(jobs: DataFrame, posts: DataFrame) -> DataFrame:
     """Stored invoice numbers on request: keep existing ones, else continue the year's count.
 

@@ -24,7 +24,7 @@ def invoice_labor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_material_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.invoice_material_lines(*read_tables(spark, data_dir, "job_materials"))
+    return B.invoice_material_lines(*read_tables(spark, data_dir, "job_materials")).drop("quantity")
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,20 @@ def invoice_headers(
     return B.invoice_headers(jobs, accounts, _issuer(spark, data_dir, issuer), as_of)
 
 
+def written_invoices(
+    spark: SparkSession, data_dir: str, as_of: str, issuer: int, out_dir: str | None, min_seconds: int
+) -> DataFrame:
+    """Write one nested JSON invoice per job and read the written documents back.
+
+    Each run writes all invoices to a folder of its own, which takes the place of the last run's.
+    """
+    jobs, accounts, entries, materials = read_tables(spark, data_dir, "jobs", "accounts", "time_entries", "job_materials")
+    docs = B.invoice_documents(jobs, accounts, _issuer(spark, data_dir, issuer), entries, materials, as_of, min_seconds)
+    target = out_dir or new_run_dir(spark, "invoice_documents")
+    docs.write.json(target)
+    return spark.read.schema(docs.schema).json(target)
+
+
 def invoice_documents(
     spark: SparkSession,
     data_dir: str,
@@ -46,18 +60,18 @@ def invoice_documents(
     out_dir: str | None = None,
     min_seconds: int = 0,
 ) -> DataFrame:
-    """The invoice run: write one nested JSON invoice per job, then summarise what was written.
+    """The invoice run: write the invoices, then summarise what was written.
 
-    The summary is read back from the written documents, so it describes
-    exactly what was stored and does not recompute the invoices. Entries of up
-    to ``min_seconds`` are not billed.
+    Entries of up to ``min_seconds`` are not billed.
     """
-    jobs, accounts, entries, materials = read_tables(spark, data_dir, "jobs", "accounts", "time_entries", "job_materials")
-    docs = B.invoice_documents(jobs, accounts, _issuer(spark, data_dir, issuer), entries, materials, as_of, min_seconds)
-    target = out_dir or new_run_dir(spark, "invoice_documents")
-    docs.write.json(target)
-    written = spark.read.schema(docs.schema).json(target)
-    return written.select(*B.INVOICE_DOCUMENT_SUMMARY)
+    return written_invoices(spark, data_dir, as_of, issuer, out_dir, min_seconds).select(*B.INVOICE_DOCUMENT_SUMMARY)
+
+
+def invoice_document_files(
+    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, issuer: int = DEFAULT_ISSUER, out_dir: str | None = None
+) -> DataFrame:
+    """The invoice run, with every part of the written invoices as a row."""
+    return B.invoice_parts(written_invoices(spark, data_dir, as_of, issuer, out_dir, 0))
 
 
 def itemised_invoices(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -187,3 +201,19 @@ SELECT j.id AS job_id, printf('2026-%04d', j.id) AS invoice_number, coalesce(ll.
 FROM jobs j JOIN accounts a ON a.id = j.customer_id
 LEFT JOIN ll ON ll.job_id = j.id LEFT JOIN ml ON ml.job_id = j.id LEFT JOIN tot ON tot.job_id = j.id
 """
+
+INVOICE_DOCUMENT_FILES_SQL = f"""
+WITH head AS ({INVOICE_HEADERS_SQL}), lines AS ({INVOICE_LABOR_LINES_SQL}), used AS ({INVOICE_MATERIAL_LINES_SQL}), tot AS ({INVOICE_TOTALS_SQL}),
+parts AS (
+  SELECT job_id, 'header' AS section, unnest(range(1, 10)) AS position,
+         unnest(['invoice_number', 'invoice_date', 'customer_name', 'street', 'city', 'postal_code', 'country', 'issuer_name', 'issuer_iban']) AS label,
+         unnest([invoice_number, CAST(invoice_date AS VARCHAR), customer_name, street, city, postal_code, country, issuer_name, issuer_iban]) AS content,
+         NULL AS amount FROM head
+  UNION ALL
+  SELECT job_id, 'labour', row_number() OVER (PARTITION BY job_id ORDER BY line_key), label, printf('%d:%02d', minutes // 60, minutes % 60), amount FROM lines
+  UNION ALL
+  SELECT u.job_id, 'material', line_no, u.material, CAST(m.quantity AS VARCHAR), line_total FROM used u JOIN job_materials m USING (id)
+  UNION ALL
+  SELECT job_id, 'total', unnest([1, 2, 3]), unnest(['labour', 'materials', 'grand_total']), NULL, unnest([labour, materials, grand_total]) FROM tot)
+SELECT job_id, section, position, label, content, amount FROM parts WHERE job_id IN (SELECT job_id FROM head)
+"""
