@@ -8,14 +8,16 @@ per job from the child side and a hot job never multiplies join output.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobledger.functions import money
 from jobledger.functions import times as T
-from jobledger.functions.ordering import number_all
+from jobledger.functions.ordering import number_all, number_in_order
 from jobledger.operators import entries as E
+from jobledger.session import stored
 
 STATUS_ORDER = ["Active", "Pending", "Completed"]  # board order; any other status comes first
 
@@ -175,61 +177,44 @@ def job_dossiers(
     notes: DataFrame,
     images: DataFrame,
     as_of: datetime | str,
+    page_size: int = 1000,
 ) -> DataFrame:
-    """One nested record per job: customer, hour totals, cost, notes, and newest-first child arrays.
+    """One nested record per job: customer, hour totals, cost, notes, and newest-first arrays of what it holds.
 
-    Each child table is collected per job on its own, then joined: one row per
-    job on every side of every join.
+    A job with more than ``page_size`` entries, materials, notes or images goes
+    on in further records: ``page`` 1 has the newest of each, and totals are
+    the same on every page. So no record grows with a job's whole history.
     """
     d = T.with_durations(entries, as_of)
-    entry_lists = d.groupBy("job_id").agg(
-        F.sum("duration_us").alias("all_us"),
-        F.sum(F.when(F.col("duration_us") > 0, F.col("duration_us")).otherwise(0)).alias("positive_us"),
-        F.sort_array(
-            F.collect_list(
-                F.when(
-                    F.col("duration_us") > 0,
-                    F.struct(
-                        F.col("start_utc"),
-                        F.col("id"),
-                        F.col("end_utc"),
-                        F.col("duration_us"),
-                        F.col("is_open"),
-                        F.col("worker_id"),
-                        F.col("notes"),
-                    ),
-                )
-            ),
-            asc=False,
-        ).alias("entries"),
-    )
-    material_lists = materials.groupBy("job_id").agg(
-        F.sort_array(
-            F.collect_list(F.struct("timestamp", "id", "material", "quantity", "unit", "price")), asc=False
-        ).alias("materials")
-    )
-    note_lists = combined_notes(notes).join(
-        notes.groupBy("job_id").agg(
-            F.sort_array(F.collect_list(F.struct("timestamp", "id", "note")), asc=False).alias("notes")
-        ),
-        "job_id",
-    )
-    image_lists = images.groupBy("job_id").agg(
-        F.sort_array(
-            F.collect_list(F.struct("timestamp", "id", "filename", "description", "tags", "location")), asc=False
-        ).alias("images")
-    )
-    base = jobs_with_customer(jobs, accounts)
-    out = (
-        base.join(entry_lists, "job_id", "left")
-        .join(material_lists, "job_id", "left")
-        .join(note_lists, "job_id", "left")
-        .join(image_lists, "job_id", "left")
-    )
+    parts = {
+        "entries": (d.where("duration_us > 0"), ["start_utc", "id", "end_utc", "duration_us", "is_open", "worker_id", "notes"]),
+        "materials": (materials, ["timestamp", "id", "material", "quantity", "unit", "price"]),
+        "notes": (notes, ["timestamp", "id", "note"]),
+        "images": (images, ["timestamp", "id", "filename", "description", "tags", "location"]),
+    }
+    listed = [
+        df.select("job_id", F.lit(kind).alias("kind"), F.col(fields[0]).alias("at"), "id", F.struct(*fields).alias(kind))
+        for kind, (df, fields) in parts.items()
+    ]
+    items = stored(reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), listed), "dossier-items")
+    numbered = number_in_order(
+        items,
+        [F.col("at").desc(), F.col("id").desc()],
+        [("_month", F.date_trunc("month", F.col("at")), F.col("_month").desc())],
+        name="n",
+        partition_by=["job_id", "kind"],
+    )
+    pages = numbered.groupBy("job_id", (F.floor((F.col("n") - 1) / page_size) + 1).alias("page")).agg(
+        *[F.sort_array(F.collect_list(kind), asc=False).alias(kind) for kind in parts]
+    )
+    positive = F.when(F.col("duration_us") > 0, F.col("duration_us")).otherwise(0)
+    sums = d.groupBy("job_id").agg(F.sum("duration_us").alias("all_us"), F.sum(positive).alias("positive_us"))
+    out = jobs_with_customer(jobs, accounts).join(sums, "job_id", "left").join(pages, "job_id", "left")
     positive_us = F.coalesce(F.col("positive_us"), F.lit(0))
     amount = money.cents_to_money(money.labour_cents(positive_us.cast("decimal(38,0)") * money.rate_cents(F.col("base_rate"))))
     return out.select(
         "job_id",
+        F.coalesce("page", F.lit(1)).alias("page"),
         "customer_id",
         "customer_name",
         "description",
@@ -239,9 +224,6 @@ def job_dossiers(
         T.micros_to_hours(F.coalesce(F.col("all_us"), F.lit(0))).alias("accumulated_hours"),
         T.micros_to_hours(positive_us).alias("billable_hours"),
         amount.alias("amount"),
-        F.coalesce(F.col("combined"), F.lit("")).alias("combined_notes"),
-        F.coalesce(F.col("entries"), F.array()).alias("entries"),
-        F.coalesce(F.col("materials"), F.array()).alias("materials"),
-        F.coalesce(F.col("notes"), F.array()).alias("notes"),
-        F.coalesce(F.col("images"), F.array()).alias("images"),
+        F.coalesce(F.array_join(F.transform("notes", lambda n: n["note"]), "\n"), F.lit("")).alias("combined_notes"),
+        *[F.coalesce(F.col(kind), F.array()).alias(kind) for kind in parts],
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobledger.functions.ordering import number_in_order
 from jobledger.operators import customers as CU
 from jobledger.operators import entries as E
+from jobledger.operators import jobs as J
 from jobledger.operators.forecast import forecast_held_out, job_labels, training_error
 from jobledger.plans import jobs as PJ
 from jobledger.plans.entry_sql import entries_cte
@@ -135,3 +136,22 @@ def test_held_out_jobs_are_forecast_well(spark, sf_small, scratch):
     assert {round(r.baseline_hours, 6) for r in rows} == {round(labels.agg(F.median("label")).first()[0], 6)}
     nobody = forecast_held_out(jobs, entries, surveys, "1990-01-01T00:00:00Z").first()
     assert (nobody.predicted_hours, nobody.baseline_hours) == (0.0, None)
+
+
+def test_dossiers_hold_everything_of_a_job_over_their_pages(spark, folder):
+    tables = read_tables(spark, folder, "jobs", "accounts", "time_entries", "job_materials", "job_notes", "job_images")
+    dossiers = J.job_dossiers(*tables, "2026-01-01T00:00:00Z", page_size=5).orderBy("job_id", "page").collect()
+    costs = {r.job_id: r.amount for r in E.job_cost_summary(tables[0], tables[2], "2026-01-01T00:00:00Z").collect()}
+    texts = {r.job_id: r.combined for r in J.combined_notes(tables[4]).collect()}
+    found = {}
+    for r in dossiers:
+        assert max(map(len, (r.entries, r.materials, r.notes, r.images))) <= 5
+        assert r.amount == costs.get(r.job_id, 0)
+        found.setdefault(r.job_id, []).append(r)
+    assert sorted(found) == sorted(r.job_id for r in J.jobs_with_customer(*tables[:2]).collect())
+    for job, pages in found.items():
+        assert [r.page for r in pages] == list(range(1, len(pages) + 1))
+        assert "\n".join(r.combined_notes for r in pages if r.notes) == texts.get(job, "")
+    for name, table in (("materials", tables[3]), ("images", tables[5])):
+        held = sorted(x.id for r in dossiers for x in r[name])
+        assert held == sorted(r.id for r in table.collect() if r.job_id in found)
