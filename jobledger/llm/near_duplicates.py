@@ -150,10 +150,15 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
                 continue
             found, rest = rest[2, :end].view(np.uint64), rest[:, end:]
             edges = np.concatenate([[0], new[new < end], [end]])
-            order = np.lexsort((found, np.repeat(np.arange(len(edges) - 1), np.diff(edges))))
-            found, several = found[order], np.diff(edges) > 1
-            root = _forest(end, *trie_pairs(found, edges[:-1][several], edges[1:][several], max_bits))
-            linked = np.flatnonzero(root != np.arange(end))
+            group = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+            order = np.lexsort((found, group))
+            found, group = found[order], group[order]
+            # Different cuts can end in the same mask, which then holds a fingerprint once for each of them.
+            first = np.concatenate([[True], (found[1:] != found[:-1]) | (group[1:] != group[:-1])])
+            found, edges = found[first], np.searchsorted(group[first], np.arange(len(edges)))
+            several = np.diff(edges) > 1
+            root = _forest(len(found), *trie_pairs(found, edges[:-1][several], edges[1:][several], max_bits))
+            linked = np.flatnonzero(root != np.arange(len(found)))
             yield pa.RecordBatch.from_arrays([pa.array(found[x].view(np.int64)) for x in (linked, root[linked])], ["a", "b"])
 
     dealt = groups.repartition("mask", "part").sortWithinPartitions("mask", "part")

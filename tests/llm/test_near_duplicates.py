@@ -62,6 +62,15 @@ def test_trie_finds_every_close_pair():
         assert sorted(map(sorted, zip(a.tolist(), b.tolist()))) == sorted(map(list, want))
 
 
+def test_crowded_groups_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(nd, "CROWDED", 3)
+    # All agree on bits 18 to 63, which two ways of cutting lead to; only the first two are close.
+    differing = [(), (0, 14), (1, 2, 3, 4, 5), (6, 7, 8, 9, 10), (11, 12, 13, 15, 16), (1, 2, 6, 7, 11, 12)]
+    prints = [0x123456789ABC0000 ^ sum(1 << b for b in bits) for bits in differing]
+    links = nd.linked_fingerprints(spark.createDataFrame([(p,) for p in prints], "print long"), 2)
+    assert {frozenset(r) for r in links.collect()} == {frozenset(prints[:2])}
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(5, "a b c d", 1), (2, "A b c d", 2), (9, "other words here", 3), (None, "alone with no id", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
