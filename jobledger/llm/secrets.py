@@ -36,6 +36,17 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+KEY_LINE = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+#: What can stand between the lines of a key: white space, also escaped, and marks of quoting.
+KEY_GAP = r"""(?:[\s"'>,]|\\+[nrt])*+"""
+#: A private key from its BEGIN line to its END line. If that is missing, the key goes on over header
+#: lines and long runs of base64, and ends with a shorter run that is padded or has a line of its own.
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_LINE}(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END {KEY_LINE}"
+    rf"|(?:{KEY_GAP}[A-Z][A-Za-z-]+: [^\r\n\\]{{0,200}}?(?=[\r\n\\]|\x20[A-Za-z0-9+/]{{40}})){{0,9}}"
+    rf"(?:{KEY_GAP}[A-Za-z0-9+/]{{30,}}+={{0,2}})++"
+    rf"(?:{KEY_GAP}[A-Za-z0-9+/]++={{1,2}}(?![A-Za-z0-9+/=])|\s*[\r\n]\s*[A-Za-z0-9+/]++(?=\s*(?:[\r\n]|\z)))?(?:{KEY_GAP}=[A-Za-z0-9+/]{{4}}(?![A-Za-z0-9+/=]))?|)"
+)
 RULES = (
     Rule(
         "assign",
@@ -45,7 +56,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 FINDINGS = "array<struct<start:int,rank:int,kind:string,stop:int>>"
