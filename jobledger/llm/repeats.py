@@ -82,14 +82,18 @@ class _Block:
 
 
 def symbol_supports(words: np.ndarray, rounds: int = ROUNDS) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each round of recompression, the supports (first and last word) of the pairs that it names."""
+    """For each round of recompression, the supports (first and last word) of the pairs that it names.
+
+    Symbols at the very ends also rest on there being no word beyond: their
+    supports reach to -1 and ``len(words)``, so that no window covers them.
+    """
     if not len(words):
         return []
     starts = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
     lengths = np.diff(np.concatenate([starts, [len(words)]]))
     names = _mixed(words[starts] + lengths.astype(np.uint64) * ODD)
     side = _mixed(words[starts]) >> np.uint64(63)
-    first, last = np.maximum(starts - 1, 0), np.minimum(starts + lengths, len(words) - 1)
+    first, last = starts - 1, starts + lengths
     found = []
     for _ in range(rounds):
         heads = np.flatnonzero((side[:-1] == 0) & (side[1:] == 1))
@@ -118,7 +122,7 @@ def _filed_under(block: _Block, window: int) -> np.ndarray:
     at = block.windows
     first, last = at.copy(), at + window - 1
     for begin, end in symbol_supports(block.words):
-        fits = end - begin < window
+        fits = (end - begin < window) & (begin >= 0) & (end < len(block.words))
         code = np.full(len(block.words) + 1, np.iinfo(np.int64).max)
         np.minimum.at(code, begin[fits], end[fits] * window + (end - begin)[fits])
         code = np.minimum.accumulate(code[::-1])[::-1][at]

@@ -47,5 +47,15 @@ def test_matches_lookup_of_all_windows(spark, monkeypatch, block_bytes, vocabula
     assert got == plain(rows)
 
 
+def test_windows_at_the_ends_of_a_block_are_filed_like_any_other():
+    rng = random.Random(5)
+    text = lambda n: " ".join(f"w{rng.randrange(1000)}" for _ in range(n))
+    filed = lambda *texts: repeats._filed_under(repeats._Block(repeats.pa.table({"id": range(len(texts)), "text": texts}), 13), 13)
+    for _ in range(200):
+        passage = text(13)
+        alone, first, last, between = filed(passage), filed(passage, text(20)), filed(text(20), passage), filed(text(12), passage, text(12))
+        assert alone[0] == first[0] == last[-1] == between[0]
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
