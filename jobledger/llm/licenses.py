@@ -89,7 +89,8 @@ def aligned(template: list[str], text: list[str], start: int) -> tuple[int, int,
 
 def notices_in(text: str, templates: dict[str, list[str]], index: dict, known: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
     """(template, coverage, start, stop) of each notice, in code points."""
-    found = WORD.findall(text.lower())
+    # Lower-casing a whole text may change its length and its words, so it is done word by word.
+    found = [w.lower() for w in WORD.findall(text)]
     hashes = shingle_hashes(found)
     hits = np.flatnonzero(np.isin(hashes, known))
     starts = defaultdict(list)
@@ -105,10 +106,8 @@ def notices_in(text: str, templates: dict[str, list[str]], index: dict, known: n
             last = start
             n, first, end = aligned(templates[name], found, start)
             if n >= least * len(templates[name]):
-                # Lower-casing may change a text's length, so places are taken from the text itself.
                 spans = spans or [m.span() for m in WORD.finditer(text)]
-                if len(spans) == len(found):
-                    out.add((name, n / len(templates[name]), spans[first][0], spans[end][1]))
+                out.add((name, n / len(templates[name]), spans[first][0], spans[end][1]))
     return sorted(out, key=lambda x: x[2:])
 
 

@@ -32,3 +32,8 @@ def test_planted_notices(spark):
     for i, notice in want.items():
         assert notice in found[i], (notice, found[i])
     assert licenses.license_notices(docs.limit(0)).count() == 0
+
+
+def test_words_that_lower_casing_splits(spark):
+    docs = spark.createDataFrame([(1, "İstanbul İzmir. Released under the MIT License.")], "doc_id long, text string")
+    assert [(r.license, r.start, r.stop) for r in licenses.license_notices(docs).collect()] == [("MIT", 16, 46)]
