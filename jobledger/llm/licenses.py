@@ -1,17 +1,22 @@
-"""License notices in documents: found by fingerprints, confirmed by alignment.
-
-The templates' five-word shingles are winnowed: of every few neighbours the one
-with the smallest hash goes into an inverted index. A document is a candidate
-where one of its own shingles is in the index. The words there are aligned with
-the template, allowing for a few words more or less, and a notice is reported if
-enough of the template is present.
+"""License notices and texts in documents: looked up by name or fingerprint, confirmed by alignment.
+
+A short notice must hold the name of its license, so every place of such a name
+is a candidate. Full texts are found by their five-word shingles, which are
+winnowed: of every few neighbours the one with the smallest hash goes into an
+inverted index. The words at a candidate are aligned with the template, allowing
+for a few words more or less, and it is reported if enough of the template is
+present, its version number included. Where several templates fit the same
+words, the best one counts.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
@@ -42,6 +47,82 @@ NOTICES = {
 }
 
 
+#: Words that name a license. A short notice is looked up by the first one in it.
+NAMES = frozenset("apache mit gnu gpl gplv2 gplv3 lgpl lgplv2 lgplv3 agpl agplv3 bsd isc mozilla mpl cc cc0 creative".split())
+#: Words that tell a license from others of its family.
+VARIANTS = frozenset("lesser library affero nc sa nd noncommercial sharealike noderivatives noderivs share alike derivatives".split())
+#: Templates above this many words are full texts.
+LONG = 60
+
+
+def _wordings() -> Iterator[tuple[str, str]]:
+    """(license, notice) for the usual ways to name a license in a sentence."""
+    named = [("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0 License"), ("MIT", "MIT License"), ("ISC", "ISC License")]
+    named += [("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD", "BSD License")]
+    named += [(f"MPL-{v}", f"Mozilla Public License{x} {v}") for v in ("1.1", "2.0") for x in ("", ", version", ", v.")]
+    families = {"GPL": ("", "1 2 3"), "LGPL": ("Lesser ", "2.1 3"), "AGPL": ("Affero ", "3")}
+    for short, (kind, versions) in families.items():
+        for v in versions.split():
+            name = f"{short}-{v}" if "." in v else f"{short}-{v}.0"
+            forms = [f"GNU {kind}General Public License{x}{v}" for x in (", version ", " v", " ")]
+            named += [(name, x) for x in (*forms, f"{short} version {v}", f"{short} v{v}", f"{short} {v}", f"{short}v{v}", f"GNU {short} v{v}")]
+    named += [("LGPL-2.0", "GNU Library General Public License, version 2")]
+    long = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        full = "-".join(long[x] for x in kind.split("-"))
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            named += [(f"CC-{kind}-{v}", x) for x in (f"CC {kind} {v}", f"Creative Commons {full} {v}", f"Creative Commons {full.replace('NonC', 'Non C').replace('eA', 'e A').replace('NoD', 'No D')} {v}")]
+    for name, form in named:
+        yield name, f"licensed under {'' if form.startswith(('CC', 'GPLv', 'LGPLv', 'AGPLv')) else 'the '}{form}"
+        if form in ("MIT License", "BSD License", "ISC License"):
+            yield from ((name, f"{verb} under the {form}") for verb in ("released", "distributed", "available"))
+    either = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License"
+    for name, kind, v in (("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("LGPL-2.0", "Library ", "2"), ("AGPL-3.0", "Affero ", "3")):
+        yield f"{name} header", "you can redistribute it and/or modify " + either.format(kind, v)
+    yield "MPL-2.0 header", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
+
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    for file in sorted(files("jobledger.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield f"{name} text", text
+        if name == "GPL-3.0":
+            # The Affero license is this text but for its name, its date and a few paragraphs.
+            general = re.compile(r"GNU\s+General\s+Public\s+License", re.IGNORECASE)
+            yield "AGPL-3.0 text", general.sub("GNU Affero General Public License", text).replace("29 June", "19 November")
+
+
+@dataclass(frozen=True)
+class Template:
+    name: str
+    words: list[str]
+
+    @cached_property
+    def needed(self) -> frozenset[str]:
+        """Words that a short notice can't do without: names, variants and version numbers."""
+        short = len(self.words) <= LONG
+        return frozenset(w for w in self.words if short and (w in NAMES or w in VARIANTS or any(c.isdigit() for c in w)))
+
+    @cached_property
+    def anchor(self) -> int | None:
+        """The place of the name by which a short notice is looked up."""
+        return next((k for k, w in enumerate(self.words) if w in NAMES), None) if len(self.words) <= LONG else None
+
+    @cached_property
+    def parts(self) -> list[tuple[int, Counter]]:
+        """The template's words in runs of up to ``LONG``, each with its place."""
+        return [(k, Counter(self.words[k : k + LONG])) for k in range(0, len(self.words), LONG)]
+
+    def most(self, text: list[str], start: int) -> int:
+        """At least as many words as an alignment near ``start`` can find."""
+        near = lambda k: Counter(text[max(0, start + k - self.band) : max(0, start + k + LONG + self.band)])
+        return sum((near(k) & part).total() for k, part in self.parts)
+
+    @cached_property
+    def band(self) -> int:
+        return BAND + len(self.words) // 100
+
+
 def shingle_hashes(found: list[str]) -> np.ndarray:
     """A hash for every run of ``SHINGLE`` words."""
     if len(found) < SHINGLE:
@@ -55,21 +136,27 @@ def shingle_hashes(found: list[str]) -> np.ndarray:
     return total
 
 
-def winnowed_index(templates: dict[str, list[str]]) -> dict[int, list[tuple[str, int]]]:
-    """For each selected hash, the templates that have it and at which word."""
-    index = defaultdict(list)
-    for name, found in templates.items():
-        hashes = shingle_hashes(found)
-        windows = max(1, len(hashes) - WINNOW + 1) if len(hashes) else 0
-        for at in sorted({w + int(np.argmin(hashes[w : w + WINNOW])) for w in range(windows)}):
-            index[int(hashes[at])].append((name, at))
-    return dict(index)
+def lookup(templates: list[Template]) -> tuple[dict[str, list[tuple[int, int]]], dict[int, list[tuple[int, int]]]]:
+    """For each name and each selected shingle hash, the templates that have it and at which word.
 
-
-def aligned(template: list[str], text: list[str], start: int) -> tuple[int, int, int]:
+    Of templates with few shingles, all are selected.
+    """
+    by_name, by_hash = defaultdict(list), defaultdict(list)
+    for k, template in enumerate(templates):
+        if template.anchor is not None:
+            by_name[template.words[template.anchor]].append((k, template.anchor))
+            continue
+        hashes = shingle_hashes(template.words)
+        winnow = WINNOW if len(template.words) > LONG else 1
+        for at in sorted({w + int(np.argmin(hashes[w : w + winnow])) for w in range(len(hashes) - winnow + 1)}):
+            by_hash[int(hashes[at])].append((k, at))
+    return dict(by_name), dict(by_hash)
+
+
+def aligned(template: list[str], text: list[str], start: int, band: int = BAND) -> tuple[int, int, int]:
     """The most template words found in order near ``start``, and the first and last place of these in ``text``.
 
-    Word ``i`` of the template is only compared with the ``BAND`` words on
+    Word ``i`` of the template is only compared with the ``band`` words on
     either side of ``start + i``. Of equal alignments, the tightest one counts,
     then the one nearest to ``start``.
     """
@@ -77,7 +164,7 @@ def aligned(template: list[str], text: list[str], start: int) -> tuple[int, int,
     best = {}
     for i, word in enumerate(template):
         row, left = {}, (0, 0, 0)
-        for j in range(max(0, start + i - BAND), min(len(text), start + i + BAND + 1)):
+        for j in range(max(0, start + i - band), min(len(text), start + i + band + 1)):
             options = [left, best.get(j, (0, 0, 0))]
             if text[j] == word:
                 n, first, _ = best.get(j - 1, (0, 0, 0))
@@ -87,27 +174,45 @@ def aligned(template: list[str], text: list[str], start: int) -> tuple[int, int,
     return max(best.values(), default=(0, 0, 0), key=better)
 
 
-def notices_in(text: str, templates: dict[str, list[str]], index: dict, known: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
-    """(template, coverage, start, stop) of each notice, in code points."""
+def notices_in(text: str, templates: list[Template], by_name: dict, by_hash: dict, known: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
+    """(license, coverage, start, stop) of each notice, in code points."""
     # Lower-casing a whole text may change its length and its words, so it is done word by word.
     found = [w.lower() for w in WORD.findall(text)]
+    starts = defaultdict(Counter)
+    for at, word in enumerate(found):
+        if word in by_name:
+            for k, offset in by_name[word]:
+                starts[k][at - offset] += 1
     hashes = shingle_hashes(found)
-    hits = np.flatnonzero(np.isin(hashes, known))
-    starts = defaultdict(list)
-    for at in hits.tolist():
-        for name, offset in index[int(hashes[at])]:
-            starts[name].append(at - offset)
-    out, spans = set(), None
-    for name, places in starts.items():
-        places, last = sorted(places), None
-        for start in places:
-            if last is not None and start - last <= BAND // 2:
+    for at in np.flatnonzero(known[np.searchsorted(known[:-1], hashes)] == hashes).tolist() if len(known) else ():
+        for k, offset in by_hash[int(hashes[at])]:
+            starts[k][at - offset] += 1
+    fits = []
+    for k, places in starts.items():
+        template, done = templates[k], []
+        size, band = len(template.words), template.band
+        if len(found) < least * size:
+            continue
+        # The places with the most shingles come first, so that a full text is aligned once.
+        for start, _ in sorted(places.items(), key=lambda x: (-x[1], x[0])):
+            if size > LONG and any(first <= start + size // 2 <= end for first, end in done):
+                continue
+            near = found[max(0, start - band) : max(0, start + size + band)]
+            if not template.needed.issubset(near) or template.most(found, start) < least * size:
                 continue
-            last = start
-            n, first, end = aligned(templates[name], found, start)
-            if n >= least * len(templates[name]):
-                spans = spans or [m.span() for m in WORD.finditer(text)]
-                out.add((name, n / len(templates[name]), spans[first][0], spans[end][1]))
+            n, first, end = aligned(template.words, found, start, band)
+            if n >= least * size and template.needed.issubset(found[first : end + 1]):
+                done.append((first, end))
+                core = first if template.anchor is None else min(max(first, start + template.anchor), end)
+                # Words that are missing or don't belong count against a template.
+                fits.append((size + end + 1 - first - 3 * n, first, end, core, template.name, n / size))
+    out, taken = [], bytearray(len(found))
+    spans = [m.span() for m in WORD.finditer(text)] if fits else []
+    for _, first, end, core, name, coverage in sorted(fits):
+        # Notices may share their first words, as in "under the MIT License or the Apache License".
+        if taken.find(1, core, end + 1) < 0:
+            taken[core : end + 1] = b"\1" * (end + 1 - core)
+            out.append((name, coverage, spans[first][0], spans[end][1]))
     return sorted(out, key=lambda x: x[2:])
 
 
@@ -115,18 +220,20 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, id_c
     """(id, license, coverage, start, stop): a row for every notice in every text.
 
     ``coverage`` is the share of the template's words that are present in order;
-    notices below ``least`` are left out. Templates need ``SHINGLE`` words.
+    notices below ``least`` are left out, and so are short ones with another
+    version number. Templates without a license's name need ``SHINGLE`` words.
     Texts without a notice, empty and null ones have no row; repeated rows each
     have theirs.
     """
-    templates = {name: WORD.findall(text.lower()) for name, text in (notices or NOTICES).items()}
-    index = winnowed_index(templates)
-    known = np.array(sorted(index), np.uint64)
+    texts = notices.items() if notices else [*NOTICES.items(), *_wordings(), *_full_texts()]
+    templates = [Template(name, WORD.findall(text.lower())) for name, text in texts]
+    by_name, by_hash = lookup(templates)
+    known = np.array(sorted(by_hash), np.uint64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
-            rows = [(k, *x) for k in range(len(texts)) for x in notices_in(texts[k].as_py() or "", templates, index, known, least)]
+            rows = [(k, *x) for k in range(len(texts)) for x in notices_in(texts[k].as_py() or "", templates, by_name, by_hash, known, least)]
             kinds = (pa.string(), pa.float64(), pa.int64(), pa.int64())
             columns = [pa.array([r[k + 1] for r in rows], kind) for k, kind in enumerate(kinds)]
             owners = batch.column(0).take(pa.array([r[0] for r in rows], pa.int64()))

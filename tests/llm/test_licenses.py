@@ -37,3 +37,22 @@ def test_planted_notices(spark):
 def test_words_that_lower_casing_splits(spark):
     docs = spark.createDataFrame([(1, "İstanbul İzmir. Released under the MIT License.")], "doc_id long, text string")
     assert [(r.license, r.start, r.stop) for r in licenses.license_notices(docs).collect()] == [("MIT", 16, 46)]
+
+
+def found_in(spark, texts):
+    rows = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [sorted(r.license for r in rows if r.doc_id == k) for k in range(len(texts))]
+
+
+def test_versions_and_full_texts(spark):
+    want = {
+        "licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "licensed under the GNU General Public License, version 9": [],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "Licensed under the BSD 3-Clause License": ["BSD-3-Clause"],
+        "Licensed under the MIT License or the Apache License, Version 2.0": ["Apache-2.0", "MIT"],
+    }
+    full = dict(licenses._full_texts())
+    assert found_in(spark, [*want, *full.values()]) == [*want.values(), *([name] for name in full)]
