@@ -56,3 +56,8 @@ def test_versions_and_full_texts(spark):
     }
     full = dict(licenses._full_texts())
     assert found_in(spark, [*want, *full.values()]) == [*want.values(), *([name] for name in full)]
+
+
+def test_short_notices_with_a_word_changed(spark):
+    texts = ["Licensed under Apache License, Version 2.0", "Licensed under the MIT License", "Published under the MIT License", "Released under MIT License", "Shared under CC BY-NC 4.0"]
+    assert found_in(spark, texts) == [["Apache-2.0"], ["MIT"], ["MIT"], ["MIT"], ["CC-BY-NC-4.0"]]
