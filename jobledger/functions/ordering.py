@@ -68,3 +68,41 @@ def number_all(df: DataFrame, order: list[Column], name: str = "position") -> Da
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     numbered = ranged.withColumn("_within", within).join(offsets, "_range")
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_within")).cast("long").alias(name))
+
+
+def carry_forward(df: DataFrame, values: list[str], keys: list[str], bucket: Column, order: list[str]) -> DataFrame:
+    """Add ``before_<value>``: the latest non-null value among the earlier rows with the same keys.
+
+    ``bucket`` follows ``order`` (the day of a time, say). Rows are windowed
+    within a bucket and take what earlier buckets left from a summary with one
+    row per bucket, so that a key with a large share of the rows is spread over
+    many tasks. Keys and order columns must not be null.
+    """
+    place = F.struct(*order)
+    rows = df.withColumn("_bucket", bucket)
+    ends = rows.groupBy(*keys, "_bucket").agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), place)).alias(f"_{v}") for v in values])
+    earlier = (Window.unboundedPreceding, -1)
+    over_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*earlier)
+    left = ends.select(*keys, "_bucket", *[F.last(f"_{v}", ignorenulls=True).over(over_buckets).alias(f"_{v}") for v in values])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(*earlier)
+    rows = rows.withColumns({f"before_{v}": F.last(v, ignorenulls=True).over(within) for v in values})
+    joined = rows.join(left, [*keys, "_bucket"])
+    return joined.select(*df.columns, *[F.coalesce(f"before_{v}", f"_{v}").alias(f"before_{v}") for v in values])
+
+
+def running_total(df: DataFrame, amount: Column, name: str, keys: list[str], bucket: Column, order: list[str]) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` up to and with each row, in ``order`` within its keys.
+
+    As in :func:`carry_forward`, ``bucket`` follows ``order`` and spreads a busy key. Keys may be null.
+    """
+    rows = df.withColumns({"_bucket": bucket, "_amount": amount})
+    over_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys, "_bucket").agg(F.sum("_amount").alias("_sum"))
+    sums = sums.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate([*keys, "_bucket"])],
+        F.coalesce(F.sum("_sum").over(over_buckets), F.lit(0)).alias("_earlier"),
+    )
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate([*keys, "_bucket"])]
+    summed = rows.withColumn("_within", F.sum("_amount").over(within)).join(sums, same)
+    return summed.select(*df.columns, (F.col("_earlier") + F.col("_within")).cast("long").alias(name))

@@ -436,11 +436,14 @@ def apply_image_changes(images: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def apply_notes(notes: DataFrame, posts: DataFrame) -> DataFrame:
-    """Note appends and replacements: a replace discards the job's earlier notes, stored or posted."""
+    """Note appends and replacements: a replace discards the job's earlier notes, stored or posted.
+
+    A post without an id or a job for the note does nothing.
+    """
     p = (
         valid_posts(posts, ["note_append", "note_replace"])
         .withColumn("note", trim_ws(field("note")))
-        .where(F.col("note").isNotNull() & (F.col("note") != "") & F.col("target_id").isNotNull())
+        .where(F.col("note").isNotNull() & (F.col("note") != "") & F.col("target_id").isNotNull() & F.col("job_id").isNotNull())
     )
     last_replace = p.where(F.col("kind") == "note_replace").groupBy("job_id").agg(F.max("_pos").alias("_replace_pos"))
     kept_posted = (
@@ -641,29 +644,6 @@ def jobs_with_activity(jobs: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def rejected_posts(all_posts: DataFrame, posts: DataFrame, jobs: DataFrame, bad_numbers: DataFrame) -> DataFrame:
-    """Posts that cannot be applied, each with its payload and the first reason that holds.
-
-    ``posts`` are the valid ones of ``all_posts``, ``jobs`` the jobs after all
-    job forms, and ``bad_numbers`` has the ``post_id`` of forms with bad numbers.
-    """
-    one_each = all_posts.dropDuplicates(["post_id"])
-    broken = one_each.where(~is_one_object(F.col("payload"))).select("post_id", F.lit("bad_payload").alias("reason"))
-    start, end = (local_wall_time(F.coalesce(field(name), F.lit(""))) for name in ("start_time", "end_time"))
-    bad_end = end.isNull() & ~T.is_blank(field("end_time"))
-    times = posts.where((F.col("kind") == "entry_edit") & (start.isNull() | bad_end)).select("post_id", F.lit("bad_time").alias("reason"))
-    known = jobs.select(F.col("id").alias("job_id"), "is_template")
-    asked = posts.where(F.col("kind").isin("invoice_number_request", "template_use")).join(known, "job_id", "left")
-    unknown = (
-        F.when((F.col("kind") == "template_use") & ~F.coalesce("is_template", F.lit(False)), F.lit("unknown_template"))
-        .when((F.col("kind") == "invoice_number_request") & F.col("is_template").isNull(), F.lit("unknown_job"))
-    )
-    asked = asked.select("post_id", unknown.alias("reason")).where("reason is not null")
-    numbers = bad_numbers.select("post_id", F.lit("bad_number").alias("reason"))
-    reasons = broken.unionByName(numbers).unionByName(times).unionByName(asked).groupBy("post_id").agg(F.min("reason").alias("reason"))
-    return one_each.join(reasons, "post_id").select("post_id", "kind", "worker_id", "received_at", "reason", "payload")
-
-
 # ---------------------------------------------------------------- clock
 
 
@@ -758,10 +738,11 @@ def create_jobs(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def create_job_materials(posts: DataFrame) -> DataFrame:
     """Material rows created with accepted new-job forms, one per kept (name, quantity, price) pair."""
     accepted = job_create_posts(posts).where(F.col("reject_reason").isNull())
-    pairs = accepted.select("job_id", F.col("creation_date").alias("timestamp"), F.explode("_materials").alias("m"))
+    pairs = accepted.select("post_id", "job_id", F.col("creation_date").alias("timestamp"), F.explode("_materials").alias("m"))
     q, q_blank, _ = parse_number(F.col("m.q"))
     pr, p_blank, _ = parse_number(F.col("m.p"))
     return pairs.select(
+        "post_id",
         "job_id",
         F.col("m.position").cast("int").alias("position"),
         trim_ws(F.col("m.name")).alias("material"),
@@ -788,63 +769,35 @@ def instantiate_templates(jobs: DataFrame, materials: DataFrame, posts: DataFram
     )
 
 
-def new_template_jobs(jobs: DataFrame, materials: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The jobs and materials to append for template uses, with fresh ids after the largest stored ids.
+def copied_materials(new_jobs: DataFrame, materials: DataFrame) -> DataFrame:
+    """The materials of the new jobs, copied from their templates, with fresh ids.
 
-    Fresh ids are the largest stored id plus a position numbered in
-    (received_at, post_id, customer_id) order, per day bucket, so numbering is
-    spread over many tasks; the largest ids are read once as constants.
+    ``new_jobs`` has ``id``, ``template_job_id`` and ``creation_date``.
     """
-    numbered = number_in_order(
-        uses,
-        [F.col("received_at").asc(), F.col("post_id").asc(), F.col("customer_id").asc()],
-        [("_day", F.date_trunc("day", F.col("received_at")), F.col("_day").asc())],
-        name="_n",
-    )
-    top_job = jobs.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    new_jobs = (
-        numbered.select(
-            (F.lit(top_job) + F.col("_n")).alias("id"),
-            "customer_id",
-            "description",
-            F.lit("Pending").alias("status"),
-            F.col("received_at").alias("creation_date"),
-            "base_rate",
-            "estimated_hours",
-            F.lit(False).alias("is_template"),
-            "template_job_id",
-        )
-    )
     copies = new_jobs.select(F.col("id").alias("new_job_id"), F.col("template_job_id").alias("job_id"), F.col("creation_date")).join(
         materials, "job_id", "inner"
     )
-    top_material = materials.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    new_materials = number_in_order(
-        copies.select(F.col("id").alias("source_id"), "new_job_id", "material", "quantity", "unit", "price", "creation_date"),
-        [F.col("new_job_id").asc(), F.col("source_id").asc()],
-        [("_bucket", F.floor(F.col("new_job_id") / 1000), F.col("_bucket").asc())],
-        name="_m",
-    ).select(
-        (F.lit(top_material) + F.col("_m")).alias("id"),
-        F.col("new_job_id").alias("job_id"),
-        "material",
-        "quantity",
-        "unit",
-        F.col("creation_date").alias("timestamp"),
-        "price",
-    )
-    return new_jobs, new_materials
-
-
-def with_fresh_ids(rows: DataFrame, existing: DataFrame, order: list[str], key: str = "id") -> DataFrame:
-    """Give new rows ids after the largest stored id, numbered in ``order`` (its first column buckets the work)."""
+    copies = copies.select(
+        F.col("new_job_id").alias("job_id"), F.col("id").alias("source_id"), "material", "quantity", "unit",
+        F.col("creation_date").alias("timestamp"), "price",
+    )
+    return with_fresh_ids(copies, materials, ["job_id", "source_id"]).select(*materials.columns)
+
+
+#: Ids from here on are given by the library. Forms name the rows they create by lower ids.
+OWN_IDS = 1 << 52
+
+
+def with_fresh_ids(rows: DataFrame, existing: DataFrame, order: list[str]) -> DataFrame:
+    """Add an ``id`` to new rows, numbered in ``order`` (its first column buckets the work).
+
+    The ids are above all ids in use and above those that later forms can name.
+    """
     numbered = number_in_order(
-        rows,
+        rows.drop("id"),
         [F.col(c).asc() for c in order],
         [("_bucket", F.floor(F.col(order[0]) / 1000), F.col("_bucket").asc())],
         name="_n",
     )
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    return numbered.select((F.lit(top) + F.col("_n")).alias(key), *[c for c in rows.columns if c != key]).select(
-        *existing.columns
-    )
+    top = max(existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0], OWN_IDS)
+    return numbered.withColumn("id", F.lit(top) + F.col("_n")).drop("_n")

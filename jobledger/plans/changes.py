@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobledger.operators import billing as B
 from jobledger.operators import changes as C
+from jobledger.operators import replay as R
 from jobledger.operators import timers as TM
 from jobledger.session import new_run_dir, stored
 from jobledger.sources.tables import read_tables
@@ -66,7 +66,7 @@ def create_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def create_job_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     (posts,) = read_tables(spark, data_dir, "form_posts")
-    return C.create_job_materials(posts)
+    return C.create_job_materials(posts).drop("post_id")
 
 
 def instantiate_templates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,9 +74,12 @@ def instantiate_templates(spark: SparkSession, data_dir: str, out_dir: str | Non
     jobs, materials, posts = read_tables(spark, data_dir, "jobs", "job_materials", "form_posts")
     target = out_dir or new_run_dir(spark, "instantiate_templates")
     uses = _write_and_read(spark, C.instantiate_templates(jobs, materials, posts), f"{target}/template_uses")
-    new_jobs, new_materials = C.new_template_jobs(jobs, materials, uses)
-    jobs.unionByName(new_jobs.drop("template_job_id"), allowMissingColumns=True).write.parquet(f"{target}/jobs")
-    materials.unionByName(new_materials).write.parquet(f"{target}/job_materials")
+    new_jobs = C.with_fresh_ids(uses, jobs, ["post_id", "customer_id"]).withColumns(
+        {"status": F.lit("Active"), "is_template": F.lit(False), "creation_date": F.col("received_at")}
+    )
+    columns = [c for c in jobs.columns if c in new_jobs.columns]
+    jobs.unionByName(new_jobs.select(*columns), allowMissingColumns=True).write.parquet(f"{target}/jobs")
+    materials.unionByName(C.copied_materials(new_jobs, materials)).write.parquet(f"{target}/job_materials")
     return uses.select("post_id", "customer_id", "template_job_id", "description", "base_rate", "estimated_hours", "material_count")
 
 
@@ -136,50 +139,59 @@ def apply_timer_starts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return applied
 
 
+def replay_job_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the next jobs table after every post that touches jobs, applied one after another."""
+    jobs, posts = read_tables(spark, data_dir, "jobs", "form_posts")
+    target = out_dir or new_run_dir(spark, "replay_job_posts")
+    replayed = _write_and_read(spark, R.replay_job_posts(jobs, R.job_events(jobs, posts)), f"{target}/replayed_jobs")
+    R.next_jobs(jobs, replayed).select(*jobs.columns).write.parquet(f"{target}/jobs")
+    return replayed.drop("created_at", "template_job_id")
+
+
+def job_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version that each job's description, status, rate and estimate went through."""
+    jobs, posts = read_tables(spark, data_dir, "jobs", "form_posts")
+    target = out_dir or new_run_dir(spark, "job_history")
+    return _write_and_read(spark, R.job_history(R.job_events(jobs, posts)), f"{target}/job_history")
+
+
+def rejected_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the log of all posts that can't be applied, with their payload, so that they can be entered again."""
+    jobs, all_posts = read_tables(spark, data_dir, "jobs", "form_posts")
+    target = out_dir or new_run_dir(spark, "rejected_posts")
+    posts = stored(C.valid_posts(all_posts, C.ALL_KINDS), "form-posts")
+    log = _write_and_read(spark, R.rejected_posts(all_posts, posts, R.job_events(jobs, posts)), f"{target}/rejected_posts")
+    return log.drop("payload")
+
+
 def apply_form_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply every kind of form post and write the next version of each table.
+    """Apply every form post in order and write the next version of each table.
 
-    Job forms come first, then template uses, job activity and invoice numbers;
-    time corrections come before timer starts. Returns one row per written
-    table with its rows before and after, and for ``jobs`` the number of all
-    rejected posts; ``rejected_posts`` lists them with reason and payload.
+    Everything that touches jobs is replayed post by post: edits, new jobs,
+    templates, timer starts, notes and invoice numbers. Time corrections come
+    before timer starts. Returns one row per written table with its rows before
+    and after, and for ``jobs`` the number of all rejected posts;
+    ``rejected_posts`` lists them with reason and payload.
     """
-    t = dict(
-        zip(
-            ["accounts", "jobs", "time_entries", "job_materials", "job_notes", "job_images", "profiles", "form_posts"],
-            read_tables(
-                spark, data_dir,
-                "accounts", "jobs", "time_entries", "job_materials", "job_notes", "job_images", "profiles", "form_posts",
-            ),
-        )
-    )
+    names = ["accounts", "jobs", "time_entries", "job_materials", "job_notes", "job_images", "profiles", "form_posts"]
+    t = dict(zip(names, read_tables(spark, data_dir, *names)))
     # Parse and de-duplicate the posts once; every change operator reuses them.
-    posts = C.valid_posts(t["form_posts"], C.ALL_KINDS).cache()
+    posts = stored(C.valid_posts(t["form_posts"], C.ALL_KINDS), "form-posts")
     target = out_dir or new_run_dir(spark, "apply_form_posts")
-    created, create_rejects = C.create_jobs(posts)
-    jobs_next, update_rejects = C.apply_job_updates(t["jobs"], posts, created)
-    new_materials = C.with_fresh_ids(
-        C.create_job_materials(posts).drop("position").withColumn("unit", F.lit(None).cast("string")),
-        t["job_materials"],
-        ["job_id", "material"],
-    )
-    materials = stored(t["job_materials"].unionByName(new_materials), "form-materials")
-    jobs_next = stored(jobs_next, "form-jobs")
-    rejected = C.rejected_posts(
-        t["form_posts"], posts, jobs_next, create_rejects.select("post_id").unionByName(update_rejects.select("post_id"))
-    )
-    uses = stored(C.instantiate_templates(jobs_next, materials, posts), "form-templates")
-    template_jobs, template_materials = C.new_template_jobs(jobs_next, materials, uses)
-    jobs_next = jobs_next.unionByName(template_jobs.select(*[c for c in template_jobs.columns if c in jobs_next.columns]), allowMissingColumns=True)
+    events = R.job_events(t["jobs"], posts)
+    jobs_next = stored(R.next_jobs(t["jobs"], R.replay_job_posts(t["jobs"], events)), "form-jobs")
+    created = events.where("op = 'create'").select("post_id")
+    posted = C.create_job_materials(posts).join(created, "post_id", "left_semi").withColumn("unit", F.lit(None).cast("string"))
+    posted = C.with_fresh_ids(posted, t["job_materials"], ["job_id", "position"])
+    materials = stored(t["job_materials"].unionByName(posted.select(*t["job_materials"].columns)), "form-materials")
+    template_materials = C.copied_materials(jobs_next.where("origin = 'template'"), materials)
+    rejected = R.rejected_posts(t["form_posts"], posts, events)
     starts = posts.where("kind = 'timer_start'")
-    pressed = starts.select("job_id", F.lit("start").alias("action"), F.col("received_at").alias("ts"))
-    jobs_next = stored(C.jobs_with_activity(jobs_next, C.refresh_job_activity(jobs_next, pressed, posts)), "form-jobs")
-    jobs_next = B.jobs_with_invoice_numbers(jobs_next, B.assign_invoice_numbers(jobs_next, posts))
     corrected = C.entries_with_corrections(t["time_entries"], C.correct_time_entries(t["time_entries"], posts, t["profiles"]))
     corrected = stored(corrected.select(*t["time_entries"].columns), "form-entries")
     written = {
         "accounts": C.apply_account_changes(t["accounts"], posts),
-        "jobs": jobs_next,
+        "jobs": jobs_next.select(*t["jobs"].columns),
         "time_entries": TM.entries_with_timer_starts(corrected, TM.apply_timer_starts(corrected, starts)),
         "job_materials": C.apply_material_changes(materials.unionByName(template_materials), posts),
         "job_notes": C.apply_notes(t["job_notes"], posts),
@@ -229,7 +241,7 @@ APPLY_NOTES_SQL = """
 WITH p AS (SELECT DISTINCT post_id, received_at, kind, job_id, target_id, payload FROM form_posts
            WHERE kind IN ('note_append', 'note_replace') AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
 n AS (SELECT *, regexp_replace(payload ->> 'note', '^\\s+|\\s+$', '', 'g') AS note FROM p),
-k AS (SELECT * FROM n WHERE note IS NOT NULL AND note <> '' AND target_id IS NOT NULL),
+k AS (SELECT * FROM n WHERE note IS NOT NULL AND note <> '' AND target_id IS NOT NULL AND job_id IS NOT NULL),
 r AS (SELECT job_id, max((received_at, post_id)) AS rp FROM k WHERE kind = 'note_replace' GROUP BY job_id)
 SELECT id, job_id, note, timestamp FROM job_notes WHERE job_id NOT IN (SELECT job_id FROM r WHERE job_id IS NOT NULL)
 UNION ALL

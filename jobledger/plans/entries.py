@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.functions.times import ISO_INSTANT_PATTERN
 from jobledger.operators import entries as E
+from jobledger.operators import intervals as I
 from jobledger.plans import DEFAULT_AS_OF
 from jobledger.plans.entry_sql import entries_cte, week_key
 from jobledger.sources.tables import load_table, read_tables
@@ -55,6 +56,16 @@ def worker_weekly_utilization(spark: SparkSession, data_dir: str, as_of: str = D
     return E.worker_weekly_utilization(_entries(spark, data_dir), as_of)
 
 
+def split_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed entries cut at local midnight, so that each day gets its own share."""
+    return I.split_time_entries(*read_tables(spark, data_dir, "time_entries", "profiles"))
+
+
+def working_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's start, end, work and breaks per local day."""
+    return I.working_days(*read_tables(spark, data_dir, "time_entries", "profiles"))
+
+
 def approx_distinct_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.approx_distinct_per_week(_entries(spark, data_dir))
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobledger.functions.times import iso_text
+from jobledger.operators import intervals as I
 from jobledger.operators import timers as TM
-from jobledger.session import new_run_dir
+from jobledger.operators.changes import with_fresh_ids
+from jobledger.session import new_run_dir, stored
 from jobledger.sources.tables import read_tables
 
 
@@ -17,6 +21,29 @@ def sessionize_timer_commands(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(f"{target}/time_entries")
 
 
+def merge_timer_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the timer's entries with those that double clicks and restarts cut apart made one."""
+    (commands,) = read_tables(spark, data_dir, "timer_commands")
+    target = out_dir or new_run_dir(spark, "merge_timer_entries")
+    sessions = stored(TM.sessionize_timer_commands(commands), "timer-entries")
+    I.merge_timer_entries(sessions).write.parquet(f"{target}/time_entries")
+    return spark.read.parquet(f"{target}/time_entries")
+
+
+def backfill_time_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the time that the timer recorded but no stored entry covers, and write the next entries table."""
+    commands, entries = read_tables(spark, data_dir, "timer_commands", "time_entries")
+    target = out_dir or new_run_dir(spark, "backfill_time_entries")
+    sessions = stored(TM.sessionize_timer_commands(commands), "timer-entries")
+    I.missing_time_entries(sessions, entries).write.parquet(f"{target}/new_entries")
+    missing = spark.read.parquet(f"{target}/new_entries")
+    added = with_fresh_ids(missing, entries, ["start_cmd_id", "start_time"]).withColumns(
+        {"start_time": iso_text(F.col("start_time")), "end_time": iso_text(F.col("end_time")), "entry_type": F.lit("auto")}
+    )
+    entries.unionByName(added.drop("start_cmd_id"), allowMissingColumns=True).write.parquet(f"{target}/time_entries")
+    return missing
+
+
 def late_command_report(spark: SparkSession, data_dir: str) -> DataFrame:
     (commands,) = read_tables(spark, data_dir, "timer_commands")
     return TM.late_command_report(commands)
