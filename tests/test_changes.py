@@ -222,7 +222,7 @@ def test_notes_match_replay(spark, folder):
     for p, payload in ordered_posts(folder, {"note_append", "note_replace"}):
         note = text(payload.get("note"))
         note = None if note is None else note.strip(WS)
-        if not note or p["target_id"] is None:
+        if not note or p["target_id"] is None or p["job_id"] is None:
             continue
         if p["kind"] == "note_replace":
             table = {k: v for k, v in table.items() if v["job_id"] != p["job_id"]}
