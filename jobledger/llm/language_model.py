@@ -17,7 +17,6 @@ level, and sends each block the probability of every run that it holds.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,18 +29,18 @@ from jobledger.llm.tables import table
 from jobledger.session import stored
 
 #: Bytes of text in a block of documents, which one task handles at a time.
-BLOCK_BYTES = 8 << 20
-ODD = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_BYTES = 14 << 20
+ODD = 0x9E3779B97F4A7C15
 #: Stands for the end of a text among the words' hashes.
 END = 0
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-@lru_cache(1)
-def _powers(count: int, base: np.uint64) -> np.ndarray:
-    powers = np.full(count, base)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+def _powers(base: int, exponents: np.ndarray) -> np.ndarray:
+    """Powers of a number modulo 2^64, from two short tables."""
+    most = int(exponents.max(initial=0))
+    low, high = (np.array([pow(base, k * step, 1 << 64) for k in range(n)], np.uint64) for step, n in ((1, 4096), (4096, most // 4096 + 1)))
+    return high[exponents >> 12] * low[exponents & 4095]
 
 
 class _Block:
@@ -70,20 +69,14 @@ class _Block:
         solid = np.concatenate([[False], (np.cumsum(within[:-1]) > 0) & ~SPACES[self.data], [False]])
         edges = np.flatnonzero(solid[1:] != solid[:-1])
         first, last = edges[::2], edges[1::2]
-        most = 1 << int(len(self.data)).bit_length()
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((self.data + np.uint64(1)) * _powers(most, ODD)[: len(self.data)])])
-        inverse = np.uint64(pow(int(ODD), -1, 1 << 64))
-        spans = (sums[last] - sums[first]) * _inverse_powers(most, inverse)[first]
-        hashes = (spans ^ (spans >> np.uint64(29))) * ODD
+        # A word's hash is a difference of running sums, moved to where every word begins alike.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((self.data + np.uint64(1)) * _powers(ODD, np.arange(len(self.data), dtype=np.int32)))])
+        spans = (sums[last] - sums[first]) * _powers(pow(ODD, -1, 1 << 64), first)
+        hashes = (spans ^ (spans >> np.uint64(29))) * np.uint64(ODD)
         counts = np.diff(np.searchsorted(first, np.concatenate([starts, [len(self.data)]])))
         return np.insert(hashes, np.cumsum(counts), END), counts + 1
 
 
-@lru_cache(1)
-def _inverse_powers(count: int, base: np.uint64) -> np.ndarray:
-    return _powers.__wrapped__(count, base)
-
-
 def _counted(keys: np.ndarray, per_text: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, and how often the texts to learn from hold each."""
     codes, distinct = pd.factorize(keys)
