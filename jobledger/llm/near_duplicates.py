@@ -29,6 +29,8 @@ from jobledger.session import stored
 
 #: Groups above this many fingerprints are cut again.
 CROWDED = 1024
+#: Stands for a null document id: later than any other.
+NO_ID = (1 << 63) - 1
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -126,21 +128,23 @@ def _forest(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """(a, b) links that connect all distinct fingerprints within ``max_bits`` of each other.
 
-    The links of a group are its pairs reduced to a forest: as many as it has
+    ``prints`` has each ``print`` with the ``first`` document that has it; both
+    name an end of a link, the document first, so that ends are in the order of
+    documents. The links of a group are its pairs reduced to a forest: as many as it has
     fingerprints at most, with every connection kept.
     """
     masks = _cuts(0, max_bits + 1)
-    groups = prints.select("print", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
+    groups = prints.select("print", "first", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
     for _ in range(2):
         groups = groups.withColumn("part", F.col("print").bitwiseAND(F.col("mask")))
         crowded = groups.groupBy("mask", "part").count().where(F.col("count") > CROWDED)
         again = F.when(F.col("count").isNull(), F.array("mask")).otherwise(_next_cuts(masks, max_bits + 1))
-        groups = groups.join(crowded, ["mask", "part"], "left").select("print", F.explode(again).alias("mask"))
+        groups = groups.join(crowded, ["mask", "part"], "left").select("print", "first", F.explode(again).alias("mask"))
         masks = [x for m in masks for x in _cuts(m, max_bits + 1)] + masks
-    groups = groups.select("mask", F.col("print").bitwiseAND(F.col("mask")).alias("part"), "print")
+    groups = groups.select("mask", F.col("print").bitwiseAND(F.col("mask")).alias("part"), "print", "first")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((3, 0), np.int64)
+        rest = np.zeros((4, 0), np.int64)
         for batch in _and_none(batches):
             if batch is not None:
                 rest = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
@@ -148,21 +152,22 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
             end = rest.shape[1] if batch is None else (new[-1] if len(new) else 0)
             if not end:
                 continue
-            found, rest = rest[2, :end].view(np.uint64), rest[:, end:]
+            found, first_doc, rest = rest[2, :end].view(np.uint64), rest[3, :end], rest[:, end:]
             edges = np.concatenate([[0], new[new < end], [end]])
             group = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
             order = np.lexsort((found, group))
-            found, group = found[order], group[order]
+            found, first_doc, group = found[order], first_doc[order], group[order]
             # Different cuts can end in the same mask, which then holds a fingerprint once for each of them.
             first = np.concatenate([[True], (found[1:] != found[:-1]) | (group[1:] != group[:-1])])
-            found, edges = found[first], np.searchsorted(group[first], np.arange(len(edges)))
+            found, first_doc, edges = found[first], first_doc[first], np.searchsorted(group[first], np.arange(len(edges)))
             several = np.diff(edges) > 1
             root = _forest(len(found), *trie_pairs(found, edges[:-1][several], edges[1:][several], max_bits))
             linked = np.flatnonzero(root != np.arange(len(found)))
-            yield pa.RecordBatch.from_arrays([pa.array(found[x].view(np.int64)) for x in (linked, root[linked])], ["a", "b"])
+            ends = [pa.StructArray.from_arrays([first_doc[x], found[x].view(np.int64)], ["first", "print"]) for x in (linked, root[linked])]
+            yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
     dealt = groups.repartition("mask", "part").sortWithinPartitions("mask", "part")
-    return dealt.mapInArrow(links, "a long, b long")
+    return dealt.mapInArrow(links, "a struct<first:long,print:long>, b struct<first:long,print:long>")
 
 
 def _and_none(batches: Iterator) -> Iterator:
@@ -182,13 +187,11 @@ def near_duplicates(
     id is never the smallest; a group of null ids alone has a null component.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    firsts = prints.groupBy("print").agg(F.min("id").alias("first"))
-    components = connected_components(linked_fingerprints(firsts.select("print"), max_bits), "a", "b")
-    joined = stored(firsts.join(components, firsts["print"] == components["node"], "left").select("print", "first", "component"), "fingerprint-groups")
-    smallest = joined.groupBy(F.col("component").alias("node")).agg(F.min("first").alias("least"))
-    groups = joined.join(smallest, joined["component"] == smallest["node"], "left").select(
-        F.col("print").alias("key"), F.coalesce("least", "first").alias("component_id")
-    )
+    # The smallest end that a fingerprint reaches names the smallest document; a null id comes after all others.
+    firsts = prints.groupBy("print").agg(F.coalesce(F.min("id"), F.lit(NO_ID)).alias("first"))
+    components = connected_components(linked_fingerprints(firsts, max_bits), "a", "b").select("node.print", F.col("component.first").alias("least"))
+    least = F.coalesce("least", "first")
+    groups = firsts.join(components, "print", "left").select(F.col("print").alias("key"), F.when(least != NO_ID, least).alias("component_id"))
     groups = stored(groups, "fingerprint-components")
     return prints.join(groups, prints["print"] == groups["key"]).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"

@@ -67,8 +67,8 @@ def test_crowded_groups_keep_their_links(spark, monkeypatch):
     # All agree on bits 18 to 63, which two ways of cutting lead to; only the first two are close.
     differing = [(), (0, 14), (1, 2, 3, 4, 5), (6, 7, 8, 9, 10), (11, 12, 13, 15, 16), (1, 2, 6, 7, 11, 12)]
     prints = [0x123456789ABC0000 ^ sum(1 << b for b in bits) for bits in differing]
-    links = nd.linked_fingerprints(spark.createDataFrame([(p,) for p in prints], "print long"), 2)
-    assert {frozenset(r) for r in links.collect()} == {frozenset(prints[:2])}
+    links = nd.linked_fingerprints(spark.createDataFrame(list(zip(prints, range(6))), "print long, first long"), 2)
+    assert {frozenset((r.a.print, r.b.print)) for r in links.collect()} == {frozenset(prints[:2])}
 
 
 def test_one_of_each_group_stays(spark):
