@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.llm.tables import let, packed, table
-from jobledger.session import stored
+from jobledger.session import new_run_dir, stored
 
 
 @dataclass(frozen=True)
@@ -97,10 +97,12 @@ def _blobs(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def updated_ledger(docs: DataFrame, ledger: DataFrame | None = None, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The ledger rows of all blobs in ``docs``, with the scans that ``ledger`` lacks made.
+    """``ledger`` with the scans made that it lacks for the texts of ``docs``.
 
-    ``ledger`` has the columns of ``LEDGER``; findings of rule versions that are
-    no longer among ``rules`` are dropped. A null text counts as empty.
+    ``ledger`` has the columns of ``LEDGER``. It keeps texts that ``docs`` no
+    longer has, so that they aren't scanned again should they return. Where a
+    text is scanned, findings of rule versions that are no longer among
+    ``rules`` are dropped. A null text counts as empty.
     """
     texts = _blobs(docs, text_col).select("blob", "text")
     keys = F.array(*[F.lit(r.key) for r in rules])
@@ -118,9 +120,7 @@ def updated_ledger(docs: DataFrame, ledger: DataFrame | None = None, text_col: s
         old = F.coalesce(_of_kind(rule.kind), F.array().cast(FINDINGS))
         parts.append(F.when(F.array_contains(seen, rule.key), old).otherwise(_matches(F.col("text"), rule, rank)))
     new = texts.select("blob", keys.alias("scanned"), F.array_sort(F.concat(*parts)).alias("findings"))
-    if ledger is not None:
-        new = new.unionByName(ledger.join(_blobs(docs, text_col).select("blob").distinct(), "blob", "left_semi").join(complete, "blob", "left_semi"))
-    return new
+    return new if ledger is None else new.unionByName(ledger.join(texts.select("blob"), "blob", "left_anti"))
 
 
 def with_findings(docs: DataFrame, ledger: DataFrame, text_col: str = "text") -> DataFrame:
@@ -144,10 +144,17 @@ def redacted(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") ->
     return rows.select(*[(new if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: secrets of each kind and where they are, in code points."""
+def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Per document: secrets of each kind and where they are, in code points.
+
+    Texts that the ledger in ``ledger_dir`` knows aren't scanned again. The
+    ledger for the next run is written to ``out_dir``, a new folder.
+    """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    found = with_findings(docs, stored(updated_ledger(docs), "secrets"))
+    target = out_dir or new_run_dir(spark, "secrets")
+    earlier = spark.read.schema(LEDGER).parquet(ledger_dir) if ledger_dir else None
+    updated_ledger(docs, earlier).write.option("compression", "zstd").parquet(target)
+    found = with_findings(docs, spark.read.schema(LEDGER).parquet(target))
     base = [r.kind for r in RULES[:3]]
     listed = lambda x: F.array_join(F.transform(x, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     counts = [F.size(_of_kind(k)).cast("long").alias(f"n_{k}") for k in base]
