@@ -126,6 +126,37 @@ def totals(jobs: DataFrame, daily: DataFrame, materials: DataFrame) -> DataFrame
     )
 
 
+def invoice_corrections(jobs: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Numbered jobs whose labour or materials differ between two :func:`invoice_totals`, with both bills."""
+    sums = {"labour": "labour", "materials": "materials", "grand_total": "total"}
+    side = lambda df, name: df.select("job_id", *[F.col(c).alias(f"{name}_{short}") for c, short in sums.items()])
+    numbered = jobs.where("invoice_number is not null").select(F.col("id").alias("job_id"), "invoice_number")
+    both = numbered.join(side(before, "old"), "job_id").join(side(after, "new"), "job_id")
+    changed = both.where("old_labour <> new_labour or old_materials <> new_materials")
+    sides = [f"{side}_{short}" for short in sums.values() for side in ("old", "new")]
+    return changed.select("job_id", "invoice_number", *sides, (F.col("new_total") - F.col("old_total")).cast(MONEY_TYPE).alias("difference"))
+
+
+def audit_records(accounts: DataFrame, jobs: DataFrame, of_jobs: dict[str, DataFrame]) -> DataFrame:
+    """Records that no bill can reach, and invoice numbers that several jobs have.
+
+    ``of_jobs`` are tables with ``id`` and ``job_id``, by name. Findings are
+    unknown_customer, unknown_job and repeated_number; ``value`` is the unknown
+    id or the number.
+    """
+
+    def found(rows: DataFrame, finding: str, table: str, value: str) -> DataFrame:
+        labels = F.lit(finding).alias("finding"), F.lit(table).alias("table")
+        return rows.select(*labels, F.col("id").alias("record_id"), F.col(value).cast("string").alias("value"))
+
+    out = found(jobs.join(accounts.select(F.col("id").alias("customer_id")), "customer_id", "left_anti"), "unknown_customer", "jobs", "customer_id")
+    for name, rows in of_jobs.items():
+        lost = rows.select("id", "job_id").join(jobs.select(F.col("id").alias("job_id")), "job_id", "left_anti")
+        out = out.unionByName(found(lost, "unknown_job", name, "job_id"))
+    repeated = jobs.where("invoice_number is not null").groupBy("invoice_number").count().where("count > 1")
+    return out.unionByName(found(jobs.join(repeated, "invoice_number"), "repeated_number", "jobs", "invoice_number"))
+
+
 def itemised_invoices(
     jobs: DataFrame, accounts: DataFrame, entries: DataFrame, materials: DataFrame, as_of: datetime | str, min_seconds: int = 108
 ) -> DataFrame:

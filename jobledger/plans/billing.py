@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobledger.operators import billing as B
+from jobledger.operators import changes as C
 from jobledger.plans import DEFAULT_AS_OF
 from jobledger.plans.entry_sql import cents_half_up, entries_cte, money, rate_cents
-from jobledger.session import new_run_dir
+from jobledger.session import new_run_dir, work_root
 from jobledger.sources.tables import read_tables
 
 DEFAULT_ISSUER = 100001  # the worker whose business profile issues the invoices
@@ -43,13 +46,24 @@ def written_invoices(
 ) -> DataFrame:
     """Write one nested JSON invoice per job and read the written documents back.
 
-    Each run writes all invoices to a folder of its own, which takes the place of the last run's.
+    Each run writes all invoices to a new folder in ``out_dir`` and then names
+    it there as the current one, so that a rerun replaces the earlier documents
+    at once (see :func:`current_invoices`).
     """
     jobs, accounts, entries, materials = read_tables(spark, data_dir, "jobs", "accounts", "time_entries", "job_materials")
     docs = B.invoice_documents(jobs, accounts, _issuer(spark, data_dir, issuer), entries, materials, as_of, min_seconds)
-    target = out_dir or new_run_dir(spark, "invoice_documents")
-    docs.write.json(target)
-    return spark.read.schema(docs.schema).json(target)
+    target = out_dir or f"{work_root(spark)}/invoice_documents"
+    run = f"documents-{uuid.uuid4().hex}"
+    docs.write.json(f"{target}/{run}")
+    written = spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(run).alias("run"))
+    written.write.mode("append").parquet(f"{target}/runs")
+    return spark.read.schema(docs.schema).json(f"{target}/{run}")
+
+
+def current_invoices(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The documents of the last complete invoice run into ``out_dir``."""
+    last = spark.read.parquet(f"{out_dir}/runs").agg(F.max_by("run", "written_at")).first()[0]
+    return spark.read.json(f"{out_dir}/{last}")
 
 
 def invoice_documents(
@@ -79,6 +93,22 @@ def itemised_invoices(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     return B.itemised_invoices(*read_tables(spark, data_dir, "jobs", "accounts", "time_entries", "job_materials"), as_of)
 
 
+def invoice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered jobs whose bill changed through posted corrections of times, materials or rates."""
+    names = ["jobs", "time_entries", "job_materials", "form_posts", "profiles"]
+    jobs, entries, materials, posts, profiles = read_tables(spark, data_dir, *names)
+    corrected = C.entries_with_corrections(entries, C.correct_time_entries(entries, posts, profiles)).select(*entries.columns)
+    after = B.invoice_totals(C.apply_job_updates(jobs, posts)[0], corrected, C.apply_material_changes(materials, posts))
+    return B.invoice_corrections(jobs, B.invoice_totals(jobs, entries, materials), after)
+
+
+def audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work that no bill can reach, because its job or customer is gone, and invoice numbers used twice."""
+    of_jobs = ["time_entries", "job_materials", "job_notes", "job_images"]
+    accounts, jobs, *rows = read_tables(spark, data_dir, "accounts", "jobs", *of_jobs)
+    return B.audit_records(accounts, jobs, dict(zip(of_jobs, rows)))
+
+
 def assign_invoice_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number requested invoices and write the next version of the jobs table."""
     jobs, posts = read_tables(spark, data_dir, "jobs", "form_posts")
@@ -133,6 +163,19 @@ t AS (SELECT j.id AS job_id, CAST(coalesce(lm.m, 0) AS BIGINT) AS labour_minutes
 SELECT job_id, labour_minutes, labour, materials, CAST(labour + materials AS DECIMAL(18,2)) AS grand_total FROM t
 """
 
+AUDIT_RECORDS_SQL = """
+SELECT 'unknown_customer' AS finding, 'jobs' AS "table", id AS record_id, CAST(customer_id AS VARCHAR) AS value
+FROM jobs WHERE customer_id NOT IN (SELECT id FROM accounts)
+UNION ALL
+SELECT 'unknown_job', t, id, CAST(job_id AS VARCHAR) FROM (
+  SELECT 'time_entries' AS t, id, job_id FROM time_entries UNION ALL SELECT 'job_materials', id, job_id FROM job_materials
+  UNION ALL SELECT 'job_notes', id, job_id FROM job_notes UNION ALL SELECT 'job_images', id, job_id FROM job_images
+) WHERE job_id NOT IN (SELECT id FROM jobs)
+UNION ALL
+SELECT 'repeated_number', 'jobs', id, invoice_number FROM jobs
+WHERE invoice_number IN (SELECT invoice_number FROM jobs GROUP BY invoice_number HAVING count(*) > 1)
+"""
+
 INVOICE_HEADERS_SQL = """
 SELECT j.id AS job_id, printf('2026-%04d', j.id) AS invoice_number,
        CAST(DATE '1970-01-01' + CAST(floor(epoch_us(j.creation_date) / 86400000000) AS INTEGER) AS DATE) AS invoice_date,

@@ -51,7 +51,8 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, columns: list[str]) -> list[tuple]:
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q").fetchall()
+    names = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {names} FROM ({sql}) q").fetchall()
     return sorted((tuple(_norm(x) for x in r) for r in rel), key=repr)
 
 

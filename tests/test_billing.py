@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
+from jobledger.functions import times as T
 from jobledger.operators import billing as B
 from jobledger.operators import entries as E
 from jobledger.operators import jobs as J
+from jobledger.plans import billing as PB
+from jobledger.plans import changes as PX
+from jobledger.sources.tables import load_table
 
 ENTRY_COLS = "id long, job_id long, worker_id long, start_time string, end_time string"
 JOB_COLS = (
@@ -141,3 +146,35 @@ def test_assign_invoice_numbers_continues_the_count(spark):
     )
     got = {r.job_id: (r.outcome, r.invoice_number) for r in B.assign_invoice_numbers(js, posts).collect()}
     assert got == {2: ("assigned", "2025-0002"), 3: ("assigned", "2025-0003"), 1: ("kept", "2025-0001"), 99: ("rejected", None)}
+
+
+def test_corrected_bills_are_found(spark, sf_tiny):
+    """Against both bills worked out per job from the written next tables."""
+    corrected = {r.id: r for r in PX.correct_time_entries(spark, sf_tiny).collect()}
+    entries = T.with_entry_times(load_table(spark, sf_tiny, "time_entries")).collect()
+    step = lambda start, end: 0 if not (start and end and end > start) else (end - start + dt.timedelta(seconds=150)) // dt.timedelta(seconds=300) * 5
+    minutes, materials = [defaultdict(int), defaultdict(int)], [defaultdict(Decimal), defaultdict(Decimal)]
+    for e in entries:
+        minutes[0][e.job_id] += step(e.start_utc, e.end_utc)
+        minutes[1][e.job_id] += step(corrected[e.id].start_utc, corrected[e.id].end_utc)
+    for side, rows in enumerate([load_table(spark, sf_tiny, "job_materials"), PX.apply_material_changes(spark, sf_tiny)]):
+        for m in rows.collect():
+            materials[side][m.job_id] += (m.quantity or 0) * (m.price or 0)
+    cents = lambda x: Decimal(x).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    now = {r.id: r for r in PX.apply_job_updates(spark, sf_tiny).collect()}
+    want = {}
+    for job in load_table(spark, sf_tiny, "jobs").where("invoice_number is not null").collect():
+        if job.id in now:
+            rates = job.base_rate or 0, now[job.id].base_rate or 0
+            bills = [(cents(minutes[k][job.id] * rates[k] / Decimal(60)), cents(materials[k][job.id])) for k in (0, 1)]
+            if bills[0] != bills[1]:
+                want[job.id] = job.invoice_number, *bills[0], *bills[1], sum(bills[1]) - sum(bills[0])
+    got = PB.invoice_corrections(spark, sf_tiny).collect()
+    assert want and {r.job_id: (r.invoice_number, r.old_labour, r.old_materials, r.new_labour, r.new_materials, r.difference) for r in got} == want
+
+
+def test_a_rerun_replaces_the_invoices(spark, sf_tiny, scratch):
+    for _ in range(2):
+        docs = PB.invoice_documents(spark, sf_tiny, out_dir=f"{scratch}/invoices")
+    current = PB.current_invoices(spark, f"{scratch}/invoices")
+    assert current.count() == docs.count() == current.select("job_id").distinct().count() > 0
