@@ -422,14 +422,12 @@ def apply_image_changes(images: DataFrame, posts: DataFrame) -> DataFrame:
     """Attachment description and tag edits and deletions, for rows of the named job."""
     p = valid_posts(posts, ["image_update", "image_delete"])
     op = F.when(F.col("kind") == "image_update", "update").otherwise("delete")
-    fields = ["filename", "description", "tags"]
-    values = {"filename": F.lit(None).cast("string"), "description": field("description"), "tags": field("tags")}
-    sets = {"filename": F.lit(False), "description": has("description"), "tags": has("tags")}
+    fields = [c for c in images.columns if c not in ("id", "job_id")]
+    values = {c: (field(c) if c in ("description", "tags") else F.lit(None)).cast(images.schema[c].dataType) for c in fields}
+    sets = {c: has(c) if c in ("description", "tags") else F.lit(False) for c in fields}
     changes = _changes(p, F.col("target_id"), op, values, sets, guard=F.col("job_id")).withColumnRenamed("_k", "id")
-    out = apply_row_changes(
-        images.select("id", "job_id", *fields), changes, "id", fields, guard="job_id", updatable=["description", "tags"]
-    )
-    return out.select("id", "job_id", "filename", "description", "tags")
+    out = apply_row_changes(images, changes, "id", fields, guard="job_id", updatable=["description", "tags"])
+    return out.select(*images.columns)
 
 
 # ---------------------------------------------------------------- notes

@@ -49,7 +49,8 @@ def apply_material_changes(spark: SparkSession, data_dir: str, out_dir: str | No
 def apply_image_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     images, posts = read_tables(spark, data_dir, "job_images", "form_posts")
     target = out_dir or new_run_dir(spark, "apply_image_changes")
-    return _write_and_read(spark, C.apply_image_changes(images, posts), f"{target}/job_images")
+    changed = _write_and_read(spark, C.apply_image_changes(images, posts), f"{target}/job_images")
+    return changed.select("id", "job_id", "filename", "description", "tags")
 
 
 def create_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
