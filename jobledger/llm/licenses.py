@@ -1,9 +1,10 @@
-"""License notices and texts in documents: looked up by name or fingerprint, confirmed by alignment.
+"""License notices and texts in documents: found by fingerprints, confirmed by alignment.
 
-A short notice must hold the name of its license, so every place of such a name
-is a candidate. Full texts are found by their five-word shingles, which are
-winnowed: of every few neighbours the one with the smallest hash goes into an
-inverted index. The words at a candidate are aligned with the template, allowing
+Templates lie in an inverted index of their shingles. Full texts have shingles
+of five words, which are winnowed: of every few neighbours the one with the
+smallest hash is kept. Short notices have all their word pairs in it, and a
+place is a candidate if enough of them are near it for the share of words that
+must be present. The words at a candidate are aligned with the template, allowing
 for a few words more or less, and it is reported if enough of the template is
 present, its version number included. Where several templates fit the same
 words, the best one counts.
@@ -12,11 +13,13 @@ words, the best one counts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from importlib.resources import files
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -27,8 +30,11 @@ from pyspark.sql import functions as F
 from jobledger.llm.tables import table
 
 SHINGLE = 5
+PAIR = 2
 WINNOW = 4
 BAND = 8
+#: Words that may be added within a short notice besides those it lacks.
+ADDED = 2
 WORD = re.compile(r"[^\W_]+")
 #: Public license notices, as they are put into files and pages.
 NOTICES = {
@@ -47,7 +53,7 @@ NOTICES = {
 }
 
 
-#: Words that name a license. A short notice is looked up by the first one in it.
+#: Words that name a license. A short notice is only confirmed if its own are there.
 NAMES = frozenset("apache mit gnu gpl gplv2 gplv3 lgpl lgplv2 lgplv3 agpl agplv3 bsd isc mozilla mpl cc cc0 creative".split())
 #: Words that tell a license from others of its family.
 VARIANTS = frozenset("lesser library affero nc sa nd noncommercial sharealike noderivatives noderivs share alike derivatives".split())
@@ -105,7 +111,7 @@ class Template:
 
     @cached_property
     def anchor(self) -> int | None:
-        """The place of the name by which a short notice is looked up."""
+        """The place of the name that makes a short notice one of its license."""
         return next((k for k, w in enumerate(self.words) if w in NAMES), None) if len(self.words) <= LONG else None
 
     @cached_property
@@ -118,39 +124,58 @@ class Template:
         near = lambda k: Counter(text[max(0, start + k - self.band) : max(0, start + k + LONG + self.band)])
         return sum((near(k) & part).total() for k, part in self.parts)
 
+    def least_pairs(self, least: float) -> int:
+        """Word pairs that are left if each missing word breaks two of them and ``ADDED`` more words one each."""
+        missing = int(len(self.words) * (1 - least) + 1e-9)
+        return max(1, len(self.words) - 1 - 2 * missing - ADDED)
+
     @cached_property
     def band(self) -> int:
         return BAND + len(self.words) // 100
 
 
-def shingle_hashes(found: list[str]) -> np.ndarray:
-    """A hash for every run of ``SHINGLE`` words."""
-    if len(found) < SHINGLE:
+def shingle_hashes(found: list[str], size: int) -> np.ndarray:
+    """A hash for every run of ``size`` words."""
+    if len(found) < size:
         return np.zeros(0, np.uint64)
     flat = np.empty(len(found), object)
     flat[:] = found
     hashes = pd.util.hash_array(flat)
-    total = np.zeros(len(found) - SHINGLE + 1, np.uint64)
-    for k in range(SHINGLE):
+    total = np.zeros(len(found) - size + 1, np.uint64)
+    for k in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(total)]
     return total
 
 
-def lookup(templates: list[Template]) -> tuple[dict[str, list[tuple[int, int]]], dict[int, list[tuple[int, int]]]]:
-    """For each name and each selected shingle hash, the templates that have it and at which word.
+class Index:
+    """For each selected shingle hash of one length, the templates that have it and at which word."""
 
-    Of templates with few shingles, all are selected.
-    """
-    by_name, by_hash = defaultdict(list), defaultdict(list)
-    for k, template in enumerate(templates):
-        if template.anchor is not None:
-            by_name[template.words[template.anchor]].append((k, template.anchor))
-            continue
-        hashes = shingle_hashes(template.words)
-        winnow = WINNOW if len(template.words) > LONG else 1
-        for at in sorted({w + int(np.argmin(hashes[w : w + winnow])) for w in range(len(hashes) - winnow + 1)}):
-            by_hash[int(hashes[at])].append((k, at))
-    return dict(by_name), dict(by_hash)
+    def __init__(self, templates: list[Template], size: int, winnow: int):
+        self.size, self.places = size, defaultdict(list)
+        for k, template in enumerate(templates):
+            if (len(template.words) > LONG) != (size == SHINGLE):
+                continue
+            hashes = shingle_hashes(template.words, size)
+            for at in sorted({w + int(np.argmin(hashes[w : w + winnow])) for w in range(len(hashes) - winnow + 1)}):
+                self.places[int(hashes[at])].append((k, at))
+        self.known = np.array(sorted(self.places), np.uint64)
+
+    def starts(self, found: list[str]) -> dict[int, Counter]:
+        """For each template, where it would start by its shingles in a text, and how many say so."""
+        starts, hashes = defaultdict(Counter), shingle_hashes(found, self.size)
+        if len(self.known):
+            for at in np.flatnonzero(self.known[np.searchsorted(self.known[:-1], hashes)] == hashes).tolist():
+                for k, offset in self.places[int(hashes[at])]:
+                    starts[k][at - offset] += 1
+        return starts
+
+
+def supported(places: Counter, least: int, band: int) -> Counter:
+    """The starts that ``least`` shingles agree on, give or take ``band`` words."""
+    order = sorted(places)
+    sums = [0, *accumulate(places[p] for p in order)]
+    near = lambda p: sums[bisect_right(order, p + band)] - sums[bisect_left(order, p - band)]
+    return Counter({p: places[p] for p in order if near(p) >= least})
 
 
 def aligned(template: list[str], text: list[str], start: int, band: int = BAND) -> tuple[int, int, int]:
@@ -174,25 +199,19 @@ def aligned(template: list[str], text: list[str], start: int, band: int = BAND)
     return max(best.values(), default=(0, 0, 0), key=better)
 
 
-def notices_in(text: str, templates: list[Template], by_name: dict, by_hash: dict, known: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
+def notices_in(text: str, templates: list[Template], indexes: list[Index], least: float) -> list[tuple[str, float, int, int]]:
     """(license, coverage, start, stop) of each notice, in code points."""
     # Lower-casing a whole text may change its length and its words, so it is done word by word.
     found = [w.lower() for w in WORD.findall(text)]
-    starts = defaultdict(Counter)
-    for at, word in enumerate(found):
-        if word in by_name:
-            for k, offset in by_name[word]:
-                starts[k][at - offset] += 1
-    hashes = shingle_hashes(found)
-    for at in np.flatnonzero(known[np.searchsorted(known[:-1], hashes)] == hashes).tolist() if len(known) else ():
-        for k, offset in by_hash[int(hashes[at])]:
-            starts[k][at - offset] += 1
+    starts = {k: places for index in indexes for k, places in index.starts(found).items()}
     fits = []
     for k, places in starts.items():
         template, done = templates[k], []
         size, band = len(template.words), template.band
         if len(found) < least * size:
             continue
+        if size <= LONG:
+            places = supported(places, template.least_pairs(least), band)
         # The places with the most shingles come first, so that a full text is aligned once.
         for start, _ in sorted(places.items(), key=lambda x: (-x[1], x[0])):
             if size > LONG and any(first <= start + size // 2 <= end for first, end in done):
@@ -221,19 +240,18 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, id_c
 
     ``coverage`` is the share of the template's words that are present in order;
     notices below ``least`` are left out, and so are short ones with another
-    version number. Templates without a license's name need ``SHINGLE`` words.
+    version number. Templates need two words.
     Texts without a notice, empty and null ones have no row; repeated rows each
     have theirs.
     """
     texts = notices.items() if notices else [*NOTICES.items(), *_wordings(), *_full_texts()]
     templates = [Template(name, WORD.findall(text.lower())) for name, text in texts]
-    by_name, by_hash = lookup(templates)
-    known = np.array(sorted(by_hash), np.uint64)
+    indexes = [Index(templates, SHINGLE, WINNOW), Index(templates, PAIR, 1)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
-            rows = [(k, *x) for k in range(len(texts)) for x in notices_in(texts[k].as_py() or "", templates, by_name, by_hash, known, least)]
+            rows = [(k, *x) for k in range(len(texts)) for x in notices_in(texts[k].as_py() or "", templates, indexes, least)]
             kinds = (pa.string(), pa.float64(), pa.int64(), pa.int64())
             columns = [pa.array([r[k + 1] for r in rows], kind) for k, kind in enumerate(kinds)]
             owners = batch.column(0).take(pa.array([r[0] for r in rows], pa.int64()))

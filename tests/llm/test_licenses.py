@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from jobledger.llm import licenses
 
@@ -61,3 +62,34 @@ def test_versions_and_full_texts(spark):
 def test_short_notices_with_a_word_changed(spark):
     texts = ["Licensed under Apache License, Version 2.0", "Licensed under the MIT License", "Published under the MIT License", "Released under MIT License", "Shared under CC BY-NC 4.0"]
     assert found_in(spark, texts) == [["Apache-2.0"], ["MIT"], ["MIT"], ["MIT"], ["CC-BY-NC-4.0"]]
+
+
+class EveryPlace:
+    """Stands in for an index: every template may start anywhere."""
+
+    def __init__(self, templates):
+        self.templates = templates
+
+    def starts(self, found):
+        return {k: Counter({at: 1000 for at in range(-len(t.words), len(found))}) for k, t in enumerate(self.templates)}
+
+
+def test_fingerprints_miss_no_notice_that_alignment_finds():
+    # Notices made up for the test: up to a fifth of the words changed or left out, and a word or two added.
+    rng = random.Random(11)
+    short = [licenses.Template(n, licenses.WORD.findall(t.lower())) for n, t in [*licenses.NOTICES.items(), *licenses._wordings()]]
+    short = [t for t in short if len(t.words) <= licenses.LONG]
+    indexes, found = [licenses.Index(short, licenses.SHINGLE, licenses.WINNOW), licenses.Index(short, licenses.PAIR, 1)], 0
+    for _ in range(60):
+        words = list(rng.choice(short).words)
+        for _ in range(rng.randrange(len(words) // 5 + 1)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], ["other"]])
+        for _ in range(rng.randrange(licenses.ADDED + 1)):
+            words.insert(rng.randrange(len(words)), "more")
+        text = " ".join(["code", "under", "the"][: rng.randrange(4)] + words + ["and", "so", "on"])
+        want = licenses.notices_in(text, short, [EveryPlace(short)], 0.8)
+        got = licenses.notices_in(text, short, indexes, 0.8)
+        assert [x[:2] for x in got] == [x[:2] for x in want], text
+        found += len(want)
+    assert found > 30
