@@ -93,6 +93,8 @@ def damaged_records(original: DataFrame, replica: DataFrame) -> DataFrame:
                 nodes = nodes.groupBy("archive", "start").agg(F.array_join(F.array_sort(F.collect_list("hash")), ",").alias("hash"))
             sides.append(nodes.select("archive", place, F.col("hash").alias(name)))
         differ = sides[0].join(sides[1], ["archive", place], "full").where(~F.col("original_hash").eqNullSafe(F.col("replica_hash")))
-        suspects = differ.select("archive", F.col(place).alias("over"))
+        if level:
+            # Both replicas read the suspects on the next level, which would otherwise double the plan each time.
+            suspects = stored(differ.select("archive", F.col(place).alias("over")), "fixity")
     state = F.when(F.col("replica_hash").isNull(), "missing").when(F.col("original_hash").isNull(), "extra").otherwise("changed")
     return differ.select("archive", "start", state.alias("state"), "original_hash", "replica_hash")
