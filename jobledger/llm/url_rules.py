@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from jobledger.llm.tables import table
 
-#: URLs in a range, on average, and sampled keys per range to set its bounds.
+#: URLs in a range, on average, and sampled keys per range to set its bounds. Beyond so many ranges they grow instead.
 RANGE_ROWS = 20_000
+MOST_RANGES = 5_000
 SAMPLED = 30
 LAST = "\U0010ffff"
 RULES = [
@@ -84,7 +85,7 @@ def judged_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
     # The last part tells equal URLs apart, so that even one URL's rows can be split.
     urls = urls.withColumn("key", F.concat("labels", "path", F.lit("\0"), F.hex(F.xxhash64("id"))))
     rows = urls.count()
-    ranges = rows // RANGE_ROWS + 1
+    ranges = min(rows // RANGE_ROWS + 1, MOST_RANGES)
     sample = urls.select("key").sample(min(1.0, SAMPLED * ranges / max(rows, 1)), seed=3) if ranges > 1 else urls.select("key").limit(0)
     keys = sorted(r.key for r in sample.collect())
     bounds = np.array(keys[:: max(1, len(keys) // ranges)][1:], dtype=object)
