@@ -198,7 +198,7 @@ def test_clean_material_posts_rules(spark):
     assert got == {1: ("Glue", 1.5, 2.35), 2: ("Tape", 0.0, 0.0), 4: ("Nails", 0.0, 0.0)}
 
 
-IMAGE_COLS = ["id", "job_id", "filename", "description", "tags"]
+IMAGE_COLS = ["id", "job_id", "filename", "description", "timestamp", "location", "tags"]
 
 
 def test_image_changes_match_replay(spark, folder):
