@@ -10,10 +10,26 @@ from pyspark.sql import functions as F
 
 from jobledger.functions import times as T
 from jobledger.operators.attachments import file_name
+from jobledger.session import stored
 
 DEFAULT_EXPIRY_HOURS = 24
 
 
+def _asked(requests: DataFrame) -> DataFrame:
+    """Requests with ``_ids``: the distinct image ids they list, in order; none for all images of the job."""
+    none = F.array().cast("array<bigint>")
+    return requests.withColumn("_ids", F.sort_array(F.array_distinct(F.coalesce("image_ids", none))))
+
+
+def _shared_images(asked: DataFrame, images: DataFrame) -> DataFrame:
+    """(job_id, _ids, image_id): the images behind each different request, however many links ask for the same."""
+    sets = asked.select("job_id", "_ids").distinct()
+    job_images = images.select(F.col("id").alias("image_id"), "job_id")
+    listed = sets.where(F.size("_ids") > 0).withColumn("image_id", F.explode("_ids")).join(job_images, ["image_id", "job_id"], "left_semi")
+    everything = sets.where(F.size("_ids") == 0).join(job_images, "job_id")
+    return listed.unionByName(everything).distinct()
+
+
 def share_manifest(requests: DataFrame, jobs: DataFrame, accounts: DataFrame, images: DataFrame) -> DataFrame:
     """Per token: the job, the image set it shares (sorted ids), expiry and customer, or a reject.
 
@@ -21,35 +37,22 @@ def share_manifest(requests: DataFrame, jobs: DataFrame, accounts: DataFrame, im
     that are images of that job count, each once. A share is ok when its job
     exists and the set is not empty.
     """
-    req = requests.select(
-        "token",
-        "job_id",
-        "created_at",
-        F.coalesce(F.col("expiry_hours"), F.lit(DEFAULT_EXPIRY_HOURS)).alias("_hours"),
-        F.coalesce(F.size("image_ids"), F.lit(0)).alias("_listed"),
-        "image_ids",
-    )
-    job_images = images.select(F.col("id").alias("image_id"), "job_id")
-    listed = (
-        req.where(F.col("_listed") > 0)
-        .select("token", "job_id", F.explode("image_ids").alias("image_id"))
-        .join(job_images, ["image_id", "job_id"], "left_semi")
+    req = _asked(requests).select("token", "job_id", "created_at", F.coalesce(F.col("expiry_hours"), F.lit(DEFAULT_EXPIRY_HOURS)).alias("_hours"), "_ids")
+    sets = _shared_images(req, images).groupBy("job_id", "_ids").agg(
+        F.sort_array(F.collect_list("image_id")).alias("_images"), F.count(F.lit(1)).alias("_count")
     )
-    everything = req.where(F.col("_listed") == 0).select("token", "job_id").join(job_images, "job_id", "inner")
-    chosen = listed.unionByName(everything.select("token", "job_id", "image_id")).distinct()
-    sets = chosen.groupBy("token").agg(F.sort_array(F.collect_list("image_id")).alias("_images"))
     customers = jobs.select(F.col("id").alias("job_id"), "customer_id", F.lit(True).alias("_job_exists")).join(
         accounts.select(F.col("id").alias("customer_id"), F.col("name").alias("_customer")), "customer_id", "left"
     )
-    out = req.join(sets, "token", "left").join(customers, "job_id", "left")
-    ok = F.coalesce(F.col("_job_exists"), F.lit(False)) & (F.coalesce(F.size("_images"), F.lit(0)) > 0)
+    out = req.join(customers, "job_id", "left").join(sets, ["job_id", "_ids"], "left")
+    ok = F.coalesce(F.col("_job_exists"), F.lit(False)) & F.col("_count").isNotNull()
     empty = F.array().cast("array<bigint>")
     return out.select(
         "token",
         "job_id",
         F.when(ok, "ok").otherwise("rejected").alias("status"),
         F.when(ok, F.col("_images")).otherwise(empty).alias("images"),
-        F.when(ok, F.size("_images")).otherwise(F.lit(0)).cast("int").alias("image_count"),
+        F.when(ok, F.col("_count")).otherwise(F.lit(0)).cast("int").alias("image_count"),
         F.timestamp_add("HOUR", F.col("_hours"), F.col("created_at")).alias("expires"),
         F.when(ok, F.col("_customer")).alias("customer_name"),
     )
@@ -77,33 +80,34 @@ def file_keys(files: DataFrame) -> DataFrame:
     ).where(F.col("job_id").isNotNull())
 
 
-def bundle_contents(resolved: DataFrame, manifest: DataFrame, images: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(archives, members): one archive row per used token and the files that go into it."""
+def bundle_contents(
+    resolved: DataFrame, manifest: DataFrame, requests: DataFrame, images: DataFrame, files: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """(archives, members): one archive row per used token, and the files that go into it.
+
+    Links that ask for the same images of a job have the same ``bundle``, the
+    smallest token of them, and the members are listed once per bundle.
+    """
     first_ok = resolved.where(F.col("outcome") == "ok").groupBy("token").agg(F.min("accessed_at").alias("_first_ok"))
-    shares = manifest.where(F.col("status") == "ok").join(first_ok, "token", "inner")
-    archives = shares.select(
-        "token",
-        "job_id",
-        F.format_string("job_%d_files_%s.zip", F.col("job_id"), F.date_format(T.utc_date(F.col("_first_ok")), "yyyyMMdd")).alias(
-            "archive_name"
-        ),
-    )
-    wanted = (
-        shares.select("token", "job_id", F.explode("images").alias("image_id"))
-        .join(images.select(F.col("id").alias("image_id"), "job_id", "filename"), ["image_id", "job_id"], "inner")
-    )
+    shares = manifest.where(F.col("status") == "ok").select("token").join(first_ok, "token").join(_asked(requests).select("token", "job_id", "_ids"), "token")
+    bundles = shares.groupBy("job_id", "_ids").agg(F.min("token").alias("bundle"))
+    day = F.date_format(T.utc_date(F.col("_first_ok")), "yyyyMMdd")
+    archives = shares.join(bundles, ["job_id", "_ids"]).select("token", "bundle", F.format_string("job_%d_files_%s.zip", F.col("job_id"), day).alias("archive_name"))
     members = (
-        wanted.join(file_keys(files), ["job_id", "filename"], "inner")
-        .groupBy("token", "filename")
-        .agg(F.min_by(F.struct("path", "length", "content"), F.col("image_id")).alias("_f"))
-        .select("token", "filename", F.col("_f.path").alias("path"), F.col("_f.length").alias("length"), F.col("_f.content").alias("content"))
+        _shared_images(bundles, images)
+        .join(bundles, ["job_id", "_ids"])
+        .join(images.select(F.col("id").alias("image_id"), "job_id", "filename"), ["image_id", "job_id"])
+        .join(file_keys(files).drop("content"), ["job_id", "filename"])
+        .groupBy("bundle", "filename")
+        .agg(F.min(F.struct("image_id", "path", "length")).alias("_f"))
+        .select("bundle", "filename", "_f.path", "_f.length")
     )
     return archives, members
 
 
 def bundle_summary(archives: DataFrame, members: DataFrame) -> DataFrame:
-    counts = members.groupBy("token").agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("total_bytes"))
-    return archives.join(counts, "token", "left").select(
+    counts = members.groupBy("bundle").agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("total_bytes"))
+    return archives.join(counts, "bundle", "left").select(
         "token",
         "archive_name",
         F.coalesce(F.col("file_count"), F.lit(0)).cast("long").alias("file_count"),
@@ -111,16 +115,19 @@ def bundle_summary(archives: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def write_archives(archives: DataFrame, members: DataFrame, out_root: str, partitions: int | None = None) -> DataFrame:
+def write_archives(archives: DataFrame, members: DataFrame, files: DataFrame, out_root: str, partitions: int | None = None) -> DataFrame:
     """Write one zip per token under ``<out_root>/<token>/<archive name>``, streaming members in order.
 
     Rows are clustered by token and sorted, and each task appends members to
     the open archive as they arrive, so no archive is ever held in memory
-    whole; a token with no stored files still gets an empty archive.
+    whole; a token with no stored files still gets an empty archive. Each
+    bundle is packed once, for its first token, and copied for the others.
     """
     root = out_root.rstrip("/")
-    rows = archives.select("token", "archive_name", F.lit(None).cast("string").alias("filename"), F.lit(None).cast("binary").alias("content")).unionByName(
-        members.join(archives.select("token", "archive_name"), "token").select("token", "archive_name", "filename", "content")
+    first = archives.where("token = bundle").select("token", "archive_name")
+    content = members.join(files.select("path", "content"), "path").withColumnRenamed("bundle", "token")
+    rows = first.select("*", F.lit(None).cast("string").alias("filename"), F.lit(None).cast("binary").alias("content")).unionByName(
+        content.join(first, "token").select("token", "archive_name", "filename", "content")
     )
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartition(n, "token").sortWithinPartitions("token", F.col("filename").asc_nulls_first())
@@ -185,4 +192,22 @@ def write_archives(archives: DataFrame, members: DataFrame, out_root: str, parti
         close()
         yield pd.DataFrame(written, columns=["token", "archive_path"])
 
-    return ordered.mapInPandas(write, "token string, archive_path string")
+    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import shutil
+
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                fs.create_dir(f"{base}/{row.token}", recursive=True)
+                packed = f"{base}/{row.archive_path.removeprefix(root + '/')}"
+                with fs.open_input_stream(packed) as source, fs.open_output_stream(f"{base}/{row.token}/{row.archive_name}") as target:
+                    shutil.copyfileobj(source, target, 1 << 20)
+            paths = root + "/" + batch["token"] + "/" + batch["archive_name"]
+            yield pd.DataFrame({"token": batch["token"], "archive_path": paths})
+
+    packed = stored(ordered.mapInPandas(write, "token string, archive_path string"), "packed-archives")
+    others = archives.where("token <> bundle").join(packed.withColumnRenamed("token", "bundle"), "bundle")
+    copied = others.select("token", "archive_name", "archive_path").repartition(n, "token").mapInPandas(copy, "token string, archive_path string")
+    return packed.unionByName(copied)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobledger.operators import shares as S
-from jobledger.session import new_run_dir
+from jobledger.session import new_run_dir, stored
 from jobledger.sources.tables import read_tables
 
 
@@ -20,12 +20,12 @@ def resolve_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one zip archive per share link with at least one ok visit; return the archive summary."""
-    accesses, images, files = read_tables(spark, data_dir, "share_accesses", "job_images", "attachment_files")
+    accesses, requests, images, files = read_tables(spark, data_dir, "share_accesses", "share_requests", "job_images", "attachment_files")
     manifest = share_manifest(spark, data_dir)
     resolved = S.resolve_shares(accesses, manifest).join(accesses.select("access_id", "accessed_at"), "access_id")
-    archives, members = S.bundle_contents(resolved, manifest, images, files)
+    archives, members = (stored(df, "bundles") for df in S.bundle_contents(resolved, manifest, requests, images, files))
     target = out_dir or new_run_dir(spark, "bundle_shares")
-    S.write_archives(archives, members, f"{target}/archives").write.parquet(f"{target}/written")
+    S.write_archives(archives, members, files, f"{target}/archives").write.parquet(f"{target}/written")
     summary = S.bundle_summary(archives, members)
     summary.write.parquet(f"{target}/summary")
     return spark.read.parquet(f"{target}/summary")

@@ -205,3 +205,23 @@ def test_catalogue_and_files_are_reconciled(spark):
         (4, None, "missing_file", "job_8/doc.pdf"),
         (None, "/u/job_8/new.png", "uncatalogued", "job_8/thumbnails/new.png"),
     }
+
+
+def test_links_to_the_same_images_share_one_bundle(spark, scratch):
+    from datetime import datetime
+
+    from jobledger.operators import shares as S
+
+    at = datetime(2025, 1, 1)
+    requests = spark.createDataFrame([("a", 1, []), ("b", 1, []), ("c", 1, [2, 1]), ("d", 1, [1, 2, 2])], "token string, job_id long, image_ids array<long>")
+    images = spark.createDataFrame([(i, 1, f"{i}.txt") for i in (1, 2, 3)], "id long, job_id long, filename string")
+    files = spark.createDataFrame([(f"/up/job_1/{i}.txt", 1, str(i).encode()) for i in (1, 2, 3)], "path string, length long, content binary")
+    resolved = spark.createDataFrame([(t, "ok", at) for t in "abcd"], "token string, outcome string, accessed_at timestamp")
+    manifest = requests.selectExpr("token", "'ok' AS status")
+    archives, members = S.bundle_contents(resolved, manifest, requests, images, files)
+    assert {r.token: r.bundle for r in archives.collect()} == {"a": "a", "b": "a", "c": "c", "d": "c"}
+    assert sorted((r.bundle, r.filename) for r in members.collect()) == [("a", "1.txt"), ("a", "2.txt"), ("a", "3.txt"), ("c", "1.txt"), ("c", "2.txt")]
+    written = {r.token: r.archive_path for r in S.write_archives(archives, members, files, scratch + "/z").collect()}
+    for token, names in {"a": "123", "b": "123", "c": "12", "d": "12"}.items():
+        with zipfile.ZipFile(local_path(written[token])) as z:
+            assert {n: z.read(n) for n in z.namelist()} == {f"{n}.txt": n.encode() for n in names}
