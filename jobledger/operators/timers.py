@@ -26,6 +26,8 @@ from jobledger.functions.ordering import number_in_order
 STARTS = ["start", "resume"]
 STOPS = ["stop", "pause"]
 HARD_CLOSERS = STARTS + ["stop_all"]
+#: Commands that one task sorts at most, about.
+TASK_COMMANDS = 250_000
 
 
 def _pos(ts: str = "ts", cid: str = "id"):
@@ -33,14 +35,23 @@ def _pos(ts: str = "ts", cid: str = "id"):
     return F.struct(F.col(ts).alias("ts"), F.col(cid).alias("id"))
 
 
+def _by_worker_and_bucket(commands: DataFrame) -> DataFrame:
+    """Commands dealt by worker and bucket, to more tasks than usual when there are very many.
+
+    Every task sorts its share several times, so the share must not grow with the table.
+    """
+    keys = ["worker_id", "_bucket"]
+    needed = commands.count() // TASK_COMMANDS + 1
+    usual = int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return commands.repartition(needed, *keys) if needed > usual else commands.repartition(*keys)
+
+
 def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataFrame:
     """Time entries recorded by the timer, one per start command, with its closing command."""
     # One shuffle by (worker, day) serves the de-duplication (a resent copy has the
     # same worker and time as its original) and every window and group-by below.
     cmds = (
-        commands.select("id", "worker_id", "job_id", "action", "ts")
-        .withColumn("_bucket", F.date_trunc(bucket, F.col("ts")))
-        .repartition("worker_id", "_bucket")
+        _by_worker_and_bucket(commands.select("id", "worker_id", "job_id", "action", "ts").withColumn("_bucket", F.date_trunc(bucket, F.col("ts"))))
         .dropDuplicates(["worker_id", "_bucket", "id"])
         .withColumn("_pos", _pos())
     )

@@ -103,3 +103,13 @@ def test_late_command_report(spark):
     ]
     row = late_command_report(spark.createDataFrame(commands, COLS)).first()
     assert (row.commands, row.late_commands, row.max_delay_seconds) == (3, 1, 600)
+
+
+def test_more_commands_are_dealt_to_more_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from jobledger.operators import timers
+
+    monkeypatch.setattr(timers, "TASK_COMMANDS", 10)
+    commands = spark.range(400).select("id", (F.col("id") % 5).alias("worker_id"), F.col("id").alias("_bucket"))
+    assert timers._by_worker_and_bucket(commands).rdd.getNumPartitions() == 41
