@@ -166,7 +166,7 @@ class TimerStream:
         newest = batch.agg(F.max(ts_us)).first()[0]
         seen = [t for t in (prev_max, newest) if t is not None]
         max_us = max(seen) if seen else None
-        waiting = pending_prev.unionByName(fresh).dropDuplicates(["id"])
+        waiting = pending_prev.unionByName(fresh).dropDuplicates(["id"]).persist()
         if final or max_us is None:
             ready, pending = waiting, waiting.limit(0)
             watermark = prev_mark if max_us is None else max(max_us, prev_mark or max_us)
@@ -175,7 +175,8 @@ class TimerStream:
             ready = waiting.where(ts_us < watermark)
             pending = waiting.where(ts_us >= watermark)
 
-        entries = sessionize_timer_commands(_as_starts(open_prev).unionByName(ready))
+        # Both the closed and the open entries are written from one run of the operator.
+        entries = sessionize_timer_commands(_as_starts(open_prev).unionByName(ready)).persist()
         closed = entries.where(F.col("end_time").isNotNull())
         still_open = entries.where(F.col("end_time").isNull()).select(*OPEN_SCHEMA.fieldNames())
 
@@ -185,7 +186,8 @@ class TimerStream:
         write_once(pending, self.state("pending"), "version", batch_id)
         meta = spark.createDataFrame([(max_us, watermark)], META_SCHEMA)
         write_once(meta, self.state("meta"), "version", batch_id)
-        batch.unpersist()
+        for df in (entries, waiting, batch):
+            df.unpersist()
 
     def last_version(self, spark: SparkSession) -> int:
         """The newest complete state version (its meta row is written last), or -1."""
