@@ -36,14 +36,16 @@ def _pos(ts: str = "ts", cid: str = "id"):
 
 
 def _by_worker_and_bucket(commands: DataFrame) -> DataFrame:
-    """Commands dealt by worker and bucket, to more tasks than usual when there are very many.
+    """Commands dealt by worker and bucket, to a number of tasks that grows with the table.
 
     Every task sorts its share several times, so the share must not grow with the table.
+    Beyond one share the number is fixed: Spark would merge the compressed rows, which
+    look small, into a few large shares.
     """
     keys = ["worker_id", "_bucket"]
     needed = commands.count() // TASK_COMMANDS + 1
     usual = int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return commands.repartition(needed, *keys) if needed > usual else commands.repartition(*keys)
+    return commands.repartition(max(needed, usual), *keys) if needed > 1 else commands.repartition(*keys)
 
 
 def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataFrame:

@@ -113,3 +113,14 @@ def test_more_commands_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(timers, "TASK_COMMANDS", 10)
     commands = spark.range(400).select("id", (F.col("id") % 5).alias("worker_id"), F.col("id").alias("_bucket"))
     assert timers._by_worker_and_bucket(commands).rdd.getNumPartitions() == 41
+
+
+def test_small_looking_shares_are_not_put_into_one_task(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from jobledger.operators import timers
+
+    monkeypatch.setattr(timers, "TASK_COMMANDS", 100)
+    commands = spark.range(400).select("id", (F.col("id") % 5).alias("worker_id"), F.col("id").alias("_bucket"))
+    shares = timers._by_worker_and_bucket(commands).groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) > 4 and max(s["count"] for s in shares) <= 100
