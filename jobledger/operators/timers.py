@@ -52,14 +52,15 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
     """Time entries recorded by the timer, one per start command, with its closing command."""
     # One shuffle by (worker, day) serves the de-duplication (a resent copy has the
     # same worker and time as its original) and every window and group-by below.
-    cmds = (
-        _by_worker_and_bucket(commands.select("id", "worker_id", "job_id", "action", "ts").withColumn("_bucket", F.date_trunc(bucket, F.col("ts"))))
-        .dropDuplicates(["worker_id", "_bucket", "id"])
-        .withColumn("_pos", _pos())
+    # Flags instead of the action's text let Spark drop the copies without a sort.
+    is_start, is_hard, is_stop = F.col("_start"), F.col("_hard"), F.col("_stop")
+    flags = {"_start": STARTS, "_hard": HARD_CLOSERS, "_stop": STOPS}
+    known = commands.where(F.col("action").isin(HARD_CLOSERS + STOPS)).select(
+        "id", "worker_id", "job_id", "ts", F.date_trunc(bucket, F.col("ts")).alias("_bucket"),
+        *[F.col("action").isin(actions).alias(name) for name, actions in flags.items()],
     )
-    is_start = F.col("action").isin(STARTS)
-    is_hard = F.col("action").isin(HARD_CLOSERS)
-    is_stop = F.col("action").isin(STOPS)
+    dealt = _by_worker_and_bucket(known)
+    cmds = dealt.dropDuplicates(["worker_id", "_bucket", "id"]).withColumn("_pos", _pos())
     # Windows run from the latest command back: "the next one after" is then the last
     # seen so far, which Spark carries along instead of searching each row's rest.
     after = (Window.unboundedPreceding, -1)
@@ -68,8 +69,7 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
     in_bucket = Window.partitionBy("worker_id", "_bucket").orderBy(*latest_first).rowsBetween(*after)
     in_bucket_job = Window.partitionBy("worker_id", "_bucket", "job_id").orderBy(*latest_first).rowsBetween(*after)
     local = (
-        cmds.where(is_start | is_hard | is_stop)
-        .withColumn("_next_hard", F.last(F.when(is_hard, F.col("_pos")), ignorenulls=True).over(in_bucket))
+        cmds.withColumn("_next_hard", F.last(F.when(is_hard, F.col("_pos")), ignorenulls=True).over(in_bucket))
         .withColumn(
             "_next_stop",
             F.last(F.when(is_stop & F.col("job_id").isNotNull(), F.col("_pos")), ignorenulls=True).over(in_bucket_job),
@@ -81,10 +81,11 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
     # Entries still open at the end of their bucket: look into later buckets.
     open_local = local.where(F.col("_end").isNull()).select("id", "worker_id", "job_id", "_bucket", "ts")
     # Every bucket holding an open entry has a hard closer (the entry's own start).
+    # Copies do not change what comes first, so the summaries are taken without dropping them.
     next_hard_day = (
-        cmds.where(is_hard)
+        dealt.where(is_hard)
         .groupBy("worker_id", "_bucket")
-        .agg(F.min("_pos").alias("_first_hard"))
+        .agg(F.min(_pos()).alias("_first_hard"))
         .withColumn(
             "_later_hard",
             F.last("_first_hard", ignorenulls=True).over(Window.partitionBy("worker_id").orderBy(F.col("_bucket").desc()).rowsBetween(*after)),
@@ -92,28 +93,19 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
         .select("worker_id", "_bucket", "_later_hard")
     )
     stop_days = (
-        cmds.where(is_stop & F.col("job_id").isNotNull())
+        dealt.where(is_stop & F.col("job_id").isNotNull())
         .groupBy("worker_id", "job_id", "_bucket")
-        .agg(F.min("_pos").alias("_first_stop"))
+        .agg(F.min(_pos()).alias("_first_stop"))
         .withColumn("_kind", F.lit(0))
-        .unionByName(
-            open_local.select(
-                "worker_id", "job_id", "_bucket", F.lit(None).alias("_first_stop"), F.lit(1).alias("_kind"), "id"
-            ),
-            allowMissingColumns=True,
-        )
+        .unionByName(open_local.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
     )
     later_stop = Window.partitionBy("worker_id", "job_id").orderBy(F.col("_bucket").desc(), F.col("_kind").desc()).rowsBetween(*after)
-    next_stop_day = (
-        stop_days.withColumn("_later_stop", F.last("_first_stop", ignorenulls=True).over(later_stop))
-        .where(F.col("_kind") == 1)
-        .select("id", "_later_stop")
-    )
     # Entries closed inside their day keep their (worker, day) partitioning; only the few
     # still open at the end of their day are completed from the summaries and added back.
     resolved = (
-        open_local.join(next_hard_day, ["worker_id", "_bucket"], "left")
-        .join(next_stop_day, "id", "left")
+        stop_days.withColumn("_later_stop", F.last("_first_stop", ignorenulls=True).over(later_stop))
+        .where(F.col("_kind") == 1)
+        .join(next_hard_day, ["worker_id", "_bucket"], "left")
         .withColumn("_end", F.least(F.col("_later_hard"), F.col("_later_stop")))
     )
     columns = ["id", "worker_id", "job_id", "ts", "_end"]

@@ -166,7 +166,8 @@ class TimerStream:
         newest = batch.agg(F.max(ts_us)).first()[0]
         seen = [t for t in (prev_max, newest) if t is not None]
         max_us = max(seen) if seen else None
-        waiting = pending_prev.unionByName(fresh).dropDuplicates(["id"]).persist()
+        # A resent copy has its original's time, so both leave together, and the operator drops it.
+        waiting = pending_prev.unionByName(fresh)
         if final or max_us is None:
             ready, pending = waiting, waiting.limit(0)
             watermark = prev_mark if max_us is None else max(max_us, prev_mark or max_us)
@@ -186,7 +187,7 @@ class TimerStream:
         write_once(pending, self.state("pending"), "version", batch_id)
         meta = spark.createDataFrame([(max_us, watermark)], META_SCHEMA)
         write_once(meta, self.state("meta"), "version", batch_id)
-        for df in (entries, waiting, batch):
+        for df in (entries, batch):
             df.unpersist()
 
     def last_version(self, spark: SparkSession) -> int:

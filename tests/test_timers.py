@@ -124,3 +124,11 @@ def test_small_looking_shares_are_not_put_into_one_task(spark, monkeypatch):
     commands = spark.range(400).select("id", (F.col("id") % 5).alias("worker_id"), F.col("id").alias("_bucket"))
     shares = timers._by_worker_and_bucket(commands).groupBy(F.spark_partition_id()).count().collect()
     assert len(shares) > 4 and max(s["count"] for s in shares) <= 100
+
+
+def test_commands_are_windowed_once_for_closed_and_once_for_open_entries(spark):
+    df = spark.createDataFrame([cmd(1, "start", 10, 0), cmd(2, "stop", 10, 5)], COLS)
+    plan = sessionize_timer_commands(df)._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "AS _next_hard" in line]
+    assert len(windows) <= 2
+    assert not any("SortAggregate" in line and "first(" in line for line in plan.splitlines())
