@@ -9,6 +9,7 @@ from jobledger.functions import money
 from jobledger.functions import times as T
 from jobledger.functions.ordering import carry_forward, running_total
 from jobledger.operators.entries import closed_positive_entries
+from jobledger.operators.timers import task_shares
 
 
 def _split(entries: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -74,23 +75,37 @@ def merge_timer_entries(sessions: DataFrame) -> DataFrame:
     ``sessions`` are rows of the timer's entries, of which a worker has one at
     a time: entries belong together when the next one on the same job starts at
     the very instant the last one ended. Entries without a job stay alone.
+
+    Entries are merged within each day first. Only a day's first stretch and
+    those that end on a later day can go on across midnight, so a busy worker's
+    entries on one job are spread over many tasks.
     """
-    order = ["start_time", "start_cmd_id"]
-    keys, day = ["worker_id", "job_id"], T.utc_date(F.col("start_time"))
-    columns = ["start_cmd_id", *keys, "start_time", "end_time"]
-    rows = carry_forward(sessions.where("job_id is not null").select(*columns), ["end_time"], keys, day, order)
-    fresh = F.when(F.col("before_end_time") == F.col("start_time"), 0).otherwise(1)
-    rows = running_total(rows, fresh, "_stretch", keys, day, order)
-    merged = rows.groupBy(*keys, "_stretch").agg(
-        F.min(F.struct(*order)).alias("_first"),
-        F.max("end_time").alias("_end"),
-        F.count_if(F.col("end_time").isNull()).alias("_running"),
-        F.count(F.lit(1)).alias("merged_entries"),
-    )
-    merged = merged.select(
-        "_first.start_cmd_id", *keys, "_first.start_time", F.when(F.col("_running") == 0, F.col("_end")).alias("end_time"), "merged_entries"
-    )
-    return merged.unionByName(sessions.where("job_id is null").select(*columns, F.lit(1).cast("long").alias("merged_entries")))
+    keys, columns = ["worker_id", "job_id"], ["start_cmd_id", "worker_id", "job_id", "start_time", "end_time"]
+    alone = sessions.select(*columns, F.col("end_time").isNull().alias("_running"), F.lit(1).cast("long").alias("merged_entries"))
+    rows, shares = alone.where("job_id is not null"), task_shares(sessions)
+
+    def merge(rows: DataFrame, within: list[str]) -> DataFrame:
+        """Touching rows made one, with ``_stretch`` as their number among those with the same keys."""
+        dealt = rows.repartition(*shares, *within)
+        in_order = Window.partitionBy(*within).orderBy("start_time", "start_cmd_id")
+        before = F.last("end_time", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        dealt = dealt.withColumn("_fresh", F.when(before == F.col("start_time"), 0).otherwise(1))
+        dealt = dealt.withColumn("_stretch", F.sum("_fresh").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        return dealt.groupBy(*within, "_stretch").agg(
+            F.max(F.when(F.col("_fresh") == 1, F.col("start_cmd_id"))).alias("start_cmd_id"),
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.max("_running").alias("_running"),
+            F.sum("merged_entries").alias("merged_entries"),
+        )
+
+    in_days = merge(rows.withColumn("_day", T.utc_date(F.col("start_time"))), [*keys, "_day"])
+    may_go_on = (F.col("_stretch") == 1) | (T.utc_date(F.col("end_time")) > F.col("_day"))
+    # Other stretches are whole: each is a group of its own, named by its id.
+    whole = F.when(~F.coalesce(may_go_on, F.lit(False)), F.col("start_cmd_id"))
+    merged = merge(in_days.withColumn("_whole", whole).drop("_stretch", "_day"), [*keys, "_whole"])
+    end = F.when(~F.col("_running"), F.col("end_time")).alias("end_time")
+    return merged.unionByName(alone.where("job_id is null"), allowMissingColumns=True).select(*columns[:-1], end, "merged_entries")
 
 
 def missing_time_entries(sessions: DataFrame, entries: DataFrame) -> DataFrame:

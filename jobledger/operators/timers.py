@@ -35,17 +35,22 @@ def _pos(ts: str = "ts", cid: str = "id"):
     return F.struct(F.col(ts).alias("ts"), F.col(cid).alias("id"))
 
 
-def _by_worker_and_bucket(commands: DataFrame) -> DataFrame:
-    """Commands dealt by worker and bucket, to a number of tasks that grows with the table.
+def task_shares(rows: DataFrame) -> list[int]:
+    """The number of tasks to deal ``rows`` to, as the first argument of ``repartition``, if it must be fixed.
 
     Every task sorts its share several times, so the share must not grow with the table.
     Beyond one share the number is fixed: Spark would merge the compressed rows, which
     look small, into a few large shares.
     """
-    keys = ["worker_id", "_bucket"]
-    needed = commands.count() // TASK_COMMANDS + 1
-    usual = int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return commands.repartition(max(needed, usual), *keys) if needed > 1 else commands.repartition(*keys)
+    needed = rows.count() // TASK_COMMANDS + 1
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [max(needed, usual)] if needed > 1 else []
+
+
+def _by_worker_and_bucket(commands: DataFrame, shares: list[int] | None = None) -> DataFrame:
+    """Commands dealt by worker and bucket, to a number of tasks that grows with the table."""
+    shares = task_shares(commands) if shares is None else shares
+    return commands.repartition(*shares, "worker_id", "_bucket")
 
 
 def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataFrame:
@@ -59,7 +64,8 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
         "id", "worker_id", "job_id", "ts", F.date_trunc(bucket, F.col("ts")).alias("_bucket"),
         *[F.col("action").isin(actions).alias(name) for name, actions in flags.items()],
     )
-    dealt = _by_worker_and_bucket(known)
+    shares = task_shares(known)
+    dealt = _by_worker_and_bucket(known, shares)
     cmds = dealt.dropDuplicates(["worker_id", "_bucket", "id"]).withColumn("_pos", _pos())
     # Windows run from the latest command back: "the next one after" is then the last
     # seen so far, which Spark carries along instead of searching each row's rest.
@@ -98,6 +104,7 @@ def sessionize_timer_commands(commands: DataFrame, bucket: str = "day") -> DataF
         .agg(F.min(_pos()).alias("_first_stop"))
         .withColumn("_kind", F.lit(0))
         .unionByName(open_local.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+        .repartition(*shares, "worker_id", "job_id")
     )
     later_stop = Window.partitionBy("worker_id", "job_id").orderBy(F.col("_bucket").desc(), F.col("_kind").desc()).rowsBetween(*after)
     # Entries closed inside their day keep their (worker, day) partitioning; only the few

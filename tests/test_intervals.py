@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from jobledger.functions import times as T
 from jobledger.operators import intervals as I
+from jobledger.operators import timers
 from jobledger.plans import entries as PE
 from jobledger.plans import timers as PT
 from jobledger.sources.schemas import READABLE
@@ -106,6 +108,20 @@ def test_stretches_go_on_past_empty_entries_and_midnight(spark):
     assert got == {(1, 4, None), (3, 1, at(22)), (6, 1, at(2)), (7, 1, at(3)), (8, 1, at(6)), (9, 1, at(8))}
 
 
+def test_more_timer_entries_are_merged_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timers, "TASK_COMMANDS", 10)
+    # Made-up timer entries: one worker's unbroken hours on one job over 16 days, apart from one gap.
+    hours = [h for h in range(400) if h != 200]
+    at = lambda hour: dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour)
+    rows = [(h, 1, 5, at(h), at(h + 1)) for h in hours]
+    df = spark.createDataFrame(rows, "start_cmd_id long, worker_id long, job_id long, start_time timestamp, end_time timestamp")
+    merged = I.merge_timer_entries(df)
+    assert {(r.start_cmd_id, r.end_time, r.merged_entries) for r in merged.collect()} == {(0, at(200), 200), (201, at(400), 199)}
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    dealt = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+    assert dealt and set(dealt) == {"40"}
+
+
 def test_only_missing_time_is_filled_in(spark, folder, scratch):
     taken = defaultdict(list)
     for r, start, end in closed_entries(spark, folder):

@@ -132,3 +132,15 @@ def test_commands_are_windowed_once_for_closed_and_once_for_open_entries(spark):
     windows = [line for line in plan.splitlines() if "Window [" in line and "AS _next_hard" in line]
     assert len(windows) <= 2
     assert not any("SortAggregate" in line and "first(" in line for line in plan.splitlines())
+
+
+def test_stops_on_later_days_are_looked_up_by_more_tasks(spark, monkeypatch):
+    import re
+
+    from jobledger.operators import timers
+
+    monkeypatch.setattr(timers, "TASK_COMMANDS", 10)
+    rows = [cmd(i, "start" if i % 2 else "stop", 10, i) for i in range(400)]
+    plan = sessionize_timer_commands(spark.createDataFrame(rows, COLS))._jdf.queryExecution().executedPlan().toString()
+    by_job = re.findall(r"Exchange hashpartitioning\(worker_id#\d+L?, job_id#\d+L?, (\d+)\)", plan)
+    assert by_job and set(by_job) == {"41"}
