@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 import random
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -127,6 +129,32 @@ def test_overlaps_of_very_long_entries(spark):
     assert pairs == {(0, 1), (0, 2), (0, 3), (0, 10), (1, 2), (2, 3), (2, 10), (3, 10)}
 
 
+def micros(text):
+    return (datetime.fromisoformat(text) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
+def test_overlaps_with_running_timers_are_whole_and_stored_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(E, "ENTRIES_PER_BLOCK", 100)
+    rng = random.Random(5)
+    start = lambda: f"2025-{rng.randint(1, 12):02d}-{rng.randint(1, 28):02d}T{rng.randint(8, 17):02d}:{rng.randint(0, 59):02d}"
+    rows = []
+    for i in rng.sample(range(10**6), 3000):
+        at = start()
+        rows.append((i, 1, f"{at}:00Z", None if i % 8 == 0 else f"{at}:{rng.randint(1, 59):02d}.{rng.randint(0, 999999):06d}Z"))
+    entries = spark.createDataFrame(rows, "id long, worker_id long, start_time string, end_time string")
+    E.overlapping_entries(entries, "2026-01-01T00:00:00Z").coalesce(1).write.parquet(f"{scratch}/pairs")
+    pairs = spark.read.parquet(f"{scratch}/pairs")
+    spans = sorted((micros(a), micros(b or "2026-01-01T00:00:00Z"), i) for i, _, a, b in rows)
+    want = {
+        (min(i, j), max(i, j), min(e, f) - t)
+        for n, (_, e, i) in enumerate(spans) for t, f, j in spans[n + 1:] if t < e
+    }
+    got = [(r.first_id, r.second_id, r.overlap_us) for r in pairs.collect()]
+    assert len(got) == len(want) and set(got) == want
+    stored = sum(f.stat().st_size for f in Path(f"{scratch}/pairs").glob("*.parquet"))
+    assert stored < 2 * len(want)
+
+
 def test_held_out_jobs_are_forecast_well(spark, sf_small, scratch):
     rows = PJ.job_hours_forecast_holdout(spark, sf_small, out_dir=f"{scratch}/out").collect()
     jobs, entries, surveys = read_tables(spark, sf_small, "jobs", "time_entries", "job_surveys")
